@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from docharvest.functions.text import first_year, ustrip
 from docharvest.operators.parse import page_anchors, parse_pages
 from docharvest.profile import DEFAULT_PROFILE
+from docharvest.session import cut_lineage
 
 
 def _years_array(years: list[str]) -> Column:
@@ -137,7 +138,7 @@ def resolve_listings(pages: DataFrame, seeds: DataFrame, years: list[str], profi
     """
     profile = profile or DEFAULT_PROFILE
     home = parse_pages(home_pages(pages, seeds).select("url", "base_url", "site_id", "html"), profile)
-    sections = route_sections(page_anchors(home), profile)
+    sections = cut_lineage(route_sections(page_anchors(home), profile))
 
     opinion_follow = follow_current_or_archive(opinion_pairs(sections), years)
     year_targets = sections.where(F.col("role") == "year_page").select("site_id", "category_local", "target_url").unionByName(
@@ -149,7 +150,7 @@ def resolve_listings(pages: DataFrame, seeds: DataFrame, years: list[str], profi
         urls = targets.select(F.col("target_url").alias("url")).distinct()
         return pages.join(urls, "url", "left_semi").select("url", "base_url", "html")
 
-    option_anchors = page_anchors(parse_pages(pages_at(option_targets), profile))
+    option_anchors = cut_lineage(page_anchors(parse_pages(pages_at(option_targets), profile)))
     options = option_pairs(option_anchors).join(
         option_targets.withColumnRenamed("target_url", "page_url"), "page_url"
     )
@@ -159,7 +160,7 @@ def resolve_listings(pages: DataFrame, seeds: DataFrame, years: list[str], profi
         option_follow.where(F.col("role") == "archive").select("site_id", "category_local", "target_url")
     )
 
-    year_anchors = page_anchors(parse_pages(pages_at(year_targets), profile))
+    year_anchors = cut_lineage(page_anchors(parse_pages(pages_at(year_targets), profile)))
     cards = select_year_pages(year_anchors, years)
     listings_from_cards = cards.join(
         year_targets.withColumnRenamed("target_url", "page_url"), "page_url"
@@ -167,6 +168,7 @@ def resolve_listings(pages: DataFrame, seeds: DataFrame, years: list[str], profi
 
     listings = listings_direct.unionByName(listings_from_cards).withColumnRenamed("target_url", "listing_url")
     captured = pages.select(F.col("url").alias("listing_url"))
-    return listings.join(captured, "listing_url", "left_semi").groupBy("listing_url", "category_local").agg(
+    resolved = listings.join(captured, "listing_url", "left_semi").groupBy("listing_url", "category_local").agg(
         F.min("site_id").alias("site_id")
-    ).select("site_id", "listing_url", "category_local")
+    )
+    return cut_lineage(resolved.select("site_id", "listing_url", "category_local"))

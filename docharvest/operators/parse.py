@@ -36,20 +36,17 @@ def parse_pages(pages: DataFrame, profile: dict | None = None) -> DataFrame:
 
 def page_anchors(parsed: DataFrame) -> DataFrame:
     """One row per anchor of each parsed page (``page_url`` is the requested url)."""
-    return parsed.select(
-        F.col("url").alias("page_url"),
-        "base_url",
-        *[c for c in ("site_id", "capture_id") if c in parsed.columns],
-        F.inline("anchors"),
-    )
+    return parsed.select(F.col("url").alias("page_url"), *_carried(parsed), F.inline("anchors"))
 
 
 def page_blocks(parsed: DataFrame) -> DataFrame:
     """One row per block of each parsed page, with the page title."""
     return parsed.select(
-        F.col("url").alias("page_url"),
-        "base_url",
-        *[c for c in ("site_id", "capture_id", "fetched_at") if c in parsed.columns],
-        F.col("title").alias("page_title"),
-        F.inline("blocks"),
+        F.col("url").alias("page_url"), *_carried(parsed), F.col("title").alias("page_title"), F.inline("blocks")
     )
+
+
+def _carried(parsed: DataFrame) -> list[str]:
+    """Page columns carried through the reader (everything but the url and the parsed content)."""
+    produced = {f.name for f in schemas.PARSED_PAGE_FIELDS} | {"url"}
+    return [c for c in parsed.columns if c not in produced]

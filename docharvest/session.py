@@ -20,6 +20,7 @@ RECOMMENDED_CONF = {
     "spark.sql.execution.arrow.maxRecordsPerBatch": "64",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -45,8 +46,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this setting names storage every executor can reach, and it is
-    only read. When it is unset (a local session), a fresh local folder is
-    created and registered so that checkpoints and job outputs have a home.
+    only read; a cluster session without it is an error. In a local session
+    without it, a fresh local folder is created and registered so that
+    checkpoints and job outputs have a home.
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None)
@@ -59,6 +61,11 @@ def checkpoint_root(spark: SparkSession) -> str:
         current = sc.getCheckpointDir()
         if current:
             return current
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir must name a folder shared by all executors; "
+                "a machine-local folder would lose job outputs when an executor is lost"
+            )
         root = tempfile.mkdtemp(prefix="docharvest-")
         spark.conf.set("spark.checkpoint.dir", root)
     if not sc.getCheckpointDir():
@@ -73,3 +80,15 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def cut_lineage(df):
+    """Write ``df`` to the checkpoint folder now and continue from the written copy.
+
+    Used on small intermediate tables that several later steps read (sections,
+    listings, candidates): the work above them, HTML reading included, then
+    runs once instead of once per reader, and a lost executor does not force
+    it to be redone.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -20,9 +20,18 @@ def is_successful(status, html):
     return status.between(200, 299) & html.isNotNull()
 
 
-def latest_pages(captures: DataFrame) -> DataFrame:
-    """One row per url: the latest successful capture, with ``base_url`` for resolving links."""
-    ok = captures.where(is_successful(F.col("status"), F.col("html")))
+def latest_pages(captures: DataFrame, num_partitions: int | None = None) -> DataFrame:
+    """One row per url: the latest successful capture, with ``base_url`` for resolving links.
+
+    Captures are hash-partitioned by url into a fixed number of partitions
+    (default ``spark.sql.shuffle.partitions``) before the choice. The grouping
+    reuses that partitioning, and because the count is explicit, adaptive
+    execution does not merge the partitions: pages stay spread over many tasks
+    for the HTML reader downstream, however few bytes a page set has.
+    """
+    spark = captures.sparkSession
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ok = captures.where(is_successful(F.col("status"), F.col("html"))).repartition(n, "url")
     winner = ok.groupBy("url").agg(
         F.max_by(
             F.struct(
