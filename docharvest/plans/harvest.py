@@ -70,7 +70,7 @@ class Inputs:
 class RunPlan:
     """The lazily built tables of one run."""
 
-    discovery: Discovery
+    discovery: Discovery | None  # None when the run reused written candidates
     candidates: DataFrame  # one per url_key, with authority
     new: DataFrame  # candidates the ledger does not hold
     accepted: DataFrame  # new candidates that passed header, date, category and project checks
@@ -94,9 +94,10 @@ def plan_run(
     params.validate()
     profile = profile or DEFAULT_PROFILE
     ledger = inputs.ledger if ledger is None else ledger
-    d = discover(inputs.captures, inputs.seeds, params.years, profile)
     reused = candidates is not None
+    d = None
     if not reused:
+        d = discover(inputs.captures, inputs.seeds, params.years, profile)
         candidates = candidates_of(d, inputs.seeds)
     candidates = enrich.filter_filetypes(candidates, params.extensions)
     new = enrich.skip_seen(candidates, ledger)
