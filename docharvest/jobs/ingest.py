@@ -131,3 +131,106 @@ def tag_by_authority(spark: SparkSession, folder: str) -> DataFrame:
     gaz = Gazetteer.from_tables(spark, t)
     codes = geo.codes_by_authority(F.col("authority"), list(gaz.keywords))
     return t.site_seeds.select("site_id", F.try_element_at(codes, F.lit(1)).alias("code"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the input tables (registered as views under their
+# names) that state what the jobs above return; the tests compare both.
+
+# The canonical key: fragment cut at the first '#', query parameters sorted.
+_URL_KEY_SQL = """
+    CASE WHEN strpos(split_part({u}, '#', 1), '?') > 0
+         THEN substr(split_part({u}, '#', 1), 1, strpos(split_part({u}, '#', 1), '?'))
+              || array_to_string(list_sort(string_split(substr(split_part({u}, '#', 1),
+                                 strpos(split_part({u}, '#', 1), '?') + 1), '&')), '&')
+         ELSE split_part({u}, '#', 1) END"""
+
+# The Last-Modified value, header name compared without case; smallest name wins.
+_LAST_MODIFIED_SQL = """
+    (list_sort(list_filter(map_entries(headers), lambda e: lower(e.key) = 'last-modified')))[1].value"""
+
+# An HTTP date: weekday and month abbreviations, two-digit fields, 'GMT'.
+_HTTP_DATE_SQL = """
+    CASE WHEN regexp_matches({v}, '^(Mon|Tue|Wed|Thu|Fri|Sat|Sun), [0-9]{{2}} (Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) [0-9]{{4}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}} GMT$')
+         THEN try_strptime(substr({v}, 6, 20), '%d %b %Y %H:%M:%S') END"""
+
+CANONICAL_URL_KEY_SQL = f"""
+SELECT source_file_url,
+       {_URL_KEY_SQL.format(u="source_file_url")} AS url_key_computed,
+       coalesce({_URL_KEY_SQL.format(u="source_file_url")} = url_key, false) AS matches
+FROM ledger_entries
+"""
+
+LOAD_LEDGER_SQL = f"""
+SELECT source_file_url, {_URL_KEY_SQL.format(u="source_file_url")} AS url_key,
+       last_modified, last_seen, target_year
+FROM ledger_entries
+"""
+
+DERIVE_FILENAME_SQL = r"""
+SELECT probe_id,
+       split_part(regexp_extract(regexp_replace(regexp_replace(url, '[?#].*$', ''),
+                                                '^[A-Za-z][A-Za-z0-9+.\-]*://[^/]*', ''),
+                                 '[^/]*$'), ';', 1) AS source_filename
+FROM file_probes
+"""
+
+PARSE_PUBLICATION_DATES_SQL = f"""
+WITH p AS (
+  SELECT probe_id, {_HTTP_DATE_SQL.format(v=_LAST_MODIFIED_SQL)} AS ts FROM file_probes
+)
+SELECT probe_id,
+       ts AS publication_timestamp,
+       strftime(ts, '%Y-%m-%d') AS publication_date,
+       strftime(ts, '%H:%M:%S') || ' UTC' AS publication_time,
+       strftime(ts, '%Y-%m-%d') || ' ' || strftime(ts, '%H:%M:%S') || ' UTC' AS publication_datetime,
+       strftime(ts, '%Y-%m-%dT%H:%M:%S') || '.000000Z' AS publication_datetime_dcformat
+FROM p
+"""
+
+PROBE_HEADER_QUALITY_SQL = f"""
+SELECT probe_id, {_URL_KEY_SQL.format(u="url")} AS url_key,
+       CASE WHEN status NOT BETWEEN 200 AND 299 THEN 'bad_status'
+            WHEN {_LAST_MODIFIED_SQL} IS NULL THEN 'missing'
+            WHEN {_HTTP_DATE_SQL.format(v=_LAST_MODIFIED_SQL)} IS NULL THEN 'bad_date'
+            ELSE 'ok' END AS quality
+FROM file_probes
+"""
+
+INGEST_FILE_PROBES_SQL = f"""
+WITH ok AS (
+  SELECT *, {_URL_KEY_SQL.format(u="url")} AS url_key FROM file_probes WHERE status BETWEEN 200 AND 299
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY url_key ORDER BY fetched_at DESC, probe_id DESC) AS rk FROM ok
+)
+SELECT url_key, probe_id, url, headers, {_LAST_MODIFIED_SQL} AS last_modified_raw, fetched_at
+FROM ranked WHERE rk = 1
+"""
+
+INGEST_PAGE_CAPTURES_SQL = """
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, capture_id DESC) AS rk
+  FROM page_captures WHERE status BETWEEN 200 AND 299 AND html IS NOT NULL
+)
+SELECT url, coalesce(final_url, url) AS base_url, site_id, capture_id, status, html, fetched_at
+FROM ranked WHERE rk = 1
+"""
+
+TAG_BY_AUTHORITY_SQL = """
+SELECT s.site_id,
+       (SELECT k.code FROM authority_keywords k WHERE contains(s.authority, k.keyword) ORDER BY k.pos DESC LIMIT 1) AS code
+FROM site_seeds s
+"""
+
+CHANGED_PUBLISHED_FILES_SQL = f"""
+WITH ok AS (
+  SELECT *, {_URL_KEY_SQL.format(u="url")} AS url_key FROM file_probes WHERE status BETWEEN 200 AND 299
+), latest AS (
+  SELECT url_key, {_HTTP_DATE_SQL.format(v=_LAST_MODIFIED_SQL)} AS probe_last_modified,
+         row_number() OVER (PARTITION BY url_key ORDER BY fetched_at DESC, probe_id DESC) AS rk
+  FROM ok
+)
+SELECT l.source_file_url, l.last_modified AS ledger_last_modified, p.probe_last_modified
+FROM ledger_entries l JOIN latest p ON p.url_key = l.url_key AND p.rk = 1
+WHERE p.probe_last_modified > l.last_modified
+"""
