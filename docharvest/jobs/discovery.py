@@ -11,7 +11,7 @@ from docharvest.operators import extract
 from docharvest.operators import navigate as nav
 from docharvest.operators.parse import page_anchors, page_blocks, parse_pages
 from docharvest.plans.candidates import candidates_of, discover, extraction_rejects
-from docharvest.session import new_work_dir
+from docharvest.session import cut_lineage, new_work_dir
 from docharvest.sources.captures import latest_pages, well_formed
 from docharvest.tables import Tables
 
@@ -56,7 +56,7 @@ def _home_sections(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFra
     t = Tables(spark, folder)
     pages = latest_pages(t.page_captures)
     home = parse_pages(nav.home_pages(pages, t.site_seeds).select("url", "base_url", "site_id", "html"))
-    return pages, nav.route_sections(page_anchors(home))
+    return pages, cut_lineage(nav.route_sections(page_anchors(home)))
 
 
 def route_sections(spark: SparkSession, folder: str) -> DataFrame:

@@ -41,7 +41,7 @@ CANDIDATE_COLUMNS = [
 
 # The X3 fallback: the rest of the line after the dossier label (U+00A0 before the colon).
 # UNIX_LINES mode makes '\n' the only line end, so a CR stays in the match and is stripped.
-DOSSIER_LINE = "(?d)Nom et formulaire du dossier : (.*)\n"
+DOSSIER_LINE = "(?d)Nom et formulaire du dossier\u00a0: (.*)\n"
 
 
 # ---------------------------------------------------------------- pages and blocks

@@ -23,7 +23,7 @@ OPINIONS = """<h2>Séance du 7 mars 2024</h2>
 
 DECISIONS = """<h2>Dossiers en cours</h2>
 <div class="texteencadre-spip"><a class="spip_out" href="/f/c.pdf">Digue (Var)</a><a class="fr-download__link" href="/f/d.pdf">OUI</a><a class="spip_out" href="/f/e.pdf">Recours</a></div>
-<div class="texteencadre-spip">Nom et formulaire du dossier : Canal (60)\r
+<div class="texteencadre-spip">Nom et formulaire du dossier&nbsp;: Canal (60)\r
 <a class="fr-download__link" href="/f/f.pdf">NON</a></div>
 <div class="texteencadre-spip">Nom et formulaire du dossier : espace ordinaire
 <a class="fr-download__link" href="/f/g.pdf">Lettre</a></div>"""
