@@ -12,7 +12,7 @@ from docharvest.operators import navigate as nav
 from docharvest.operators.parse import page_anchors, page_blocks, parse_pages
 from docharvest.plans.candidates import candidates_of, discover, extraction_rejects
 from docharvest.session import cut_lineage, new_work_dir
-from docharvest.sources.captures import latest_pages, well_formed
+from docharvest.sources.captures import PageStore, latest_pages, well_formed
 from docharvest.tables import Tables
 
 YEARS = [str(y) for y in range(DEFAULT_YEARS[0], DEFAULT_YEARS[1] + 1)]
@@ -54,9 +54,9 @@ def extract_links(spark: SparkSession, folder: str) -> DataFrame:
 
 def _home_sections(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     t = Tables(spark, folder)
-    pages = latest_pages(t.page_captures)
-    home = parse_pages(nav.home_pages(pages, t.site_seeds).select("url", "base_url", "site_id", "html"))
-    return pages, cut_lineage(nav.route_sections(page_anchors(home)))
+    store = PageStore(t.page_captures)
+    home = parse_pages(nav.home_pages(store, t.site_seeds).select("url", "base_url", "site_id", "html"))
+    return store, cut_lineage(nav.route_sections(page_anchors(home)))
 
 
 def route_sections(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,12 +67,12 @@ def route_sections(spark: SparkSession, folder: str) -> DataFrame:
 
 def route_current_or_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Followed current/archive links of the home opinions group and of each decision option page."""
-    pages, sections = _home_sections(spark, folder)
+    store, sections = _home_sections(spark, folder)
     opinions = nav.follow_current_or_archive(nav.opinion_pairs(sections), YEARS)
     option_targets = sections.where(F.col("role") == "option_page").select(
         F.col("target_url").alias("page_url"), "category_local"
     )
-    option_pages = pages.join(option_targets.select(F.col("page_url").alias("url")).distinct(), "url", "left_semi")
+    option_pages = store.pages(option_targets.select(F.col("page_url").alias("url")))
     pairs = nav.option_pairs(page_anchors(parse_pages(option_pages.select("url", "base_url", "html"))))
     options = nav.follow_current_or_archive(
         pairs.join(option_targets, "page_url").withColumn("site_id", F.lit(None).cast("bigint")), YEARS
@@ -92,7 +92,7 @@ def select_year_pages(spark: SparkSession, folder: str) -> DataFrame:
 def resolve_listings(spark: SparkSession, folder: str) -> DataFrame:
     """Listing pages of the target years with their local category; the listing table is written."""
     t = Tables(spark, folder)
-    listings = nav.resolve_listings(latest_pages(t.page_captures), t.site_seeds, YEARS)
+    listings = nav.resolve_listings(PageStore(t.page_captures), t.site_seeds, YEARS)
     out = new_work_dir(spark, "listings")
     listings.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out).select("site_id", "listing_url", "category_local")
@@ -218,7 +218,7 @@ def listing_page_changes(spark: SparkSession, folder: str) -> DataFrame:
     from pyspark.sql import Window
 
     t = Tables(spark, folder)
-    listings = nav.resolve_listings(latest_pages(t.page_captures), t.site_seeds, YEARS)
+    listings = nav.resolve_listings(PageStore(t.page_captures), t.site_seeds, YEARS)
     urls = listings.select(F.col("listing_url").alias("url")).distinct()
     caps = (
         t.page_captures.where(F.col("status").between(200, 299) & F.col("html").isNotNull() & well_formed(F.col("html")))

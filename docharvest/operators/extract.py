@@ -25,7 +25,7 @@ from docharvest.functions.text import first_year, ustrip
 from docharvest.functions.urls import url_key
 from docharvest.operators.parse import page_blocks, parse_pages
 from docharvest.profile import DEFAULT_PROFILE
-from docharvest.sources.captures import well_formed
+from docharvest.sources.captures import PageStore, well_formed
 
 OPINION, DECISION, FORM, REFERRAL = "opinion", "decision", "form", "referral"
 
@@ -47,14 +47,13 @@ DOSSIER_LINE = "(?d)Nom et formulaire du dossier\u00a0: (.*)\n"
 # ---------------------------------------------------------------- pages and blocks
 
 
-def listing_pages(pages: DataFrame, listings: DataFrame) -> tuple[DataFrame, DataFrame]:
+def listing_pages(store: PageStore, listings: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Latest captures of listing urls, split into well-formed pages and quarantined ones.
 
     Returns ``(good, quarantined)``; quarantined pages (no closing html tag)
     carry ``reject_reason = 'truncated_page'``.
     """
-    urls = listings.select(F.col("listing_url").alias("url")).distinct()
-    captured = pages.join(urls, "url", "left_semi")
+    captured = store.pages(listings.select(F.col("listing_url").alias("url")))
     good = captured.where(well_formed(F.col("html")))
     bad = captured.where(~well_formed(F.col("html"))).select(
         F.col("url").alias("item_url"),

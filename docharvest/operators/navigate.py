@@ -15,15 +15,17 @@ from docharvest.functions.text import first_year, ustrip
 from docharvest.operators.parse import page_anchors, parse_pages
 from docharvest.profile import DEFAULT_PROFILE
 from docharvest.session import cut_lineage
+from docharvest.sources.captures import PageStore
 
 
 def _years_array(years: list[str]) -> Column:
     return F.array(*[F.lit(y) for y in years])
 
 
-def home_pages(pages: DataFrame, seeds: DataFrame) -> DataFrame:
-    """Latest captures whose url is a site's home url, tagged with the site."""
+def home_pages(store: PageStore, seeds: DataFrame) -> DataFrame:
+    """Latest captures (with bodies) whose url is a site's home url, tagged with the site."""
     homes = seeds.select(F.col("home_url").alias("url"), F.col("site_id").alias("home_site_id"))
+    pages = store.pages(homes)
     return pages.join(homes, "url").drop("site_id").withColumnRenamed("home_site_id", "site_id")
 
 
@@ -128,16 +130,16 @@ def select_year_pages(anchors: DataFrame, years: list[str]) -> DataFrame:
     )
 
 
-def resolve_listings(pages: DataFrame, seeds: DataFrame, years: list[str], profile: dict | None = None) -> DataFrame:
+def resolve_listings(store: PageStore, seeds: DataFrame, years: list[str], profile: dict | None = None) -> DataFrame:
     """Walk each site from its home page to the listing pages of the target years.
 
-    ``pages`` is the latest successful capture per url. A link is followed only
+    ``store`` holds the latest successful capture per url. A link is followed only
     into a page captured under exactly its target url; a missing page ends the
     path. Returns one row per distinct (listing_url, category_local) with the
     home page's site_id.
     """
     profile = profile or DEFAULT_PROFILE
-    home = parse_pages(home_pages(pages, seeds).select("url", "base_url", "site_id", "html"), profile)
+    home = parse_pages(home_pages(store, seeds).select("url", "base_url", "site_id", "html"), profile)
     sections = cut_lineage(route_sections(page_anchors(home), profile))
 
     opinion_follow = follow_current_or_archive(opinion_pairs(sections), years)
@@ -147,8 +149,8 @@ def resolve_listings(pages: DataFrame, seeds: DataFrame, years: list[str], profi
     option_targets = sections.where(F.col("role") == "option_page").select("site_id", "category_local", "target_url")
 
     def pages_at(targets: DataFrame) -> DataFrame:
-        urls = targets.select(F.col("target_url").alias("url")).distinct()
-        return pages.join(urls, "url", "left_semi").select("url", "base_url", "html")
+        urls = targets.select(F.col("target_url").alias("url"))
+        return store.pages(urls).select("url", "base_url", "html")
 
     option_anchors = cut_lineage(page_anchors(parse_pages(pages_at(option_targets), profile)))
     options = option_pairs(option_anchors).join(
@@ -167,7 +169,7 @@ def resolve_listings(pages: DataFrame, seeds: DataFrame, years: list[str], profi
     ).select("site_id", "category_local", "target_url")
 
     listings = listings_direct.unionByName(listings_from_cards).withColumnRenamed("target_url", "listing_url")
-    captured = pages.select(F.col("url").alias("listing_url"))
+    captured = store.index.select(F.col("url").alias("listing_url"))
     resolved = listings.join(captured, "listing_url", "left_semi").groupBy("listing_url", "category_local").agg(
         F.min("site_id").alias("site_id")
     )

@@ -31,7 +31,10 @@ def parse_pages(pages: DataFrame, profile: dict | None = None) -> DataFrame:
         "blocks": to_arrow_type(T.ArrayType(schemas.BLOCK)),
     }
     reader = htmlpage.arrow_page_reader(profile, keep, arrow_types)
-    return pages.mapInArrow(reader, out_schema)
+    # Spread the pages over a fixed number of url-hashed partitions: a page set
+    # holds few rows but much work, so it must not be packed into one task.
+    n = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return pages.repartition(n, F.xxhash64("url")).mapInArrow(reader, out_schema)
 
 
 def page_anchors(parsed: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from docharvest.operators import extract
 from docharvest.operators.navigate import resolve_listings
 from docharvest.profile import DEFAULT_PROFILE
 from docharvest.session import cut_lineage
-from docharvest.sources.captures import latest_pages
+from docharvest.sources.captures import PageStore
 
 REJECT_COLUMNS = ["item_url", "source_page_url", "site_id", "url_key", "reject_reason"]
 
@@ -21,7 +21,7 @@ REJECT_COLUMNS = ["item_url", "source_page_url", "site_id", "url_key", "reject_r
 class Discovery:
     """The intermediate tables of one discovery pass, kept so that reports can reuse them."""
 
-    pages: DataFrame  # latest successful capture per url
+    pages: PageStore  # latest successful capture per url
     listings: DataFrame  # site_id, listing_url, category_local
     blocks: DataFrame  # parsed blocks of well-formed listing pages
     quarantined: DataFrame  # truncated listing pages
@@ -32,7 +32,7 @@ class Discovery:
 def discover(captures: DataFrame, seeds: DataFrame, years: list[str], profile: dict | None = None) -> Discovery:
     """Walk the sites to their listing pages and read every candidate link of the target years."""
     profile = profile or DEFAULT_PROFILE
-    pages = latest_pages(captures)
+    pages = PageStore(captures)
     listings = resolve_listings(pages, seeds, years, profile)
     good, quarantined = extract.listing_pages(pages, listings)
     blocks = extract.extract_blocks(good, profile)

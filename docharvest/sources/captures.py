@@ -2,10 +2,13 @@
 
 A capture table holds every fetch of a page, redeliveries and failures
 included. The latest successful capture (2xx with a body) wins; ties on
-``fetched_at`` go to the larger ``capture_id``. The winner is chosen with a
-grouped ``max_by``, which Spark combines map-side before the shuffle, so a URL
-fetched very many times costs one row per task instead of one task holding all
-of its bodies.
+``fetched_at`` go to the larger ``capture_id``.
+
+The choice is made on capture metadata only: a grouped ``max_by``, combined
+map-side before the shuffle, so a URL fetched very many times costs one row
+per task, and page bodies never travel through that shuffle. The winners (one
+small row per url) are written to the checkpoint folder; bodies are then
+fetched by a semi join on ``capture_id`` only for the pages a step needs.
 """
 
 from __future__ import annotations
@@ -13,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from docharvest.session import cut_lineage
+
 CAPTURE_COLUMNS = ["url", "base_url", "site_id", "capture_id", "status", "html", "fetched_at"]
 
 
@@ -20,18 +25,9 @@ def is_successful(status, html):
     return status.between(200, 299) & html.isNotNull()
 
 
-def latest_pages(captures: DataFrame, num_partitions: int | None = None) -> DataFrame:
-    """One row per url: the latest successful capture, with ``base_url`` for resolving links.
-
-    Captures are hash-partitioned by url into a fixed number of partitions
-    (default ``spark.sql.shuffle.partitions``) before the choice. The grouping
-    reuses that partitioning, and because the count is explicit, adaptive
-    execution does not merge the partitions: pages stay spread over many tasks
-    for the HTML reader downstream, however few bytes a page set has.
-    """
-    spark = captures.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ok = captures.where(is_successful(F.col("status"), F.col("html"))).repartition(n, "url")
+def latest_captures(captures: DataFrame) -> DataFrame:
+    """One row per url: metadata of its latest successful capture (no body), with ``base_url``."""
+    ok = captures.where(is_successful(F.col("status"), F.col("html")))
     winner = ok.groupBy("url").agg(
         F.max_by(
             F.struct(
@@ -39,7 +35,6 @@ def latest_pages(captures: DataFrame, num_partitions: int | None = None) -> Data
                 "site_id",
                 "capture_id",
                 "status",
-                "html",
                 "fetched_at",
             ),
             F.struct("fetched_at", "capture_id"),
@@ -48,6 +43,50 @@ def latest_pages(captures: DataFrame, num_partitions: int | None = None) -> Data
     return winner.select("url", "w.*")
 
 
+# Largest page selection whose index rows are broadcast to fetch the bodies;
+# a larger selection is joined without a hint and adaptive execution decides.
+MAX_BROADCAST_PAGES = 100_000
+
+
+def with_bodies(pages: DataFrame, captures: DataFrame) -> DataFrame:
+    """Index rows of selected pages (with ``capture_id``) joined to their bodies.
+
+    When the selection is proven small (a bounded count), its rows are
+    broadcast and the capture table is only scanned: page bodies never go
+    through a shuffle to meet their index row.
+    """
+    bodies = captures.select("capture_id", "html")
+    small = pages.limit(MAX_BROADCAST_PAGES + 1).count() <= MAX_BROADCAST_PAGES
+    side = F.broadcast(pages) if small else pages
+    return bodies.join(side, "capture_id").select(*CAPTURE_COLUMNS)
+
+
+class PageStore:
+    """The latest successful capture of every url, with bodies read only for the pages a step needs.
+
+    ``index`` (one small row per url, no body) is chosen once and written to
+    the checkpoint folder; :meth:`pages` fetches bodies for a selection of urls.
+    """
+
+    def __init__(self, captures: DataFrame):
+        self.captures = captures
+        self.index = cut_lineage(latest_captures(captures))
+
+    def select(self, urls: DataFrame) -> DataFrame:
+        """Index rows of the given urls (column ``url``)."""
+        return self.index.join(urls.select("url").distinct(), "url", "left_semi")
+
+    def pages(self, urls: DataFrame | None = None) -> DataFrame:
+        """Latest captures with bodies, for the given urls or for all."""
+        chosen = self.index if urls is None else self.select(urls)
+        return with_bodies(chosen, self.captures)
+
+
+def latest_pages(captures: DataFrame) -> DataFrame:
+    """One row per url: the latest successful capture with its body."""
+    return PageStore(captures).pages()
+
+
 def capture_rejects(captures: DataFrame) -> DataFrame:
     """Captures that can never be used, each with its reason."""
     reason = (
