@@ -24,9 +24,11 @@ def _plan(spark: SparkSession, folder: str, **changes):
     return inputs, plan_run(inputs, default_params(**changes))
 
 
-def _normalized_candidates(spark: SparkSession, folder: str):
+def _normalized_candidates(spark: SparkSession, folder: str, keep_empty: bool = False):
     inputs, plan = _plan(spark, folder)
     named = plan.candidates.withColumn("project", normalize_project_name(F.col("project")))
+    if keep_empty:
+        return inputs, named
     return inputs, named.where(F.col("project").isNotNull() & (F.col("project") != ""))
 
 
@@ -68,7 +70,8 @@ def normalize_project(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _tag(spark: SparkSession, folder: str, which: str) -> DataFrame:
-    inputs, named = _normalized_candidates(spark, folder)
+    """One row per candidate; an empty project name simply yields no code."""
+    inputs, named = _normalized_candidates(spark, folder, keep_empty=True)
     gaz = inputs.gazetteer
     project = F.col("project")
     codes = {
@@ -95,8 +98,8 @@ def tag_by_region(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tag_departments(spark: SparkSession, folder: str) -> DataFrame:
-    """First non-empty tier of authority, code, name and region tagging, with its provenance."""
-    inputs, named = _normalized_candidates(spark, folder)
+    """First non-empty tier of authority, code, name and region tagging, with its provenance (one row per candidate)."""
+    inputs, named = _normalized_candidates(spark, folder, keep_empty=True)
     tagged = enrich.tag_departments(named, inputs.gazetteer)
     return tagged.select("url_key", "departments", "departments_sources")
 
