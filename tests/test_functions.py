@@ -72,7 +72,7 @@ def test_url_key_is_canonical_and_idempotent(spark, url, key):
 @pytest.mark.parametrize(
     "raw, expected",
     [
-        (" aménagement de l’A7 – ZAC., ", "Aménagement de l'A7 - ZAC"),
+        (" aménagement de l\u2019A7\u00a0\u2013 ZAC., ", "Aménagement de l'A7 - ZAC"),
         ("éolien en mer", "Éolien en mer"),
         ("port .", "Port "),
         (".,", ""),
@@ -181,7 +181,7 @@ def test_tiers_are_never_merged(spark):
     "label, project, category",
     [
         ("Avis rendus", "Cadrage prealable du port", "Cadrage"),
-        ("Avis rendus", "Cadrage préalable", "Avis"),
+        ("Avis rendus", "Cadrage\u00a0préalable", "Avis"),
         ("Avis rendus", "Port (35)", "Avis"),
         ("Décisions de cas par cas sur des projets", "x", "Cas par cas"),
         ("Saisines", "Cadrage préalable", "Avis"),
