@@ -242,3 +242,35 @@ def listing_page_changes(spark: SparkSession, folder: str) -> DataFrame:
     return per_key.where(F.col("min_rank") == F.col("max_rank")).select(
         "listing_url", "url_key", F.when(F.col("min_rank") == 1, F.lit("added")).otherwise(F.lit("removed")).alias("change")
     )
+
+
+def listing_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """What each site lists: per site, local category and listing year, the listing pages, links and files.
+
+    All years 2016-2026 are walked. ``n_links`` counts candidate links after
+    the year rule and ``n_files`` distinct canonical file URLs among them.
+    ``n_quarantined`` counts the site's listing pages of that category whose
+    latest capture is cut short; such pages are not read, so it is not split
+    by year and repeats on each year row of the category.
+    """
+    t, d = _discovery(spark, folder, [str(y) for y in range(2016, 2027)])
+    links = d.filtered.withColumn("url_key", url_key(F.col("source_file_url")))
+    per_listing = links.groupBy("site_id", "category_local", "year").agg(
+        F.count_distinct("source_page_url").alias("n_pages"),
+        F.count(F.lit(1)).alias("n_links"),
+        F.count_distinct("url_key").alias("n_files"),
+    )
+    truncated = (
+        d.quarantined.join(d.listings.select(F.col("listing_url").alias("item_url"), "category_local"), "item_url")
+        .groupBy("site_id", "category_local")
+        .agg(F.count(F.lit(1)).alias("n_quarantined"))
+    )
+    return per_listing.join(truncated, ["site_id", "category_local"], "left").select(
+        "site_id",
+        "category_local",
+        "year",
+        "n_pages",
+        "n_links",
+        "n_files",
+        F.coalesce("n_quarantined", F.lit(0)).cast("bigint").alias("n_quarantined"),
+    )

@@ -234,3 +234,20 @@ SELECT l.source_file_url, l.last_modified AS ledger_last_modified, p.probe_last_
 FROM ledger_entries l JOIN latest p ON p.url_key = l.url_key AND p.rk = 1
 WHERE p.probe_last_modified > l.last_modified
 """
+
+
+def ledger_growth_by_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Files added to the ledger per run and listing year, with the first and last publication time."""
+    ledger = Tables(spark, folder).ledger_entries
+    return ledger.groupBy("run_id", "target_year").agg(
+        F.count(F.lit(1)).alias("n_files"),
+        F.min("last_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+    )
+
+
+LEDGER_GROWTH_BY_RUN_SQL = """
+SELECT run_id, target_year, count(*) AS n_files, min(last_seen) AS first_seen, max(last_seen) AS last_seen
+FROM ledger_entries
+GROUP BY run_id, target_year
+"""

@@ -18,6 +18,7 @@ CASES = {
     "ingest_page_captures": (ingest.ingest_page_captures, ingest.INGEST_PAGE_CAPTURES_SQL),
     "tag_by_authority": (ingest.tag_by_authority, ingest.TAG_BY_AUTHORITY_SQL),
     "changed_published_files": (ingest.changed_published_files, ingest.CHANGED_PUBLISHED_FILES_SQL),
+    "ledger_growth_by_run": (ingest.ledger_growth_by_run, ingest.LEDGER_GROWTH_BY_RUN_SQL),
 }
 
 

@@ -129,3 +129,22 @@ def test_no_python_after_parse_and_windows_are_partitioned(inputs):
     for line in text.splitlines():
         if "Window [" in line or line.strip().startswith("Window "):
             assert "[" in line.split("Window", 1)[1]
+
+
+def test_listing_inventory_adds_up(spark, data_dir):
+    from docharvest.jobs.discovery import listing_inventory
+    from docharvest.functions.urls import url_key
+    from docharvest.plans.candidates import discover
+    from docharvest.tables import Tables
+
+    inv = listing_inventory(spark, data_dir).collect()
+    t = Tables(spark, data_dir)
+    d = discover(t.page_captures, t.site_seeds, [str(y) for y in range(2016, 2027)])
+    rows = d.filtered.withColumn("k", url_key(F.col("source_file_url"))).collect()
+    assert sum(r["n_links"] for r in inv) == len(rows)
+    by_group = {}
+    for r in rows:
+        by_group.setdefault((r["site_id"], r["category_local"], r["year"]), set()).add(r["k"])
+    assert {(r["site_id"], r["category_local"], r["year"]): r["n_files"] for r in inv} == {
+        g: len(v) for g, v in by_group.items()
+    }
