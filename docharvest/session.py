@@ -83,12 +83,16 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
 
 
 def cut_lineage(df):
-    """Write ``df`` to the checkpoint folder now and continue from the written copy.
+    """Write ``df`` as a table in the checkpoint folder now and continue from the written copy.
 
     Used on small intermediate tables that several later steps read (sections,
     listings, candidates): the work above them, HTML reading included, then
     runs once instead of once per reader, and a lost executor does not force
-    it to be redone.
+    it to be redone. Writing Parquet takes one job (a reliable RDD checkpoint
+    would compute its input twice), and the copy keeps column pruning and the
+    size statistics adaptive execution uses to choose join strategies.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = new_work_dir(spark, "cut")
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
