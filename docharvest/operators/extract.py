@@ -65,8 +65,13 @@ def listing_pages(store: PageStore, listings: DataFrame) -> tuple[DataFrame, Dat
 
 
 def extract_blocks(pages: DataFrame, profile: dict | None = None) -> DataFrame:
-    """Listing pages (url, base_url, html, ...) -> one row per block with page title and year."""
-    parsed = parse_pages(pages.select("url", "base_url", "html"), profile or DEFAULT_PROFILE)
+    """Listing pages (url, base_url, html, ...) -> one row per block with page title and year.
+
+    The capture id is kept when present, so blocks can be stored and reused
+    for as long as that capture stays the latest one of its page.
+    """
+    cols = ["url", "base_url", "html"] + (["capture_id"] if "capture_id" in pages.columns else [])
+    parsed = parse_pages(pages.select(*cols), profile or DEFAULT_PROFILE)
     return page_blocks(parsed).withColumn("page_year", first_year(F.col("page_title")))
 
 

@@ -23,20 +23,39 @@ class Discovery:
 
     pages: PageStore  # latest successful capture per url
     listings: DataFrame  # site_id, listing_url, category_local
-    blocks: DataFrame  # parsed blocks of well-formed listing pages
+    blocks: DataFrame  # blocks of the well-formed listing pages read by this pass
     quarantined: DataFrame  # truncated listing pages
     raw: DataFrame  # candidates of the four kinds, before the year filter
     filtered: DataFrame  # after the year filter, before de-duplication
 
 
-def discover(captures: DataFrame, seeds: DataFrame, years: list[str], profile: dict | None = None) -> Discovery:
-    """Walk the sites to their listing pages and read every candidate link of the target years."""
+def discover(
+    captures: DataFrame,
+    seeds: DataFrame,
+    years: list[str],
+    profile: dict | None = None,
+    known_blocks: DataFrame | None = None,
+) -> Discovery:
+    """Walk the sites to their listing pages and read every candidate link of the target years.
+
+    ``known_blocks`` may hold blocks read earlier, keyed by ``capture_id``
+    (a stream keeps them); listing pages whose latest capture is among them
+    are not read again, and ``Discovery.blocks`` then holds only the newly
+    read ones.
+    """
     profile = profile or DEFAULT_PROFILE
     pages = PageStore(captures)
     listings = resolve_listings(pages, seeds, years, profile)
     good, quarantined = extract.listing_pages(pages, listings)
-    blocks = extract.extract_blocks(good, profile)
-    raw = cut_lineage(extract.raw_candidates(blocks, listings, profile))
+    if known_blocks is None:
+        blocks = cut_lineage(extract.extract_blocks(good, profile))
+        current = blocks
+    else:
+        known_ids = known_blocks.select("capture_id").distinct()
+        blocks = cut_lineage(extract.extract_blocks(good.join(known_ids, "capture_id", "left_anti"), profile))
+        reused = known_blocks.join(good.select("capture_id"), "capture_id", "left_semi")
+        current = reused.unionByName(blocks.select(*reused.columns))
+    raw = cut_lineage(extract.raw_candidates(current, listings, profile))
     filtered = extract.filter_target_years(raw, years)
     return Discovery(pages, listings, blocks, quarantined, raw, filtered)
 
