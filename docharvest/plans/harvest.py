@@ -17,11 +17,9 @@ its manifest. A dry run writes only its report.
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from docharvest.operators import enrich
 from docharvest.operators.report import run_report
@@ -186,9 +184,3 @@ def published(spark: SparkSession, out_root: str) -> DataFrame:
     if not path_exists(spark, root):
         return spark.createDataFrame([], "file_url string, run_id string")
     return spark.read.option("basePath", root).parquet(root)
-
-
-def run_root(base: str, name: str) -> str:
-    return os.path.join(base, name) if "://" not in base else f"{base}/{name}"
-
-
