@@ -148,3 +148,15 @@ def test_listing_inventory_adds_up(spark, data_dir):
     assert {(r["site_id"], r["category_local"], r["year"]): r["n_files"] for r in inv} == {
         g: len(v) for g, v in by_group.items()
     }
+
+
+def test_each_new_candidate_is_published_deferred_or_rejected(inputs):
+    plan = plan_run(inputs, default_params(limit=10))
+    new = set(keys(plan.new))
+    published = set(keys(plan.records))
+    accepted = set(keys(plan.accepted))
+    rejected = set(keys(plan.rejects.where(F.col("url_key").isNotNull() & (F.col("reject_reason") != "no_year"))))
+    deferred = accepted - published
+    assert len(published) == min(10, len(accepted))
+    assert published <= accepted and not (accepted & rejected)
+    assert new == published | deferred | rejected
