@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from docharvest.functions import geo
 from docharvest.functions.dates import parse_http_date, publication_fields
 from docharvest.functions.text import normalize_project_name
-from docharvest.functions.urls import file_extension, filename_from_url
+from docharvest.functions.urls import file_extension, filename_from_url, url_key
 from docharvest.profile import DEFAULT_PROFILE
+from docharvest.session import cut_lineage
 from docharvest.sources.probes import latest_probes
 
 # Record fields a correction may replace.
@@ -62,18 +63,18 @@ def attach_headers(candidates: DataFrame, probes: DataFrame) -> tuple[DataFrame,
 
     Probes are first restricted to the candidates' keys (a semi join, so the
     large probe table is reduced before its per-key aggregation), then reduced
-    to one row per url_key, so the join never multiplies candidates. Returns
+    to one row per url_key, so the join never multiplies candidates. The
+    joined table is written once to the checkpoint folder. Returns
     ``(with_headers, missing)``; ``missing`` holds the candidates without a
     successful probe or without a Last-Modified header.
     """
-    from docharvest.functions.urls import url_key
-
     keys = candidates.select("url_key")
     wanted = probes.withColumn("url_key", url_key(F.col("url"))).join(keys, "url_key", "left_semi").drop("url_key")
     latest = latest_probes(wanted).select(
         "url_key", "headers", F.col("last_modified_raw").alias("publication_lastmodified")
     )
-    joined = candidates.join(latest, "url_key", "left")
+    # Written once: records and rejects both read it, and the probe table is the largest input.
+    joined = cut_lineage(candidates.join(latest, "url_key", "left"))
     ok = joined.where(F.col("publication_lastmodified").isNotNull())
     missing = joined.where(F.col("publication_lastmodified").isNull()).drop("headers", "publication_lastmodified")
     return ok, missing
