@@ -26,14 +26,18 @@ def parse_http_date(raw: Column) -> Column:
     )
 
 
+def utc_text(ts: Column, pattern: str) -> Column:
+    """An instant formatted as UTC wall-clock text, whatever the session time zone."""
+    return F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), pattern)
+
+
 def publication_fields(ts: Column) -> dict[str, Column]:
     """The four publication strings of an instant, formatted in UTC."""
-    utc = F.to_utc_timestamp(ts, F.current_timezone())
-    date = F.date_format(utc, "yyyy-MM-dd")
-    time = F.concat(F.date_format(utc, "HH:mm:ss"), F.lit(" UTC"))
+    date = utc_text(ts, "yyyy-MM-dd")
+    time = F.concat(utc_text(ts, "HH:mm:ss"), F.lit(" UTC"))
     return {
         "publication_date": date,
         "publication_time": time,
         "publication_datetime": F.concat(date, F.lit(" "), time),
-        "publication_datetime_dcformat": F.concat(F.date_format(utc, "yyyy-MM-dd'T'HH:mm:ss"), F.lit(".000000Z")),
+        "publication_datetime_dcformat": F.concat(utc_text(ts, "yyyy-MM-dd'T'HH:mm:ss"), F.lit(".000000Z")),
     }

@@ -10,7 +10,7 @@ import datetime as dt
 from docharvest.params import RunParams
 
 DEFAULT_YEARS = (2025, 2026)
-DEFAULT_NOW = dt.datetime(2027, 1, 1, 0, 0, 0)
+DEFAULT_NOW = dt.datetime(2027, 1, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
 
 
 def default_params(**changes) -> RunParams:

@@ -58,7 +58,7 @@ def harvest_replay_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-PROBES_CUTOFF = dt.datetime(2026, 1, 1)
+PROBES_CUTOFF = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 
 
 def missing_header_backfill(spark: SparkSession, folder: str) -> DataFrame:

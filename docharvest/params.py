@@ -27,7 +27,7 @@ class RunParams:
     dry_run: bool = False
     run_id: str = "r1"
     run_name: str = "no name"
-    now: dt.datetime = field(default_factory=lambda: dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
+    now: dt.datetime = field(default_factory=lambda: dt.datetime.now(dt.timezone.utc))
     project: str = "catalogue"
     access: str = "private"
     extensions: tuple = ()

@@ -41,14 +41,14 @@ def discover(
     ``known_blocks`` may hold blocks read earlier, keyed by ``capture_id``
     (a stream keeps them); listing pages whose latest capture is among them
     are not read again, and ``Discovery.blocks`` then holds only the newly
-    read ones.
+    read ones (written once, as the caller stores them).
     """
     profile = profile or DEFAULT_PROFILE
     pages = PageStore(captures)
     listings = resolve_listings(pages, seeds, years, profile)
     good, quarantined = extract.listing_pages(pages, listings)
     if known_blocks is None:
-        blocks = cut_lineage(extract.extract_blocks(good, profile))
+        blocks = extract.extract_blocks(good, profile)
         current = blocks
     else:
         known_ids = known_blocks.select("capture_id").distinct()

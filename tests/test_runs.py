@@ -160,3 +160,16 @@ def test_each_new_candidate_is_published_deferred_or_rejected(inputs):
     assert len(published) == min(10, len(accepted))
     assert published <= accepted and not (accepted & rejected)
     assert new == published | deferred | rejected
+
+
+def test_outputs_do_not_depend_on_the_session_time_zone(spark, inputs):
+    now = dt.datetime(2027, 1, 1, tzinfo=dt.timezone.utc)
+    before = export_ledger_json(inputs.ledger, now).first()["body"]
+    dates = plan_run(inputs, default_params()).records.select("url_key", "publication_datetime").collect()
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        assert export_ledger_json(inputs.ledger, now).first()["body"] == before
+        again = plan_run(inputs, default_params()).records.select("url_key", "publication_datetime").collect()
+        assert sorted(again) == sorted(dates)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
