@@ -158,8 +158,21 @@ def extract_decision_forms(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def extract_referrals(spark: SparkSession, folder: str) -> DataFrame:
-    """Referral candidates of the target years; boxes without paragraph year are rejected."""
-    _, d = _discovery(spark, folder)
+    """Referral candidates of the target years.
+
+    Download boxes with no earlier paragraph ('no_paragraph') and rows whose
+    paragraph gives no year ('no_year') are written as rejects.
+    """
+    t, d = _discovery(spark, folder)
+    listings = d.listings.where(F.col("category_local") == "Saisines").select(F.col("listing_url").alias("page_url"))
+    boxes = extract.attach_preceding_paragraph(d.blocks).join(listings, "page_url", "left_semi")
+    lone = boxes.where(F.col("para").isNull()).select(
+        F.col("page_url").alias("source_page_url"), "box_pos", F.lit("no_paragraph").alias("reject_reason")
+    )
+    no_year = extract.referral_rejects(d.raw).select("item_url", "source_page_url", "reject_reason")
+    out = new_work_dir(spark, "referral-rejects")
+    lone.write.mode("overwrite").parquet(f"{out}/no_paragraph")
+    no_year.write.mode("overwrite").parquet(f"{out}/no_year")
     rows = d.filtered.where(F.col("kind") == extract.REFERRAL)
     return rows.select(*CANDIDATE_COLUMNS)
 

@@ -12,7 +12,7 @@ from docharvest.jobs import default_params
 from docharvest.operators import enrich
 from docharvest.operators.report import run_report as report_of
 from docharvest.plans.harvest import Inputs, plan_run
-from docharvest.session import new_work_dir
+from docharvest.session import cut_lineage, new_work_dir
 from docharvest.sinks.csv import export_csv, read_csv
 from docharvest.sinks.manifest import MANIFEST_COLUMNS, publish_manifest as manifest_of, write_manifest
 
@@ -64,9 +64,14 @@ def assign_category(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def normalize_project(spark: SparkSession, folder: str) -> DataFrame:
-    """Harmonised project names; empty or missing ones are rejects and left out."""
-    _, named = _normalized_candidates(spark, folder)
-    return named.select("url_key", "project")
+    """Harmonised project names; empty or missing ones are written as 'empty_project' rejects and left out."""
+    _, named = _normalized_candidates(spark, folder, keep_empty=True)
+    named = cut_lineage(named)
+    empty = F.col("project").isNull() | (F.col("project") == "")
+    named.where(empty).select(
+        F.col("source_file_url").alias("item_url"), "source_page_url", "url_key", F.lit("empty_project").alias("reject_reason")
+    ).write.mode("overwrite").parquet(new_work_dir(spark, "empty-projects"))
+    return named.where(~empty).select("url_key", "project")
 
 
 def _tag(spark: SparkSession, folder: str, which: str) -> DataFrame:
