@@ -1,4 +1,4 @@
-"""Command line: run one harvest over a folder of input tables.
+r"""Command line: run one harvest over a folder of input tables.
 
     python -m docharvest --input /data/harvest --output /shared/harvest \
         --from-year 2025 --to-year 2026 --run-id 2027-01-08 [--limit 500] [--dry-run] [--master local[8]]
