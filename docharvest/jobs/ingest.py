@@ -133,7 +133,7 @@ def tag_by_authority(spark: SparkSession, folder: str) -> DataFrame:
     return t.site_seeds.select("site_id", F.try_element_at(codes, F.lit(1)).alias("code"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected results as SQL
 # DuckDB statements over the input tables (registered as views under their
 # names) that state what the jobs above return; the tests compare both.
 

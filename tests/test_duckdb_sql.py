@@ -1,4 +1,4 @@
-"""Single-table jobs compared with their reference SQL run by DuckDB on the same files."""
+"""Single-table jobs compared with DuckDB statements of their expected results, on the same files."""
 
 import datetime as dt
 import os
@@ -44,7 +44,7 @@ def duck(folder, sql):
 
 @pytest.mark.parametrize("name", sorted(CASES))
 @pytest.mark.parametrize("scale", ["sf0.001", "../odd"])
-def test_matches_reference_sql(spark, data_dir, name, scale):
+def test_matches_duckdb_sql(spark, data_dir, name, scale):
     folder = os.path.normpath(os.path.join(os.path.dirname(data_dir), scale if scale != "../odd" else "odd"))
     job, sql = CASES[name]
     df = job(spark, folder)
