@@ -251,3 +251,33 @@ SELECT run_id, target_year, count(*) AS n_files, min(last_seen) AS first_seen, m
 FROM ledger_entries
 GROUP BY run_id, target_year
 """
+
+# Snapshot members: one row per key of each dump's top-level object (JSON pointer per key).
+_SNAPSHOT_ROWS_SQL = f"""
+WITH members AS (SELECT dump_name, body, unnest(json_keys(body)) AS k FROM ledger_dumps),
+pointed AS (SELECT *, '/' || replace(replace(k, '~', '~0'), '/', '~1') AS p FROM members)
+SELECT dump_name,
+       k AS source_file_url,
+       {_URL_KEY_SQL.format(u="k")} AS url_key,
+       try_strptime(json_extract_string(body, p || '/last_modified'), '%Y-%m-%dT%H:%M:%S') AS last_modified,
+       try_strptime(json_extract_string(body, p || '/last_seen'), '%Y-%m-%dT%H:%M:%S') AS last_seen,
+       json_extract_string(body, p || '/target_year') AS target_year
+FROM pointed
+"""
+
+LOAD_LEDGER_JSON_SQL = _SNAPSHOT_ROWS_SQL
+
+COMPACT_LEDGER_SQL = f"""
+WITH dumps AS ({_SNAPSHOT_ROWS_SQL}),
+rows AS (
+  SELECT url_key, source_file_url, last_modified::TIMESTAMP AS last_modified, last_seen::TIMESTAMP AS last_seen,
+         target_year, 0 AS origin
+  FROM ledger_entries
+  UNION ALL
+  SELECT url_key, source_file_url, last_modified, last_seen, target_year, 1 AS origin FROM dumps
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY url_key ORDER BY last_seen NULLS LAST, origin, source_file_url) AS rk
+  FROM rows
+)
+SELECT url_key, source_file_url, last_modified, last_seen, target_year FROM ranked WHERE rk = 1
+"""

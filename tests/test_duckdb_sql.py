@@ -19,6 +19,8 @@ CASES = {
     "tag_by_authority": (ingest.tag_by_authority, ingest.TAG_BY_AUTHORITY_SQL),
     "changed_published_files": (ingest.changed_published_files, ingest.CHANGED_PUBLISHED_FILES_SQL),
     "ledger_growth_by_run": (ingest.ledger_growth_by_run, ingest.LEDGER_GROWTH_BY_RUN_SQL),
+    "load_ledger_json": (ingest.load_ledger_json, ingest.LOAD_LEDGER_JSON_SQL),
+    "compact_ledger": (ingest.compact_ledger, ingest.COMPACT_LEDGER_SQL),
 }
 
 
@@ -35,7 +37,7 @@ def normal(value):
 def duck(folder, sql):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in ("page_captures", "file_probes", "ledger_entries", "site_seeds", "authority_keywords"):
+    for name in ("page_captures", "file_probes", "ledger_entries", "ledger_dumps", "site_seeds", "authority_keywords"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{os.path.join(folder, name)}.parquet')")
     rel = con.execute(sql)
     cols = [d[0] for d in rel.description]
