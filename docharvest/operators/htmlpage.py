@@ -263,7 +263,6 @@ def read_page(html: str, base_url: str, profile: dict) -> dict:
                 "href": href,
                 "target_url": _resolve(base_url, href),
                 "text": _first(node.texts()),
-                "classes": " ".join(node.classes),
                 "group_pos": None,
                 "group_kind": None,
                 "group_title": None,

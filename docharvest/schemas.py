@@ -81,7 +81,6 @@ ANCHOR = T.StructType(
         T.StructField("href", S),
         T.StructField("target_url", S),
         T.StructField("text", S),
-        T.StructField("classes", S),
         T.StructField("group_pos", I),
         T.StructField("group_kind", S),
         T.StructField("group_title", S),
