@@ -12,7 +12,7 @@ from docharvest.operators import navigate as nav
 from docharvest.operators.parse import page_anchors, page_blocks, parse_pages
 from docharvest.plans.candidates import candidates_of, discover, extraction_rejects
 from docharvest.session import cut_lineage, new_work_dir
-from docharvest.sources.captures import PageStore, latest_pages, well_formed
+from docharvest.sources.captures import PageStore, latest_pages, well_formed, with_bodies
 from docharvest.tables import Tables
 
 YEARS = [str(y) for y in range(DEFAULT_YEARS[0], DEFAULT_YEARS[1] + 1)]
@@ -233,18 +233,18 @@ def listing_page_changes(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     listings = nav.resolve_listings(PageStore(t.page_captures), t.site_seeds, YEARS)
     urls = listings.select(F.col("listing_url").alias("url")).distinct()
+    # Choose on metadata: the body is only tested at the scan, never carried through the shuffle.
     caps = (
         t.page_captures.where(F.col("status").between(200, 299) & F.col("html").isNotNull() & well_formed(F.col("html")))
+        .select("capture_id", "url", "final_url", "fetched_at")
         .join(urls, "url", "left_semi")
     )
     # The two latest captures per url: ranking with a limit, so Spark keeps two rows per url and task.
     w = Window.partitionBy("url").orderBy(F.desc("fetched_at"), F.desc("capture_id"))
     two = caps.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= 2)
     both = two.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("url"))).where(F.col("n") == 2)
-    pages = both.select(
-        "url", "rank", F.coalesce("final_url", "url").alias("base_url"), "html", F.col("capture_id")
-    )
-    parsed = parse_pages(pages)
+    chosen = cut_lineage(both.select("url", "rank", F.coalesce("final_url", "url").alias("base_url"), "capture_id"))
+    parsed = parse_pages(with_bodies(chosen, t.page_captures))
     blocks = page_blocks(parsed).where(F.col("family") == "content")
     links = blocks.select("page_url", "rank", F.explode("links").alias("l")).select(
         F.col("page_url").alias("listing_url"), "rank", url_key(F.col("l.url")).alias("url_key")

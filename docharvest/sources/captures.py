@@ -49,7 +49,7 @@ MAX_BROADCAST_PAGES = 100_000
 
 
 def with_bodies(pages: DataFrame, captures: DataFrame) -> DataFrame:
-    """Index rows of selected pages (with ``capture_id``) joined to their bodies.
+    """Rows of selected captures (any columns, including ``capture_id``) with their ``html`` added.
 
     When the selection is proven small (a bounded count), its rows are
     broadcast and the capture table is only scanned: page bodies never go
@@ -58,7 +58,7 @@ def with_bodies(pages: DataFrame, captures: DataFrame) -> DataFrame:
     bodies = captures.select("capture_id", "html")
     small = pages.limit(MAX_BROADCAST_PAGES + 1).count() <= MAX_BROADCAST_PAGES
     side = F.broadcast(pages) if small else pages
-    return bodies.join(side, "capture_id").select(*CAPTURE_COLUMNS)
+    return bodies.join(side, "capture_id").select(*pages.columns, "html")
 
 
 class PageStore:
@@ -79,7 +79,7 @@ class PageStore:
     def pages(self, urls: DataFrame | None = None) -> DataFrame:
         """Latest captures with bodies, for the given urls or for all."""
         chosen = self.index if urls is None else self.select(urls)
-        return with_bodies(chosen, self.captures)
+        return with_bodies(chosen, self.captures).select(*CAPTURE_COLUMNS)
 
 
 def latest_pages(captures: DataFrame) -> DataFrame:
