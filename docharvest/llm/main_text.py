@@ -57,6 +57,8 @@ words density before d_before after d_after named article main
 60 0.0 0 0.0 0 0.0 0 1 1
 25 0.0 40 0.0 90 0.0 0 1 1
 7 0.0 2 1.0 70 0.0 0 0 1
+3 0.0 1 1.0 20 0.0 0 0 1
+9 0.0 2 1.0 18 0.1 0 0 1
 70 0.0 7 0.0 55 0.0 0 0 1
 55 0.1 70 0.0 3 0.0 0 0 1
 3 0.0 55 0.1 40 0.0 0 0 1

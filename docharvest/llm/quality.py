@@ -149,16 +149,21 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
     """The base counts of every document, ``base_failed`` and whether it is ``kept``.
 
     A document is kept if it passes the base rules and one language lies close to it in both histograms.
-    Noise among the texts blurs the references, so they are learned twice: from all texts, then from those
-    whose common words lie close to the first references. Where no document has a known language, only the
-    base rules decide.
+    Noise among the texts blurs the references, so they are learned twice: from all texts, then from the half
+    whose characters lie closest to the first references, as far as their common words do too. Where no
+    document has a known language, only the base rules decide.
     """
     statistics = cut_lineage(text_statistics(docs))
     by_words = lambda r: too_far("common", r[1], WORD_GUARD, WORD_LIMIT, WORD_ROOM)
     by_classes = lambda r: too_far("classes", r[0], CLASS_GUARD, CLASS_LIMIT, CLASS_ROOM)
     any_of = lambda tests: reduce(Column.__or__, tests, F.lit(False))
-    rough = language_references(statistics)
-    references = language_references(statistics.where(any_of([~by_words(r) for r in rough]))) if rough else []
+    references = language_references(statistics)
+    if references:
+        apart = F.array_min(F.array(*(distance(F.col("classes"), r[0]) for r in references)))
+        usable = statistics.where(any_of([~by_words(r) for r in references]) & ~F.col("base_failed"))
+        usable = usable.withColumn("apart", apart)
+        half = usable.agg(F.percentile_approx("apart", 0.5)).first()[0]
+        references = language_references(usable.where(F.col("apart") <= half)) if half is not None else references
     close = any_of([~(by_words(r) | by_classes(r)) for r in references]) if references else F.lit(True)
     return statistics.withColumn("kept", ~F.col("base_failed") & close).drop("lang", "classes", "common")
 

@@ -131,8 +131,10 @@ class TokenCounter:
         return total
 
 
-# One counter per worker process, so its remembered pieces serve later tasks too.
-shared_counter = lru_cache(maxsize=1)(TokenCounter)
+@lru_cache(maxsize=1)
+def shared_counter(definition: str) -> TokenCounter:
+    """One counter per worker process, so what it remembers serves later tasks too."""
+    return TokenCounter(definition)
 
 
 def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 512) -> DataFrame:
