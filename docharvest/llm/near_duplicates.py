@@ -5,9 +5,10 @@ shifted circularly by one more place for each coordinate, orders them, and the s
 coordinate. Bands of coordinates put similar documents into common buckets, and pairs are then compared on
 their full shingle sets.
 
-Equal sets are one document here. A bucket is never expanded into all its pairs: its members are compared
-with a few centres, and only while they belong to different components. Buckets that still hold several
-components go on with new centres until none is left, so no link is lost to a bucket's size.
+Equal sets are one document here. A bucket is never expanded into all its pairs. Each member is first compared
+with the bucket centre it meets most often. Where a bucket then still holds several components, the members
+outside its main component are compared with the rest, some at a time, until one component or none of them is
+left, so no link is lost to a bucket's size.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ SIMILAR_PERCENT = 85
 # With 28 bands of 6 coordinates a pair of similarity 0.85 shares no bucket twice in a million.
 BANDS, BAND_SIZE = 28, 6
 # Centres that a bucket's members are compared with in each round after the first.
-CENTRES = 8
+CENTRES = 16
 # Odd multipliers of the word positions in a shingle and of the second permutation.
 PLACES = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 SPREAD, MIX = np.uint32(0x9E3779B1), np.uint32(0x85EBCA77)
@@ -128,6 +129,16 @@ def first_pairs(shared: DataFrame) -> DataFrame:
     return best.select((-F.col("best.col2")).alias("a"), F.col("doc").alias("b"))
 
 
+def split_buckets(left: DataFrame, found: DataFrame) -> DataFrame:
+    """The members of buckets that hold several components, with their root and the bucket's most frequent one."""
+    rooted = left.join(found.withColumnRenamed("node", "doc"), "doc", "left")
+    rooted = rooted.withColumn("root", F.coalesce("root", "doc"))
+    sizes = rooted.groupBy("bucket", "root").agg(F.count("*").alias("n"))
+    most = sizes.groupBy("bucket").agg(F.count("*").alias("roots"), F.max(F.struct("n", "root")).alias("most"))
+    split = most.where("roots > 1").select("bucket", F.col("most.root").alias("main"))
+    return rooted.join(split, "bucket")
+
+
 def link_components(distinct: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """``node, root`` of the documents of different sets that are linked, directly or through others."""
     members = distinct.select(F.explode("bands").alias("bucket"), F.col("doc_id").alias("doc"))
@@ -136,28 +147,25 @@ def link_components(distinct: DataFrame, docs: DataFrame, percent: int) -> DataF
     wanted = shared.select(F.col("doc").alias("doc_id")).distinct()
     # One text for each id, should the table repeat an id.
     texts = cut_lineage(id_and_text(docs).join(wanted, "doc_id").groupBy("doc_id").agg(F.min("text").alias("text")))
-    pairs = first_pairs(shared)
-    checked = cut_lineage(pairs)
-    links = cut_lineage(linked_pairs(checked, texts, percent))
+    checked = cut_lineage(first_pairs(shared))
+    found = cut_lineage(connected_components(linked_pairs(checked, texts, percent)))
     left = shared.select("bucket", "doc")
-    by_doc = Window.partitionBy("bucket").orderBy("doc")
     while True:
-        found = connected_components(links)
-        labelled = left.join(found.withColumnRenamed("node", "doc"), "doc", "left")
-        labelled = labelled.withColumn("root", F.coalesce("root", "doc"))
-        split = labelled.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"))
-        left = cut_lineage(labelled.join(split.where("low < high").select("bucket"), "bucket"))
+        left = cut_lineage(split_buckets(left, found))
         if left.isEmpty():
             return found
-        centres = left.withColumn("place", F.row_number().over(by_doc)).where(F.col("place") <= CENTRES)
+        by_doc = Window.partitionBy("bucket").orderBy("doc")
+        centres = left.where("root <> main").withColumn("place", F.row_number().over(by_doc))
+        centres = centres.where(F.col("place") <= CENTRES)
         centres = cut_lineage(centres.select("bucket", F.col("doc").alias("centre"), F.col("root").alias("of")))
         met = left.join(centres, "bucket").where("root <> of")
         pairs = met.select(F.least("doc", "centre").alias("a"), F.greatest("doc", "centre").alias("b")).distinct()
         pairs = cut_lineage(pairs.join(checked, ["a", "b"], "left_anti"))
-        links = cut_lineage(links.union(linked_pairs(pairs, texts, percent)))
-        checked = checked.union(pairs)
-        last = centres.groupBy("bucket").agg(F.max("centre").alias("last"))
-        left = left.join(last, "bucket").where("doc > last").select("bucket", "doc")
+        stars = found.where("node <> root").select(F.col("node").alias("a"), F.col("root").alias("b"))
+        found = cut_lineage(connected_components(stars.union(linked_pairs(pairs, texts, percent))))
+        checked = cut_lineage(checked.union(pairs))
+        compared = centres.select("bucket", F.col("centre").alias("doc"))
+        left = left.select("bucket", "doc").join(compared, ["bucket", "doc"], "left_anti")
 
 
 def near_duplicates(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
