@@ -101,8 +101,9 @@ def load_ledger(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_ledger_json(spark: SparkSession, folder: str) -> DataFrame:
-    """Ledger rows from the JSON snapshots, one per (dump, member)."""
-    rows, _bad = load_json(Tables(spark, folder).ledger_dumps)
+    """Ledger rows from the JSON snapshots, one per (dump, member); snapshots that cannot be read are written with a reason."""
+    rows, bad = load_json(Tables(spark, folder).ledger_dumps)
+    bad.write.mode("overwrite").parquet(new_work_dir(spark, "unreadable-snapshots"))
     return rows
 
 
@@ -116,10 +117,15 @@ def export_ledger_json(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def compact_ledger(spark: SparkSession, folder: str) -> DataFrame:
-    """Ledger table and snapshot rows merged into one row per canonical URL; the result is written."""
+    """Ledger table and snapshot rows merged into one row per canonical URL; the result is written.
+
+    A snapshot that cannot be read would lose its keys unseen, so it stops the job.
+    """
     t = Tables(spark, folder)
     entries = t.ledger_entries
-    dumps, _bad = load_json(t.ledger_dumps)
+    dumps, bad = load_json(t.ledger_dumps)
+    if unreadable := [r["dump_name"] for r in bad.select("dump_name").take(10)]:
+        raise ValueError(f"ledger snapshots that are no JSON object: {', '.join(unreadable)}")
     out = new_work_dir(spark, "compacted-ledger")
     compact(entries, dumps).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)

@@ -42,9 +42,6 @@ PATCHABLE_FIELDS = (
     "year",
 )
 
-# Largest gazetteer accepted for inlining as literal expressions.
-MAX_GAZETTEER_ROWS = 5000
-
 
 # ---------------------------------------------------------------- ledger and headers
 
@@ -184,24 +181,20 @@ def assign_project_id(records: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Gazetteer:
-    """The three small lookup tables, held as plain rows for literal expressions."""
+    """The three lookup tables, held as plain rows for literal expressions.
+
+    They name the departments and regions of one country, so their size does not grow with the data.
+    """
 
     keywords: tuple
     names: tuple
     regions: tuple
 
-    @staticmethod
-    def _bounded_rows(df: DataFrame, what: str) -> list:
-        rows = df.limit(MAX_GAZETTEER_ROWS + 1).collect()
-        if len(rows) > MAX_GAZETTEER_ROWS:
-            raise ValueError(f"{what} has more than {MAX_GAZETTEER_ROWS} rows; it is meant to be a small lookup table")
-        return rows
-
     @classmethod
     def load(cls, keywords: DataFrame, names: DataFrame, regions: DataFrame) -> "Gazetteer":
-        kw = cls._bounded_rows(keywords.select("pos", "keyword", "code"), "authority_keywords")
-        nm = cls._bounded_rows(names.select("name", "code"), "department_names")
-        rg = cls._bounded_rows(regions.select("name", "codes"), "region_names")
+        kw = keywords.select("pos", "keyword", "code").collect()
+        nm = names.select("name", "code").collect()
+        rg = regions.select("name", "codes").collect()
         return cls(
             keywords=tuple(sorted((r["pos"], r["keyword"], r["code"]) for r in kw)),
             names=tuple(sorted((r["name"], r["code"]) for r in nm)),

@@ -160,11 +160,9 @@ def _opinion_candidates(labels: dict) -> Column:
 
 
 def decision_project(links: Column, full_info: Column) -> Column:
-    """Project of a decision box: first own text of its plain links, else the dossier line, else 'ERROR'."""
-    plain_texts = F.flatten(
-        F.transform(F.filter(links, lambda link: link["kind"] == F.lit("plain")), lambda link: link["own_texts"])
-    )
-    from_link = ustrip(F.try_element_at(plain_texts, F.lit(1)))
+    """Project of a decision box: first own text of its first plain link, else the dossier line, else 'ERROR'."""
+    plain = F.try_element_at(F.filter(links, lambda link: link["kind"] == F.lit("plain")), F.lit(1))
+    from_link = ustrip(F.try_element_at(plain["own_texts"], F.lit(1)))
     from_line = F.when(full_info.rlike(DOSSIER_LINE), ustrip(F.regexp_extract(full_info, DOSSIER_LINE, 1)))
     return F.coalesce(from_link, from_line, F.lit("ERROR"))
 
@@ -197,8 +195,7 @@ def _decision_candidates(labels: dict) -> Column:
 def _referral_candidates(labels: dict) -> Column:
     downloads = _links_of("download")
     first = F.try_element_at(downloads, F.lit(1))
-    own = F.flatten(F.transform(downloads, lambda link: link["own_texts"]))
-    stripped = F.filter(F.transform(own, lambda t: ustrip(t)), lambda t: t != F.lit(""))
+    stripped = F.filter(F.transform(first["own_texts"], lambda t: ustrip(t)), lambda t: t != F.lit(""))
     title = F.concat(F.lit("Accusé de reception - "), F.array_join(stripped, ""))
     project = F.col("para.strong_text")
     year = first_year(F.col("para.last_text"))
@@ -267,12 +264,19 @@ def referral_rejects(raw: DataFrame) -> DataFrame:
     )
 
 
+def untargeted_rejects(raw: DataFrame) -> DataFrame:
+    """Links without an address: they name no file, so each is a reject of its own."""
+    return raw.where(F.col("source_file_url").isNull()).select(
+        F.col("source_file_url").alias("item_url"), "source_page_url", "site_id", F.lit("no_address").alias("reject_reason")
+    )
+
+
 def filter_target_years(raw: DataFrame, years: list[str]) -> DataFrame:
     """Apply the year range per kind.
 
     Opinions are kept when a target year occurs in the page title, and take
     the largest such year; referrals when their own year is a target year;
-    decisions and forms are all kept with the page year.
+    decisions and forms are all kept with the page year. Links without an address are left out.
     """
     ys = F.array(*[F.lit(y) for y in years])
     opinion_year = F.array_max(F.filter(ys, lambda y: F.coalesce(F.col("page_title").contains(y), F.lit(False))))
@@ -283,7 +287,7 @@ def filter_target_years(raw: DataFrame, years: list[str]) -> DataFrame:
         .when(kind == REFERRAL, F.coalesce(F.col("year").isin(*years), F.lit(False)))
         .otherwise(F.lit(True))
     )
-    return raw.where(keep).withColumn("year", new_year)
+    return raw.where(keep & F.col("source_file_url").isNotNull()).withColumn("year", new_year)
 
 
 def union_candidates(filtered: DataFrame) -> DataFrame:

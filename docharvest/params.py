@@ -33,7 +33,6 @@ class RunParams:
     extensions: tuple = ()
     export_ledger_json: bool = False
     report_label: str = "Authority Scraper"
-    report_list_size: int = 200
 
     def validate(self) -> "RunParams":
         if self.from_year > self.to_year:

@@ -71,7 +71,8 @@ def candidates_of(d: Discovery, seeds: DataFrame) -> DataFrame:
 
 
 def extraction_rejects(d: Discovery) -> DataFrame:
-    """Quarantined listing pages and referral rows without a year."""
+    """Quarantined listing pages, referral rows without a year and links without an address."""
     pages = d.quarantined.withColumn("url_key", F.lit(None).cast("string"))
-    rows = extract.referral_rejects(d.raw).withColumn("url_key", url_key(F.col("item_url")))
+    rows = extract.referral_rejects(d.raw.where(F.col("source_file_url").isNotNull()))
+    rows = rows.unionByName(extract.untargeted_rejects(d.raw)).withColumn("url_key", url_key(F.col("item_url")))
     return pages.select(*REJECT_COLUMNS).unionByName(rows.select(*REJECT_COLUMNS))

@@ -26,6 +26,7 @@ from docharvest.operators.report import run_report
 from docharvest.params import RunParams
 from docharvest.plans.candidates import REJECT_COLUMNS, Discovery, candidates_of, discover, extraction_rejects
 from docharvest.profile import DEFAULT_PROFILE
+from docharvest.session import new_work_dir
 from docharvest.sinks.csv import export_csv
 from docharvest.sinks.ledger import export_ledger_json, ledger_additions, write_ledger_folder, write_snapshot
 from docharvest.sinks.manifest import publish_manifest, write_manifest
@@ -83,7 +84,7 @@ def plan_run(
     profile: dict | None = None,
     candidates: DataFrame | None = None,
 ) -> RunPlan:
-    """Build the whole run as DataFrames; nothing is executed here.
+    """Build the whole run as DataFrames. Discovery reads the pages and writes its tables on the way.
 
     ``candidates`` may hold the result of an earlier discovery of the same
     pages and years (a written candidates table), which the run then reuses
@@ -131,11 +132,13 @@ def materialize_run(
     run = params.run_id
     ledger = run_ledger(inputs, out_root, run)
     plan = plan_run(inputs, params, ledger, profile, candidates)
-    work = "dry-runs" if params.dry_run else "runs"
+    # A dry run leaves only its report in the output folder; its working copies go to the work folder.
+    work = f"{out_root}/dry-runs" if params.dry_run else f"{out_root}/runs"
+    copies = new_work_dir(spark, "preview") if params.dry_run else work
     paths = {
-        "records": f"{out_root}/{work}/records/run_id={run}",
-        "rejects": f"{out_root}/{work}/rejects/run_id={run}",
-        "report": f"{out_root}/{work}/reports/run_id={run}",
+        "records": f"{copies}/records/run_id={run}",
+        "rejects": f"{copies}/rejects/run_id={run}",
+        "report": f"{work}/reports/run_id={run}",
     }
     plan.records.write.mode("overwrite").parquet(paths["records"])
     plan.rejects.write.mode("overwrite").parquet(paths["rejects"])

@@ -53,13 +53,15 @@ def load_ledger(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFra
 def read_ledger_folders(spark: SparkSession, root: str, exclude_run: str | None = None) -> DataFrame:
     """Rows of the per-run ledger folders ``<root>/run_id=<id>`` written by earlier runs.
 
-    A run's folder is written last, after its manifest, so only completed runs
-    are present. ``exclude_run`` leaves out the folder of the run being
-    (re)done, so a replay finds the same new files as the interrupted attempt.
+    A run's folder is written last, after its manifest, and Spark marks it once it is
+    whole; folders without the mark are left out. ``exclude_run`` leaves out the folder of
+    the run being (re)done, so a replay finds the same new files as the interrupted attempt.
     """
-    if not path_exists(spark, root):
+    folders = [f"{root}/{name}" for name in child_names(spark, root) if name.startswith("run_id=")]
+    complete = [folder for folder in folders if path_exists(spark, f"{folder}/_SUCCESS")]
+    if not complete:
         return empty_ledger(spark)
-    df = spark.read.schema(LEDGER).option("basePath", root).parquet(root)
+    df = spark.read.schema(LEDGER).option("basePath", root).parquet(*complete)
     if exclude_run is not None:
         df = df.where(F.col("run_id") != F.lit(exclude_run))
     return df.select(*LEDGER.fieldNames())

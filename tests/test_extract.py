@@ -174,3 +174,21 @@ def test_truncated_page_reader_does_not_fail(spark):
     latest = latest_pages(pages_df(spark, [(f"{BASE}/cut.html", html)]))
     parsed = parse_pages(latest.select("url", "base_url", "html")).first()
     assert parsed["parse_error"] is None
+
+
+def _links(spark, links):
+    schema = "links array<struct<kind: string, url: string, first_text: string, own_texts: array<string>>>, info string"
+    return spark.createDataFrame([(links, "Dossier")], schema)
+
+
+def test_decision_project_reads_only_the_first_plain_link(spark):
+    links = [("plain", "a", None, []), ("plain", "b", "Second", ["Second"])]
+    df = _links(spark, links).select(extract.decision_project(F.col("links"), F.col("info")).alias("p"))
+    assert df.first()["p"] == "ERROR"
+
+
+def test_links_without_an_address_are_rejects_not_candidates(spark):
+    rows = [(extract.DECISION, None, "page", 1, "2025", "t"), (extract.DECISION, "u", "page", 1, "2025", "t")]
+    raw = spark.createDataFrame(rows, "kind string, source_file_url string, source_page_url string, site_id long, year string, page_title string")
+    assert [r.source_file_url for r in extract.filter_target_years(raw, ["2025"]).collect()] == ["u"]
+    assert [(r.source_page_url, r.reject_reason) for r in extract.untargeted_rejects(raw).collect()] == [("page", "no_address")]
