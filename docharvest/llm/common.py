@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from docharvest.session import new_work_dir
+
 # Rows and bytes of text handed to an operator at a time, which bounds the Python lists it builds.
 ROWS_AT_A_TIME = 4096
 BYTES_AT_A_TIME = 16 << 20
@@ -23,6 +25,20 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+class Copy:
+    """A table written to the checkpoint folder for the steps that read it, and removed when they are done."""
+
+    def __init__(self, df: DataFrame):
+        self.spark, self.path = df.sparkSession, new_work_dir(df.sparkSession, "copy")
+        df.write.parquet(self.path)
+        self.table = self.spark.read.schema(df.schema).parquet(self.path)
+
+    def remove(self) -> None:
+        """Delete the folder this object wrote; call it once everything read from it is written itself."""
+        place = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path)
+        place.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(place, True)
+
+
 def tokenizer_file(name: str) -> str:
     """Path of a tokenizer file in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)

@@ -19,7 +19,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docharvest.llm.common import id_and_text, map_texts, read_table
+from docharvest.llm.common import Copy, id_and_text, map_texts, read_table
 from docharvest.session import cut_lineage
 
 WINDOW = 20
@@ -115,7 +115,8 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     without an id, stay whole. ``kept_words`` holds the remaining words joined by one space, and is null where
     nothing was removed; ``text_key`` is then their SHA-256.
     """
-    anchored = cut_lineage(anchored_documents(docs))
+    copy = Copy(anchored_documents(docs))
+    anchored = copy.table
     copies = anchored.groupBy("text_key").agg(F.min("doc_id").alias("first"))
     seen = F.col("doc_id") > F.col("first")
     plain = anchored.select("doc_id", "n_words", "text_key").join(copies, "text_key")
@@ -126,6 +127,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     common = anchors.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
     seeds = anchors.join(common, "anchor").groupBy("doc_id").agg(F.collect_set("place").alias("places"))
     seeds = cut_lineage(seeds.join(plain.where("copy").select("doc_id"), "doc_id", "left_anti"))
+    copy.remove()
     seeded = cut_lineage(id_and_text(docs).join(seeds, "doc_id"))
 
     windows = cut_lineage(extended_windows(seeded))
