@@ -8,7 +8,8 @@ their full shingle sets.
 Equal sets are one document here. A bucket is never expanded into all its pairs. Each member is first compared
 with the bucket centre it meets most often. Where a bucket then still holds several components, the members
 outside its main component are compared with the rest, some at a time, until one component or none of them is
-left, so no link is lost to a bucket's size.
+left, so no link is lost to a bucket's size. A pair's texts are fetched only if the parities of their shingle
+counts leave the similarity possible: odd counts that differ are shingles that only one of the two has.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from functools import lru_cache
 
 import numpy as np
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from docharvest.llm.common import id_and_text, lower_words, map_texts, read_table
@@ -28,8 +29,10 @@ SHINGLE_WORDS = 3
 SIMILAR_PERCENT = 85
 # With 28 bands of 6 coordinates a pair of similarity 0.85 shares no bucket twice in a million.
 BANDS, BAND_SIZE = 28, 6
-# Centres that a bucket's members are compared with in each round after the first.
-CENTRES = 16
+# Centres that a bucket's members are compared with in the second round; each later round takes GROWTH times as many.
+CENTRES, GROWTH = 64, 8
+# Hash classes whose shingle counts are kept as odd or even, packed into 64-bit words.
+PARITY_BITS = 1024
 # Odd multipliers of the word positions in a shingle and of the second permutation.
 PLACES = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 SPREAD, MIX = np.uint32(0x9E3779B1), np.uint32(0x85EBCA77)
@@ -64,8 +67,14 @@ def band_keys(found: np.ndarray) -> list[int]:
     return [xxhash.xxh64_intdigest(band.tobytes(), seed=i) - (1 << 63) for i, band in enumerate(bands)]
 
 
+def parities(found: np.ndarray) -> list[int]:
+    """Whether each hash class holds an odd number of the shingles, one bit a class."""
+    classes = (found * PLACES[1] >> np.uint64(32)).astype(np.int64) % PARITY_BITS
+    return np.packbits(np.bincount(classes, minlength=PARITY_BITS) & 1).view(np.int64).tolist()
+
+
 def signed_documents(docs: DataFrame) -> DataFrame:
-    """``doc_id, n_shingles, set_key, bands``; the key is equal for equal sets and null for empty ones."""
+    """``doc_id, n_shingles, set_key, bands, odd``; the key is equal for equal sets and null for empty ones."""
 
     def apply(texts):
         sets = [shingles(t) for t in texts]
@@ -73,9 +82,18 @@ def signed_documents(docs: DataFrame) -> DataFrame:
             "n_shingles": [len(s) for s in sets],
             "set_key": [hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets],
             "bands": [band_keys(s) if len(s) else [] for s in sets],
+            "odd": [parities(s) if len(s) else [] for s in sets],
         }
 
-    return map_texts(id_and_text(docs), lambda: apply, "n_shingles long, set_key binary, bands array<long>")
+    columns = "n_shingles long, set_key binary, bands array<long>, odd array<long>"
+    return map_texts(id_and_text(docs), lambda: apply, columns)
+
+
+def possible(a: str, b: str, percent: int) -> Column:
+    """Whether two profiles (``n_shingles, odd``) allow the similarity; never false for a pair that has it."""
+    words = range(PARITY_BITS // 64)
+    apart = sum(F.bit_count(F.col(f"{a}.odd")[i].bitwiseXOR(F.col(f"{b}.odd")[i])) for i in words)
+    return (100 - percent) * (F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles")) >= (100 + percent) * apart
 
 
 def linked_pairs(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
@@ -147,18 +165,21 @@ def link_components(distinct: DataFrame, docs: DataFrame, percent: int) -> DataF
     wanted = shared.select(F.col("doc").alias("doc_id")).distinct()
     # One text for each id, should the table repeat an id.
     texts = cut_lineage(id_and_text(docs).join(wanted, "doc_id").groupBy("doc_id").agg(F.min("text").alias("text")))
-    checked = cut_lineage(first_pairs(shared))
+    profile = lambda key, name: distinct.select(F.col("doc_id").alias(key), F.struct("n_shingles", "odd").alias(name))
+    first = first_pairs(shared).join(profile("a", "x"), "a").join(profile("b", "y"), "b")
+    checked = cut_lineage(first.where(possible("x", "y", percent)).select("a", "b"))
     found = cut_lineage(connected_components(linked_pairs(checked, texts, percent)))
-    left = shared.select("bucket", "doc")
+    left, most = shared.select("bucket", "doc"), CENTRES
     while True:
         left = cut_lineage(split_buckets(left, found))
         if left.isEmpty():
             return found
         by_doc = Window.partitionBy("bucket").orderBy("doc")
         centres = left.where("root <> main").withColumn("place", F.row_number().over(by_doc))
-        centres = centres.where(F.col("place") <= CENTRES)
+        centres = centres.where(F.col("place") <= most)
         centres = cut_lineage(centres.select("bucket", F.col("doc").alias("centre"), F.col("root").alias("of")))
-        met = left.join(centres, "bucket").where("root <> of")
+        met = left.join(profile("doc", "x"), "doc").join(centres.join(profile("centre", "y"), "centre"), "bucket")
+        met = met.where((F.col("root") != F.col("of")) & possible("x", "y", percent))
         pairs = met.select(F.least("doc", "centre").alias("a"), F.greatest("doc", "centre").alias("b")).distinct()
         pairs = cut_lineage(pairs.join(checked, ["a", "b"], "left_anti"))
         stars = found.where("node <> root").select(F.col("node").alias("a"), F.col("root").alias("b"))
@@ -166,6 +187,7 @@ def link_components(distinct: DataFrame, docs: DataFrame, percent: int) -> DataF
         checked = cut_lineage(checked.union(pairs))
         compared = centres.select("bucket", F.col("centre").alias("doc"))
         left = left.select("bucket", "doc").join(compared, ["bucket", "doc"], "left_anti")
+        most *= GROWTH
 
 
 def near_duplicates(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
@@ -177,12 +199,12 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFram
     """
     signed = cut_lineage(signed_documents(docs))
     usable = signed.where("set_key is not null and doc_id is not null")
-    least = usable.groupBy("set_key").agg(F.min(F.struct("doc_id", "bands")).alias("first"))
+    least = usable.groupBy("set_key").agg(F.min(F.struct("doc_id", "n_shingles", "bands", "odd")).alias("first"))
     distinct = cut_lineage(least.select("set_key", "first.*"))
     roots = link_components(distinct, docs, percent)
     by_set = distinct.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     by_set = by_set.select("set_key", F.coalesce("root", "doc_id").alias("component_id"))
-    found = signed.drop("bands").join(by_set, "set_key", "left")
+    found = signed.drop("bands", "odd").join(by_set, "set_key", "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
     return found.select(
         "doc_id",

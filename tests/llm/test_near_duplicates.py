@@ -1,6 +1,8 @@
 import random
 
-from docharvest.llm.near_duplicates import connected_components, near_duplicates, shingles
+import numpy as np
+
+from docharvest.llm.near_duplicates import connected_components, near_duplicates, parities, shingles
 from tests.llm.conftest import ODD_ROWS
 
 
@@ -51,3 +53,15 @@ def test_components_of_chains_and_stars(spark):
     links = spark.createDataFrame(chain + star + [(7, 3), (149, 120)], "a long, b long")
     found = {r.node: r.root for r in connected_components(links).collect()}
     assert found == {i: 0 for i in range(41)} | {i: 100 for i in range(100, 150)}
+
+
+def test_parities_differ_in_no_more_classes_than_shingles():
+    rng = random.Random(2)
+    for size in (1, 30, 800, 5000):
+        base = np.array([rng.getrandbits(64) for _ in range(size)], np.uint64)
+        for changed in (0, 1, size // 10, size):
+            other = np.array([rng.getrandbits(64) for _ in range(changed)], np.uint64)
+            x, y = base, np.concatenate([base[changed:], other])
+            apart = sum(((a ^ b) & (2**64 - 1)).bit_count() for a, b in zip(parities(x), parities(y)))
+            assert apart <= 2 * changed
+            assert (apart > 0) == (changed > 0)
