@@ -30,7 +30,7 @@ SIMILAR_PERCENT = 85
 # With 28 bands of 6 coordinates a pair of similarity 0.85 shares no bucket twice in a million.
 BANDS, BAND_SIZE = 28, 6
 # Centres that a bucket's members are compared with in the second round; each later round takes GROWTH times as many.
-CENTRES, GROWTH = 64, 8
+CENTRES, GROWTH = 256, 8
 # Hash classes whose shingle counts are kept as odd or even, packed into 64-bit words.
 PARITY_BITS = 1024
 # Odd multipliers of the word positions in a shingle and of the second permutation.
@@ -118,26 +118,28 @@ def linked_pairs(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     return map_texts(rows, start, "linked boolean", carry=2).where("linked").select("a", "b")
 
 
+def are_stars(links: DataFrame) -> bool:
+    """Whether no node of the links ``a, b`` has two links to a smaller node, or links in both directions."""
+    ends = links.selectExpr("stack(2, a, 1, b, 0) as (node, up)")
+    nodes = ends.groupBy("node").agg(F.sum("up").alias("up"), F.count("*").alias("n"))
+    return nodes.where("up > 1 or (up = 1 and n > 1)").isEmpty()
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``node, root`` of every node of the links ``a, b``: the smallest node reachable.
 
     Alternates large stars and small stars until the links are stars around their roots. A node with very
     many links costs one row a link and no more, and each step is written, so lost executors cost little.
     """
-    stars, before = cut_lineage(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))), None
-    while True:
-        state = stars.agg(F.count("*"), F.sum(F.xxhash64("a", "b") % 1_000_000_007)).first()
-        if state == before:
-            return stars.select(F.col("a").alias("node"), F.col("b").alias("root")).union(
-                stars.select("b", "b").distinct()
-            )
-        before = state
+    stars = cut_lineage(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    while not are_stars(stars):
         both = stars.union(stars.select("b", "a"))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("m"))
-        stars = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        stars = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
         least = stars.groupBy("a").agg(F.min("b").alias("m"))
         moved = stars.join(least, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("m").alias("b"))
         stars = cut_lineage(moved.where("a <> b").distinct())
+    return stars.select(F.col("a").alias("node"), F.col("b").alias("root")).union(stars.select("b", "b").distinct())
 
 
 def first_pairs(shared: DataFrame) -> DataFrame:
@@ -182,9 +184,11 @@ def link_components(distinct: DataFrame, docs: DataFrame, percent: int) -> DataF
         met = met.where((F.col("root") != F.col("of")) & possible("x", "y", percent))
         pairs = met.select(F.least("doc", "centre").alias("a"), F.greatest("doc", "centre").alias("b")).distinct()
         pairs = cut_lineage(pairs.join(checked, ["a", "b"], "left_anti"))
-        stars = found.where("node <> root").select(F.col("node").alias("a"), F.col("root").alias("b"))
-        found = cut_lineage(connected_components(stars.union(linked_pairs(pairs, texts, percent))))
-        checked = cut_lineage(checked.union(pairs))
+        new = cut_lineage(linked_pairs(pairs, texts, percent))
+        if not new.isEmpty():
+            stars = found.where("node <> root").select(F.col("node").alias("a"), F.col("root").alias("b"))
+            found = cut_lineage(connected_components(stars.union(new)))
+        checked = checked.union(pairs)
         compared = centres.select("bucket", F.col("centre").alias("doc"))
         left = left.select("bucket", "doc").join(compared, ["bucket", "doc"], "left_anti")
         most *= GROWTH
