@@ -1,32 +1,25 @@
 """Quality rules from distribution divergence, in DataFrame functions only.
 
-Every text gets two histograms: its visible characters by class, and its most common function words. Each is
-compared with the references of the known languages by Jensen-Shannon distance. Ordinary prose lies close to
-its language; tables, shouting, symbol noise and word salad do not. References are learned from all texts
-with a known language, so a document is compared with the corpus, not with its own label. Short texts have
-rough histograms, so each comparison has a minimum length and a margin that shrinks with it.
+Every text gets two histograms: its visible characters by class, and the words most common in a language. Each
+is compared with references by Jensen-Shannon distance. Ordinary prose lies close to its language; tables,
+shouting, symbol noise and word salad do not. The common words and the references are learned from the corpus
+itself, for every language that it names. Short texts have rough histograms, so each comparison has a minimum
+length and a margin that shrinks with it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from docharvest.llm.common import read_table
 from docharvest.session import cut_lineage
 
-# The most common function words of the reference languages.
-COMMON_WORDS = {
-    "en": ("the", "of", "and", "to", "in", "is", "that", "for"),
-    "de": ("der", "die", "und", "das", "von", "den", "mit", "ist"),
-    "fr": ("le", "les", "et", "des", "est", "une", "que", "la"),
-    "es": ("el", "los", "y", "las", "por", "del", "con", "de"),
-}
-References = tuple[list[float], list[float]]
-COMMON = sorted({word for words in COMMON_WORDS.values() for word in words})
+# Words that stand for a language: those that most of its documents hold.
+COMMON_WORDS = 8
 # Visible characters by class, a last class taking the rest. Digits are left out: clean texts quote long numbers.
 CHARACTER_CLASSES = (r"\p{Lu}", r"\p{Ll}", r"[#*$%&|<>]", r"[.,;:!?]")
 DIGITS = r"\p{N}"
@@ -39,6 +32,16 @@ CLASS_GUARD, CLASS_LIMIT, CLASS_ROOM = 10, 0.06, 1.0
 WORD_GUARD, WORD_LIMIT, WORD_ROOM = 50, 0.06, 2.6
 
 
+@dataclass
+class Reference:
+    """A language's histograms as shares; ``places`` are those of its common words among all common words."""
+
+    lang: str
+    places: list[int]
+    classes: list[float]
+    common: list[float]
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body`` of a value that is computed once, however often the body uses it."""
     return F.transform(F.array(value), body)[0]
@@ -71,11 +74,35 @@ def repeated_words(words: Column, window: int = 5) -> Column:
     return F.when(F.size(words) > window, let(F.transform(words, lambda w: F.xxhash64(w)), of_hashes)).otherwise(0)
 
 
-def word_statistics(words: Column) -> Column:
+def split_words(text: Column) -> Column:
+    return F.filter(F.split(text, r"[\x20\x09-\x0D]+"), lambda w: w != "")
+
+
+def plain_words(words: Column) -> Column:
+    return F.transform(words, lambda w: F.lower(F.rtrim(w, F.lit(".,"))))
+
+
+def common_words(docs: DataFrame) -> dict[str, list[str]]:
+    """The words that most documents of a language hold, for every language: COMMON_WORDS each at most."""
+    words = F.explode(F.array_distinct(plain_words(split_words(F.col("text"))))).alias("word")
+    counts = docs.where("lang is not null").select("lang", words).where("word <> ''").groupBy("lang", "word").count()
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
+    found = {}
+    for row in counts.withColumn("place", place).where(F.col("place") <= COMMON_WORDS).collect():
+        found.setdefault(row["lang"], []).append(row["word"])
+    return found
+
+
+def word_statistics(words: Column, common: list[str]) -> Column:
     """Counts that need the list of words, which is split once."""
-    plain = F.filter(F.transform(words, lambda w: F.lower(F.rtrim(w, F.lit(".,")))), lambda w: w.isin(COMMON))
-    of_each = lambda found: F.transform(
-        F.array(*map(F.lit, COMMON)), lambda c: F.size(F.filter(found, lambda w: w == c)).cast("long")
+    plain = F.filter(plain_words(words), lambda w: w.isin(common))
+    count = lambda found, c: F.size(F.filter(found, lambda w: w == c))
+    of_each = lambda found: let(
+        F.array_distinct(found),
+        lambda held: F.transform(
+            F.array(*map(F.lit, common)).cast("array<string>"),
+            lambda c: F.when(F.array_contains(held, c), count(found, c)).otherwise(0).cast("long"),
+        ),
     )
     return F.struct(
         F.size(words).cast("long").alias("n_words"),
@@ -90,16 +117,15 @@ def characters(text: Column, kind: str) -> Column:
     return (F.length(text) - F.length(F.regexp_replace(text, f"{kind}+", ""))).cast("long")
 
 
-def text_statistics(docs: DataFrame) -> DataFrame:
+def text_statistics(docs: DataFrame, common: list[str]) -> DataFrame:
     """``doc_id``, lang, the counts of the base rules and the two histograms of every text; null has no words."""
     text = F.coalesce(F.col("text"), F.lit(""))
-    words = F.filter(F.split(text, r"[\x20\x09-\x0D]+"), lambda w: w != "")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
     repeats = lambda kept: (F.size(kept) - F.size(F.array_distinct(kept))).cast("long")
     rows = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"),
         "lang",
-        let(words, word_statistics).alias("w"),
+        let(split_words(text), lambda words: word_statistics(words, common)).alias("w"),
         let(lines, repeats).alias("n_dup_lines"),
         F.array(*(characters(text, kind) for kind in CHARACTER_CLASSES)).alias("classes"),
         characters(text, DIGITS).alias("digits"),
@@ -115,34 +141,71 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         "w.n_repeat_words",
         ((n_words < MIN_WORDS) | (100 * repeated > MAX_REPEATED_PERCENT * n_words)).alias("base_failed"),
         F.concat("classes", F.array(F.col("w.word_chars") - F.col("digits") - total(F.col("classes")))).alias("classes"),
-        F.concat("w.common", F.array(n_words - total(F.col("w.common")))).alias("common"),
+        "w.common",
     )
 
 
-def language_references(statistics: DataFrame) -> list[References]:
-    """The summed histograms, as shares, of each known language: at most as many rows as COMMON_WORDS has."""
-    known = statistics.where(~F.col("base_failed") & F.col("lang").isin(*COMMON_WORDS))
+def with_rest(counts: Column) -> Column:
+    """Counts of some words, and of all other words of the document."""
+    return let(counts, lambda c: F.concat(c, F.array(F.col("n_words") - total(c))))
+
+
+def counts_at(places: Column) -> Column:
+    return with_rest(F.transform(places, lambda i: F.get(F.col("common"), i)))
+
+
+def language_references(statistics: DataFrame, places: dict[str, list[int]]) -> list[Reference]:
+    """The summed histograms of each language, the language with most words first."""
+    if not places:
+        return []
+    of_lang = F.create_map(*(F.lit(x) for pair in places.items() for x in pair))
+    known = statistics.where(~F.col("base_failed") & F.col("lang").isNotNull())
+    known = known.withColumn("own", counts_at(F.try_element_at(of_lang, F.col("lang"))))
     sums = [
-        F.array(*(F.sum(F.col(c)[i]) for i in range(n))).alias(c)
-        for c, n in (("classes", len(CHARACTER_CLASSES) + 1), ("common", len(COMMON) + 1))
+        F.array(*(F.sum(F.coalesce(F.get(c, F.lit(i)), F.lit(0))) for i in range(n))).alias(c)
+        for c, n in (("classes", len(CHARACTER_CLASSES) + 1), ("own", COMMON_WORDS + 1))
     ]
     share = lambda counts: [n / max(sum(counts), 1) for n in counts]
-    return [(share(r["classes"]), share(r["common"])) for r in known.groupBy("lang").agg(*sums).collect()]
+    found = sorted(known.groupBy("lang").agg(*sums).collect(), key=lambda r: (-sum(r["own"]), r["lang"]))
+    size = lambda r: len(places[r["lang"]]) + 1
+    return [Reference(r["lang"], places[r["lang"]], share(r["classes"]), share(r["own"][: size(r)])) for r in found]
 
 
-def distance(counts: Column, reference: list[float]) -> Column:
+def distance(counts: Column, reference: Column) -> Column:
     """Jensen-Shannon distance (0 to 1) of a histogram of counts from a reference of shares."""
     part = lambda p, m: F.when(p > 0, p * F.log2(p / m)).otherwise(0.0)
     pair = lambda p, q: let((p + q) / 2, lambda m: (part(p, m) + part(q, m)) / 2)
     of_shares = lambda n: F.zip_with(
-        counts, F.array(*map(F.lit, reference)), lambda c, q: let(c / F.greatest(n, F.lit(1)), lambda p: pair(p, q))
+        counts, reference, lambda c, q: let(c / F.greatest(n, F.lit(1)), lambda p: pair(p, q))
     )
     return F.sqrt(F.greatest(F.aggregate(let(total(counts), of_shares), F.lit(0.0), lambda a, b: a + b), F.lit(0.0)))
 
 
-def too_far(column: str, reference: list[float], guard: int, limit: float, room: float) -> Column:
+def too_far(counts: Column, reference: Column, guard: int, limit: float, room: float) -> Column:
     n = F.greatest(F.col("n_words"), F.lit(1))
-    return (n >= guard) & (distance(F.col(column), reference) > limit + room / F.sqrt(n))
+    return (n >= guard) & (distance(counts, reference) > limit + room / F.sqrt(n))
+
+
+def far_by_words(r: Column) -> Column:
+    return too_far(counts_at(r["places"]), r["common"], WORD_GUARD, WORD_LIMIT, WORD_ROOM)
+
+
+def far_by_classes(r: Column) -> Column:
+    return too_far(F.col("classes"), r["classes"], CLASS_GUARD, CLASS_LIMIT, CLASS_ROOM)
+
+
+def any_reference(references: list[Reference], test: Callable[[Column], Column]) -> Column:
+    """Whether the test holds for the document's own language, or for another one.
+
+    A wrong label should not cost a document its place, but a text too short for its words to show a language
+    is only held against its own. Without a reference of the document's language there is nothing to test.
+    """
+    if not references:
+        return F.lit(True)
+    each = [F.struct(*(F.lit(v).alias(k) for k, v in vars(r).items())) for r in references]
+    fits = lambda r: ((r["lang"] == F.col("lang")) | (F.col("n_words") >= WORD_GUARD)) & test(r)
+    known = F.coalesce(F.col("lang").isin([r.lang for r in references]), F.lit(False))
+    return ~known | F.exists(F.array(*each), fits)
 
 
 def quality_verdicts(docs: DataFrame) -> DataFrame:
@@ -150,21 +213,22 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
 
     A document is kept if it passes the base rules and one language lies close to it in both histograms.
     Noise among the texts blurs the references, so they are learned twice: from all texts, then from the half
-    whose characters lie closest to the first references, as far as their common words do too. Where no
-    document has a known language, only the base rules decide.
+    whose characters lie closest to the first references, as far as their common words do too. Where the corpus
+    has no reference for a document's language, only the base rules decide.
     """
-    statistics = cut_lineage(text_statistics(docs))
-    by_words = lambda r: too_far("common", r[1], WORD_GUARD, WORD_LIMIT, WORD_ROOM)
-    by_classes = lambda r: too_far("classes", r[0], CLASS_GUARD, CLASS_LIMIT, CLASS_ROOM)
-    any_of = lambda tests: reduce(Column.__or__, tests, F.lit(False))
-    references = language_references(statistics)
+    words = common_words(docs)
+    common = sorted({w for found in words.values() for w in found})
+    places = {lang: [common.index(w) for w in found] for lang, found in words.items()}
+    statistics = cut_lineage(text_statistics(docs, common))
+    references = language_references(statistics, places)
     if references:
-        apart = F.array_min(F.array(*(distance(F.col("classes"), r[0]) for r in references)))
-        usable = statistics.where(any_of([~by_words(r) for r in references]) & ~F.col("base_failed"))
+        apart = F.array_min(F.array(*(distance(F.col("classes"), F.lit(r.classes)) for r in references)))
+        usable = statistics.where(any_reference(references, lambda r: ~far_by_words(r)) & ~F.col("base_failed"))
         usable = usable.withColumn("apart", apart)
         half = usable.agg(F.percentile_approx("apart", 0.5)).first()[0]
-        references = language_references(usable.where(F.col("apart") <= half)) if half is not None else references
-    close = any_of([~(by_words(r) | by_classes(r)) for r in references]) if references else F.lit(True)
+        if half is not None:
+            references = language_references(usable.where(F.col("apart") <= half), places)
+    close = any_reference(references, lambda r: ~(far_by_words(r) | far_by_classes(r)))
     return statistics.withColumn("kept", ~F.col("base_failed") & close).drop("lang", "classes", "common")
 
 

@@ -1,9 +1,17 @@
 import random
 import re
 
-from docharvest.llm.quality import COMMON_WORDS, quality_verdicts
+from docharvest.llm.quality import quality_verdicts
 from tests.llm.conftest import ODD_ROWS
 
+COMMON_WORDS = {
+    "en": ("the", "of", "and", "to", "in", "is", "that", "for"),
+    "de": ("der", "die", "und", "das", "von", "den", "mit", "ist"),
+    "fr": ("le", "les", "et", "des", "est", "une", "que", "la"),
+    "es": ("el", "los", "y", "las", "por", "del", "con", "de"),
+    "pl": ("i", "w", "nie", "na", "się", "z", "do", "to"),
+    "he": ("של", "את", "על", "לא", "הוא", "זה", "עם", "כי"),
+}
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 
 
@@ -21,7 +29,8 @@ def base_counts(text):
 
 
 def prose(rng, lang, n):
-    word = lambda: "".join(rng.choices("abdeginorstu", k=rng.randint(3, 9)))
+    letters = "אבגדהוזחטיכלמנ" if lang == "he" else "abdeginorstu"
+    word = lambda: "".join(rng.choices(letters, k=rng.randint(3, 9)))
     words = [rng.choice(COMMON_WORDS[lang]) if rng.random() < 0.4 else word() for _ in range(n)]
     return " ".join(words).capitalize() + "."
 
@@ -48,3 +57,16 @@ def test_only_base_rules_without_known_languages(documents):
     found = quality_verdicts(documents(ODD_ROWS)).collect()
     assert all(r.kept == (not r.base_failed) for r in found)
     assert quality_verdicts(documents([])).collect() == []
+
+
+def test_every_language_of_the_corpus_has_a_reference(documents):
+    rng = random.Random(8)
+    text = lambda lang: " ".join(prose(rng, lang, 12) for _ in range(12))
+    clean = [(i, text(lang), lang) for i, lang in enumerate(["en"] * 8 + ["pl", "he"] * 60)]
+    clean += [(500, text("he"), None), (501, text("pl"), "en")]
+    shouted = [(1000 + i, text("pl").upper(), "pl") for i in range(5)]
+    kept = {r.doc_id for r in quality_verdicts(documents([*clean, *shouted])).collect() if r.kept}
+    assert kept >= {500, 501}
+    assert kept >= {r[0] for r in clean if r[2] == "he"}
+    assert kept >= {r[0] for r in clean if r[2] == "pl"}
+    assert not kept & {r[0] for r in shouted}
