@@ -30,6 +30,8 @@ MAX_REPEATED_PERCENT = 20
 # Least words for each comparison, the largest distance there, and what a text of n words may have beyond: room / sqrt(n).
 CLASS_GUARD, CLASS_LIMIT, CLASS_ROOM = 10, 0.06, 1.0
 WORD_GUARD, WORD_LIMIT, WORD_ROOM = 50, 0.06, 2.6
+# How often references are learned again, and how fast a text's weight falls with its distance.
+ROUNDS, SHARPNESS = 2, 2.0
 
 
 @dataclass
@@ -154,18 +156,21 @@ def counts_at(places: Column) -> Column:
     return with_rest(F.transform(places, lambda i: F.get(F.col("common"), i)))
 
 
-def language_references(statistics: DataFrame, places: dict[str, list[int]]) -> list[Reference]:
-    """The summed histograms of each language, the language with most words first."""
+def language_references(
+    statistics: DataFrame, places: dict[str, list[int]], weight: Column | None = None
+) -> list[Reference]:
+    """The weighted sums of each language's histograms, the language with most words first."""
     if not places:
         return []
     of_lang = F.create_map(*(F.lit(x) for pair in places.items() for x in pair))
     known = statistics.where(~F.col("base_failed") & F.col("lang").isNotNull())
     known = known.withColumn("own", counts_at(F.try_element_at(of_lang, F.col("lang"))))
+    known = known.withColumn("weight", F.lit(1) if weight is None else weight)
     sums = [
-        F.array(*(F.sum(F.coalesce(F.get(c, F.lit(i)), F.lit(0))) for i in range(n))).alias(c)
+        F.array(*(F.sum(F.coalesce(F.get(c, F.lit(i)), F.lit(0)) * F.col("weight")) for i in range(n))).alias(c)
         for c, n in (("classes", len(CHARACTER_CLASSES) + 1), ("own", COMMON_WORDS + 1))
     ]
-    share = lambda counts: [n / max(sum(counts), 1) for n in counts]
+    share = lambda counts: [n / (sum(counts) or 1) for n in counts]
     found = sorted(known.groupBy("lang").agg(*sums).collect(), key=lambda r: (-sum(r["own"]), r["lang"]))
     size = lambda r: len(places[r["lang"]]) + 1
     return [Reference(r["lang"], places[r["lang"]], share(r["classes"]), share(r["own"][: size(r)])) for r in found]
@@ -181,54 +186,65 @@ def distance(counts: Column, reference: Column) -> Column:
     return F.sqrt(F.greatest(F.aggregate(let(total(counts), of_shares), F.lit(0.0), lambda a, b: a + b), F.lit(0.0)))
 
 
-def too_far(counts: Column, reference: Column, guard: int, limit: float, room: float) -> Column:
-    n = F.greatest(F.col("n_words"), F.lit(1))
-    return (n >= guard) & (distance(counts, reference) > limit + room / F.sqrt(n))
+def apart_by_words(r: Column) -> Column:
+    """Distance of the common words from a reference, in parts of the largest that a text of this length may have."""
+    return distance(counts_at(r["places"]), r["common"]) / allowed(WORD_LIMIT, WORD_ROOM)
 
 
-def far_by_words(r: Column) -> Column:
-    return too_far(counts_at(r["places"]), r["common"], WORD_GUARD, WORD_LIMIT, WORD_ROOM)
+def apart_by_classes(r: Column) -> Column:
+    """The same for the classes of characters."""
+    return distance(F.col("classes"), r["classes"]) / allowed(CLASS_LIMIT, CLASS_ROOM)
 
 
-def far_by_classes(r: Column) -> Column:
-    return too_far(F.col("classes"), r["classes"], CLASS_GUARD, CLASS_LIMIT, CLASS_ROOM)
+def allowed(limit: float, room: float) -> Column:
+    return limit + room / F.sqrt(F.greatest(F.col("n_words"), F.lit(1)))
 
 
-def any_reference(references: list[Reference], test: Callable[[Column], Column]) -> Column:
-    """Whether the test holds for the document's own language, or for another one.
+def close_to(r: Column) -> Column:
+    n = F.col("n_words")
+    return ((n < CLASS_GUARD) | (apart_by_classes(r) <= 1)) & ((n < WORD_GUARD) | (apart_by_words(r) <= 1))
+
+
+def as_column(reference: Reference) -> Column:
+    return F.struct(*(F.lit(v).alias(k) for k, v in vars(reference).items()))
+
+
+def closeness(references: list[Reference]) -> Column:
+    """Weight of a document in its language's next reference: near 1 for typical ones, small for noise, never 0."""
+    own = F.try_element_at(F.create_map(*(x for r in references for x in (F.lit(r.lang), as_column(r)))), F.col("lang"))
+    part = lambda apart: 1 / (1 + F.pow(apart * SHARPNESS, F.lit(4)))
+    return let(own, lambda r: part(apart_by_classes(r)) * part(apart_by_words(r)))
+
+
+def close_to_any(references: list[Reference]) -> Column:
+    """Whether the document lies close to its own language, or to another one.
 
     A wrong label should not cost a document its place, but a text too short for its words to show a language
     is only held against its own. Without a reference of the document's language there is nothing to test.
     """
     if not references:
         return F.lit(True)
-    each = [F.struct(*(F.lit(v).alias(k) for k, v in vars(r).items())) for r in references]
-    fits = lambda r: ((r["lang"] == F.col("lang")) | (F.col("n_words") >= WORD_GUARD)) & test(r)
+    fits = lambda r: ((r["lang"] == F.col("lang")) | (F.col("n_words") >= WORD_GUARD)) & close_to(r)
     known = F.coalesce(F.col("lang").isin([r.lang for r in references]), F.lit(False))
-    return ~known | F.exists(F.array(*each), fits)
+    return ~known | F.exists(F.array(*map(as_column, references)), fits)
 
 
 def quality_verdicts(docs: DataFrame) -> DataFrame:
     """The base counts of every document, ``base_failed`` and whether it is ``kept``.
 
     A document is kept if it passes the base rules and one language lies close to it in both histograms.
-    Noise among the texts blurs the references, so they are learned twice: from all texts, then from the half
-    whose characters lie closest to the first references, as far as their common words do too. Where the corpus
-    has no reference for a document's language, only the base rules decide.
+    Noise among the texts blurs the references, so they are learned again from all texts, each weighted by how
+    close it lies to its language's last reference. Where the corpus has no reference for a document's language,
+    only the base rules decide.
     """
     words = common_words(docs)
     common = sorted({w for found in words.values() for w in found})
     places = {lang: [common.index(w) for w in found] for lang, found in words.items()}
     statistics = cut_lineage(text_statistics(docs, common))
     references = language_references(statistics, places)
-    if references:
-        apart = F.array_min(F.array(*(distance(F.col("classes"), F.lit(r.classes)) for r in references)))
-        usable = statistics.where(any_reference(references, lambda r: ~far_by_words(r)) & ~F.col("base_failed"))
-        usable = usable.withColumn("apart", apart)
-        half = usable.agg(F.percentile_approx("apart", 0.5)).first()[0]
-        if half is not None:
-            references = language_references(usable.where(F.col("apart") <= half), places)
-    close = any_reference(references, lambda r: ~(far_by_words(r) | far_by_classes(r)))
+    for _ in range(ROUNDS if references else 0):
+        references = language_references(statistics, places, closeness(references))
+    close = close_to_any(references)
     return statistics.withColumn("kept", ~F.col("base_failed") & close).drop("lang", "classes", "common")
 
 

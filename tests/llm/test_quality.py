@@ -70,3 +70,13 @@ def test_every_language_of_the_corpus_has_a_reference(documents):
     assert kept >= {r[0] for r in clean if r[2] == "he"}
     assert kept >= {r[0] for r in clean if r[2] == "pl"}
     assert not kept & {r[0] for r in shouted}
+
+
+def test_small_language_beside_many_copies_keeps_its_reference(documents):
+    rng = random.Random(9)
+    text = lambda lang, n: " ".join(prose(rng, lang, 12) for _ in range(n))
+    copies = [(i, copy, "en") for copy in [text("en", 100)] for i in range(100)]
+    clean = [(500 + i, text("pl", 8), "pl") for i in range(20)]
+    shouted = [(1000 + i, text("pl", 8).upper(), "pl") for i in range(3)]
+    kept = {r.doc_id for r in quality_verdicts(documents([*copies, *clean, *shouted])).collect() if r.kept}
+    assert kept == {r[0] for r in [*copies, *clean]}
