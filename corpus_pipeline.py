@@ -21,6 +21,11 @@ from docharvest.llm.token_ids import encode_documents
 from docharvest.session import new_work_dir
 
 
+# Training text needs one of two copies that differ in a passage, so copies are compared by longer shingles
+# and a lower share than near_duplicates takes by itself.
+COPY_PERCENT, COPY_SHINGLE_WORDS = 80, 5
+
+
 def keep_ids(docs: DataFrame, kept: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose id is among ``kept``, and those without an id."""
     ids = kept.where("doc_id is not null").select(F.col("doc_id").alias("kept_id")).distinct()
@@ -41,7 +46,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near copies; rows that repeat an id and its text count as copies too."""
-    return keep_ids(docs, near_duplicates(docs).where("kept")).dropDuplicates(["doc_id", "text"])
+    return keep_ids(docs, near_duplicates(docs, COPY_PERCENT, COPY_SHINGLE_WORDS).where("kept")).dropDuplicates(["doc_id", "text"])
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -15,7 +15,8 @@ counts leave the similarity possible: odd counts that differ are shingles that o
 from __future__ import annotations
 
 import hashlib
-from functools import lru_cache
+import math
+from functools import lru_cache, partial
 
 import numpy as np
 import xxhash
@@ -27,43 +28,53 @@ from docharvest.session import cut_lineage
 
 SHINGLE_WORDS = 3
 SIMILAR_PERCENT = 85
-# With 28 bands of 6 coordinates a pair of similarity 0.85 shares no bucket twice in a million.
-BANDS, BAND_SIZE = 28, 6
+# Coordinates of a band, and how rarely a pair of the least similarity may share no bucket.
+BAND_SIZE, MISSED = 6, 2.5e-6
 # Centres that a bucket's members are compared with in the second round; each later round takes GROWTH times as many.
 CENTRES, GROWTH = 256, 8
 # Hash classes whose shingle counts are kept as odd or even, packed into 64-bit words.
 PARITY_BITS = 1024
 # Odd multipliers of the word positions in a shingle and of the second permutation.
-PLACES = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
+PLACES = np.array(
+    [0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5], np.uint64
+)
 SPREAD, MIX = np.uint32(0x9E3779B1), np.uint32(0x85EBCA77)
-SHIFTS = (np.arange(BANDS * BAND_SIZE, dtype=np.uint32) * SPREAD)[:, None]
 
 
-def shingles(text: bytes) -> np.ndarray:
-    """The distinct shingles of a text as sorted 64-bit hashes; fewer words make one shingle, no words none."""
+def bands_for(percent: int) -> int:
+    """Bands that a pair of this similarity needs to share a bucket, but for MISSED of all pairs."""
+    return math.ceil(math.log(MISSED) / math.log1p(-min((percent / 100) ** BAND_SIZE, 1 - 1e-9)))
+
+
+def shingles(text: bytes, size: int = SHINGLE_WORDS) -> np.ndarray:
+    """The distinct shingles of ``size`` words, len(PLACES) at most, as sorted 64-bit hashes.
+
+    A text of fewer words makes one shingle, one without words none.
+    """
     words = lower_words(text)
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
-    if len(words) < SHINGLE_WORDS:
+    if len(words) < size:
         return (hashes * PLACES[: len(words)]).sum(keepdims=True) + np.uint64(len(words)) if words else hashes
-    n = len(words) - SHINGLE_WORDS + 1
-    mixed = sum(hashes[i : i + n] * PLACES[i] for i in range(SHINGLE_WORDS))
+    n = len(words) - size + 1
+    mixed = sum(hashes[i : i + n] * PLACES[i] for i in range(size))
     return np.unique(mixed ^ (mixed >> np.uint64(29)))
 
 
-def signature(found: np.ndarray) -> np.ndarray:
-    """All coordinates of a shingle set: the second permutation of the scattered set, shifted for each."""
-    least = np.full(len(SHIFTS), 0xFFFFFFFF, np.uint32)
+def signature(found: np.ndarray, length: int) -> np.ndarray:
+    """The coordinates of a shingle set: the second permutation of the scattered set, shifted for each."""
+    shifts = (np.arange(length, dtype=np.uint32) * SPREAD)[:, None]
+    least = np.full(length, 0xFFFFFFFF, np.uint32)
     scattered = (found * PLACES[0] >> np.uint64(32)).astype(np.uint32) * SPREAD
     for at in range(0, len(found), 1024):
-        values = scattered[at : at + 1024] + SHIFTS
+        values = scattered[at : at + 1024] + shifts
         values ^= values >> np.uint32(15)
         values *= MIX
         np.minimum(least, values.min(axis=1), out=least)
     return least
 
 
-def band_keys(found: np.ndarray) -> list[int]:
-    bands = signature(found).reshape(BANDS, BAND_SIZE)
+def band_keys(found: np.ndarray, n: int) -> list[int]:
+    bands = signature(found, n * BAND_SIZE).reshape(n, BAND_SIZE)
     return [xxhash.xxh64_intdigest(band.tobytes(), seed=i) - (1 << 63) for i, band in enumerate(bands)]
 
 
@@ -73,15 +84,17 @@ def parities(found: np.ndarray) -> list[int]:
     return np.packbits(np.bincount(classes, minlength=PARITY_BITS) & 1).view(np.int64).tolist()
 
 
-def signed_documents(docs: DataFrame) -> DataFrame:
+def signed_documents(docs: DataFrame, percent: int, size: int) -> DataFrame:
     """``doc_id, n_shingles, set_key, bands, odd``; the key is equal for equal sets and null for empty ones."""
 
+    n_bands = bands_for(percent)
+
     def apply(texts):
-        sets = [shingles(t) for t in texts]
+        sets = [shingles(t, size) for t in texts]
         return {
             "n_shingles": [len(s) for s in sets],
             "set_key": [hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets],
-            "bands": [band_keys(s) if len(s) else [] for s in sets],
+            "bands": [band_keys(s, n_bands) if len(s) else [] for s in sets],
             "odd": [parities(s) if len(s) else [] for s in sets],
         }
 
@@ -96,11 +109,11 @@ def possible(a: str, b: str, percent: int) -> Column:
     return (100 - percent) * (F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles")) >= (100 + percent) * apart
 
 
-def linked_pairs(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+def linked_pairs(pairs: DataFrame, texts: DataFrame, percent: int, size: int) -> DataFrame:
     """The pairs ``a, b`` whose full shingle sets share at least ``percent`` of their union."""
 
     def start():
-        known = lru_cache(maxsize=64)(shingles)
+        known = lru_cache(maxsize=64)(partial(shingles, size=size))
 
         def apply(rows):
             linked = []
@@ -159,7 +172,7 @@ def split_buckets(left: DataFrame, found: DataFrame) -> DataFrame:
     return rooted.join(split, "bucket")
 
 
-def link_components(distinct: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+def link_components(distinct: DataFrame, docs: DataFrame, percent: int, size: int) -> DataFrame:
     """``node, root`` of the documents of different sets that are linked, directly or through others."""
     members = distinct.select(F.explode("bands").alias("bucket"), F.col("doc_id").alias("doc"))
     buckets = members.groupBy("bucket").agg(F.min("doc").alias("centre"), F.max("doc").alias("last"))
@@ -170,7 +183,7 @@ def link_components(distinct: DataFrame, docs: DataFrame, percent: int) -> DataF
     profile = lambda key, name: distinct.select(F.col("doc_id").alias(key), F.struct("n_shingles", "odd").alias(name))
     first = first_pairs(shared).join(profile("a", "x"), "a").join(profile("b", "y"), "b")
     checked = cut_lineage(first.where(possible("x", "y", percent)).select("a", "b"))
-    found = cut_lineage(connected_components(linked_pairs(checked, texts, percent)))
+    found = cut_lineage(connected_components(linked_pairs(checked, texts, percent, size)))
     left, most = shared.select("bucket", "doc"), CENTRES
     while True:
         left = cut_lineage(split_buckets(left, found))
@@ -184,7 +197,7 @@ def link_components(distinct: DataFrame, docs: DataFrame, percent: int) -> DataF
         met = met.where((F.col("root") != F.col("of")) & possible("x", "y", percent))
         pairs = met.select(F.least("doc", "centre").alias("a"), F.greatest("doc", "centre").alias("b")).distinct()
         pairs = cut_lineage(pairs.join(checked, ["a", "b"], "left_anti"))
-        new = cut_lineage(linked_pairs(pairs, texts, percent))
+        new = cut_lineage(linked_pairs(pairs, texts, percent, size))
         if not new.isEmpty():
             stars = found.where("node <> root").select(F.col("node").alias("a"), F.col("root").alias("b"))
             found = cut_lineage(connected_components(stars.union(new)))
@@ -194,18 +207,18 @@ def link_components(distinct: DataFrame, docs: DataFrame, percent: int) -> DataF
         most *= GROWTH
 
 
-def near_duplicates(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
+def near_duplicates(docs: DataFrame, percent: int = SIMILAR_PERCENT, size: int = SHINGLE_WORDS) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` of every document.
 
-    Documents are linked if their sets of 3-word shingles share ``percent`` of their union or more.
+    Documents are linked if their sets of shingles of ``size`` words share ``percent`` of their union or more.
     ``component_id`` is the smallest id that links lead to, and the document with that id is kept. Texts that
     are null or without words are linked with nothing. A row without an id is kept and linked with nothing.
     """
-    signed = cut_lineage(signed_documents(docs))
+    signed = cut_lineage(signed_documents(docs, percent, size))
     usable = signed.where("set_key is not null and doc_id is not null")
     least = usable.groupBy("set_key").agg(F.min(F.struct("doc_id", "n_shingles", "bands", "odd")).alias("first"))
     distinct = cut_lineage(least.select("set_key", "first.*"))
-    roots = link_components(distinct, docs, percent)
+    roots = link_components(distinct, docs, percent, size)
     by_set = distinct.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     by_set = by_set.select("set_key", F.coalesce("root", "doc_id").alias("component_id"))
     found = signed.drop("bands", "odd").join(by_set, "set_key", "left")

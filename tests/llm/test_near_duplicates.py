@@ -2,13 +2,14 @@ import random
 
 import numpy as np
 
-from docharvest.llm.near_duplicates import connected_components, near_duplicates, parities, shingles
+from corpus_pipeline import keep_one_of_each_group
+from docharvest.llm.near_duplicates import bands_for, connected_components, near_duplicates, parities, shingles
 from tests.llm.conftest import ODD_ROWS
 
 
-def brute_force(rows, percent=85):
+def brute_force(rows, percent=85, size=3):
     """Component of each id by comparing all pairs."""
-    sets = {i: set(shingles((t or "").encode()).tolist()) for i, t in rows if i is not None}
+    sets = {i: set(shingles((t or "").encode(), size).tolist()) for i, t in rows if i is not None}
     root = {i: i for i in sets}
     for a in sets:
         for b in sets:
@@ -38,6 +39,25 @@ def test_groups_equal_a_comparison_of_all_pairs(documents):
     assert len(found) == len(rows)
 
 
+def test_training_text_keeps_one_of_two_copies_that_differ_in_a_passage(spark, documents):
+    rng = random.Random(5)
+    words = lambda n: " ".join("".join(rng.choices("abcdefg", k=6)) for _ in range(n))
+    bases = [words(100) for _ in range(20)]
+    rows = [(i, base) for i, base in enumerate(bases)]
+    rows += [(100 + i, f"{base} {words(21)}") for i, base in enumerate(bases)]
+    rows += [(200 + i, f"{words(30)} {base}") for i, base in enumerate(bases[:5])]
+    expected = brute_force(rows, 80, 5)
+    assert expected[100] == 0 and expected[200] == 200
+    kept = keep_one_of_each_group(spark, documents(rows), "").collect()
+    assert {r.doc_id for r in kept} == set(expected.values())
+
+
+def test_bands_miss_hardly_any_pair():
+    assert bands_for(85) == 28
+    for percent in (50, 80, 85, 100):
+        assert (1 - (percent / 100) ** 6) ** bands_for(percent) <= 2.5e-6
+
+
 def test_odd_rows(documents):
     found = near_duplicates(documents(ODD_ROWS)).collect()
     assert len(found) == len(ODD_ROWS)
