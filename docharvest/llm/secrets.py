@@ -2,7 +2,8 @@
 
 Three patterns always count: values assigned to a password or token, access key ids, and long hexadecimal
 strings. Every other long token with letters and digits is a candidate as well. A small convolutional
-network in numpy reads each candidate's characters with those around it. It is trained on labelled findings,
+network in numpy reads each candidate in overlapping views, with the characters around it, and the highest score
+counts, so a secret is found wherever it stands in a long token. The network is trained on labelled findings,
 and its threshold is the highest that still finds nearly all secrets among findings it was not trained on, or lower where that costs no false alarm.
 """
 
@@ -11,8 +12,10 @@ from __future__ import annotations
 import random
 import re
 import string
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -30,8 +33,9 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 NUMBER = re.compile(r"[0-9]+")
 TOKEN = re.compile(r"[A-Za-z0-9+/_.=~-]+")
 LEAST_TOKEN = 16
-# Characters that the network sees: before the candidate, its first ones, and after it.
+# Characters in a view: before its place in the candidate, from there on, and after the candidate.
 BEFORE, INSIDE, AFTER = 16, 40, 4
+STEP = INSIDE // 2
 RECALL = 0.97
 MASK = "[SECRET]"
 
@@ -48,16 +52,23 @@ def encode(text: str) -> np.ndarray:
 
 
 def view(text: str, start: int, end: int) -> str:
-    """The candidate and its surroundings, padded to a fixed width."""
+    """The candidate from ``start`` on and its surroundings, padded to a fixed width."""
     before = text[max(0, start - BEFORE) : start].rjust(BEFORE, "\0")
     return before + text[start : min(end, start + INSIDE)].ljust(INSIDE, "\0") + text[end : end + AFTER].ljust(AFTER, "\0")
 
 
-def labelled_findings(n: int = 1200) -> tuple[list[str], np.ndarray]:
-    """Made-up findings, half of them secrets, written by rule in the shapes that texts hold."""
+def views(text: str, start: int, end: int) -> Iterator[str]:
+    """Overlapping views along the whole candidate; the last one ends with it."""
+    last = max(start, end - INSIDE)
+    return (view(text, at, end) for at in (*range(start, last, STEP), last))
+
+
+def labelled_findings(n: int = 1200) -> tuple[list[list[str]], np.ndarray]:
+    """The views of made-up findings, half of them secrets, written by rule in the shapes that texts hold."""
     rng = random.Random(7)
     some = lambda chars, k: "".join(rng.choices(chars, k=k))
     letters, digits, mixed = string.ascii_lowercase, string.digits, string.ascii_letters + string.digits
+    hexadecimal = digits + "abcdef"
     word = lambda: some(letters, rng.randint(2, 9))
     number = lambda most=4: some(digits, rng.randint(1, most))
     secrets = (
@@ -67,6 +78,8 @@ def labelled_findings(n: int = 1200) -> tuple[list[str], np.ndarray]:
         lambda: f"{some(letters, 4)}-{some(digits, 11)}-{some(mixed, 24)}",
         lambda: f"{some(mixed + '+/', rng.randint(22, 60))}==",
         lambda: ".".join(some(mixed + "-_", rng.randint(20, 40)) for _ in range(3)),
+        lambda: f"//{word()}.{word()}.com/{word()}/{word()}/{some(mixed, rng.randint(24, 40))}",
+        lambda: "-".join(some(hexadecimal, k) for k in (32, 8, 8)),
     )
     others = (
         lambda: f"{word()}{number()}.{word()}.{rng.choice(['com', 'org', 'net', 'fr', 'de'])}",
@@ -79,15 +92,18 @@ def labelled_findings(n: int = 1200) -> tuple[list[str], np.ndarray]:
         lambda: f"{word().title()}{word().title()}{word().title()}{number()}",
         lambda: f"{word()}.{word()}.{number(2)}.{number(2)}.{number(2)}",
         lambda: f"{word().upper()}-{number(8)}-{word().upper()}-{number(8)}",
+        lambda: "-".join(some(hexadecimal, k) for k in (8, 4, 4, 4, 12)),
+        lambda: f"//{word()}.{word()}.com/{word()}/{number()}/{word()}-{word()}-{word()}-{word()}{number()}.html",
     )
-    views, secret = [], np.arange(n) % 2 == 0
+    found, secret = [], np.arange(n) % 2 == 0
     for is_secret in secret:
         token = ""
         while len(token) < LEAST_TOKEN:
             token = rng.choice(secrets if is_secret else others)()
         left = " ".join(word() for _ in range(3)) + rng.choice([" ", " ", ": ", ' "', "=", " (", "\n"])
-        views.append(view(left + token + rng.choice([" ", ".", ",", '"', "\n"]) + word(), len(left), len(left + token)))
-    return views, secret.astype(float)
+        text = left + token + rng.choice([" ", ".", ",", '"', "\n"]) + word()
+        found.append(list(views(text, len(left), len(left + token))))
+    return found, secret.astype(float)
 
 
 @dataclass
@@ -139,24 +155,32 @@ class CharacterNetwork:
                     change = first / (1 - 0.9**step) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)
                     setattr(self, name, getattr(self, name) - rate * change)
 
-    def scores(self, views: list[str]) -> np.ndarray:
-        parts = [np.stack([encode(v) for v in views[i : i + 256]]) for i in range(0, len(views), 256)]
-        return np.concatenate([self.forward(p)[0] for p in parts]) if parts else np.zeros(0)
+    def highest_scores(self, findings: Iterable[Iterable[str]], n: int) -> np.ndarray:
+        """The highest score among the views of each of the ``n`` findings."""
+        highest = np.zeros(n)
+        rows = ((i, v) for i, found in enumerate(findings) for v in found)
+        while part := list(islice(rows, 256)):
+            scores = self.forward(np.stack([encode(v) for _, v in part]))[0]
+            np.maximum.at(highest, [i for i, _ in part], scores)
+        return highest
 
 
 @lru_cache(maxsize=1)
 def trained_network() -> CharacterNetwork:
-    """Trained on three quarters of the labelled findings; the rest sets the threshold.
+    """Trained on three quarters of the labelled findings; the rest, scored as texts are, sets the threshold.
+
+    A secret may fill only the end of its token, so training takes its last view, and all views of what is none.
 
     The highest threshold that keeps RECALL bounds it. Below that it lies halfway, in log odds, to the best
     score of what is no secret, so that unusual secrets are found too.
     """
-    views, secret = labelled_findings()
-    codes, cut = np.stack([encode(v) for v in views]), len(views) * 3 // 4
+    found, secret = labelled_findings()
+    cut = len(found) * 3 // 4
+    rows = [(encode(v), y) for seen, y in zip(found[:cut], secret) for v in (seen[-1:] if y else seen)]
     network = CharacterNetwork.untrained()
-    network.fit(codes[:cut], secret[:cut])
+    network.fit(np.stack([codes for codes, _ in rows]), np.array([y for _, y in rows]))
     odds = lambda score: np.log(score / (1 - score + 1e-12) + 1e-12)
-    scores, rest = network.forward(codes[cut:])[0], secret[cut:]
+    scores, rest = network.highest_scores(found[cut:], len(found) - cut), secret[cut:]
     highest = np.quantile(scores[rest == 1], 1 - RECALL, method="lower")
     below = min(highest, scores[rest == 0].max())
     network.threshold = float(1 / (1 + np.exp(-(odds(highest) + odds(below)) / 2)))
@@ -174,9 +198,8 @@ def pattern_spans(text: str) -> list[tuple[int, int, str]]:
 
 
 def candidates(text: str, known: list[tuple[int, int, str]]) -> list[tuple[int, int]]:
-    """Long tokens with letters and digits that no pattern has found."""
-    found, at, taken = [], 0, iter([*known, (len(text) + 1, len(text) + 1, "")])
-    part = next(taken)
+    """Long tokens with letters and digits, unless patterns have found all of their digits."""
+    found, at, first = [], 0, 0
     for number in NUMBER.finditer(text):
         start = number.start()
         if start < at:
@@ -187,18 +210,28 @@ def candidates(text: str, known: list[tuple[int, int, str]]) -> list[tuple[int,
             if back.end() < 64:
                 break
         at = TOKEN.match(text, start).end()
-        while part[1] <= low:
-            part = next(taken)
-        if at - low >= LEAST_TOKEN and at <= part[0] and re.search("[A-Za-z]", text[low:at]):
+        while first < len(known) and known[first][1] <= low:
+            first += 1
+        if at - low >= LEAST_TOKEN and re.search("[A-Za-z]", text[low:at]) and has_more_digits(text, low, at, known, first):
             found.append((low, at))
     return found
 
 
+def has_more_digits(text: str, start: int, end: int, known: list[tuple[int, int, str]], first: int) -> bool:
+    """Whether the token has digits outside the known spans, of which those before ``first`` end before it."""
+    while first < len(known) and known[first][0] < end:
+        if NUMBER.search(text, start, max(start, known[first][0])):
+            return True
+        start, first = max(start, known[first][1]), first + 1
+    return bool(NUMBER.search(text, start, end))
+
+
 def find_in_texts(texts: list[str], network: CharacterNetwork) -> list[list[tuple[int, int, str]]]:
     """All secrets of each text: pattern matches, and candidates that the network takes for secrets."""
     spans = [pattern_spans(t) for t in texts]
     places = [(i, a, b) for i, t in enumerate(texts) for a, b in candidates(t, spans[i])]
-    for (i, a, b), score in zip(places, network.scores([view(texts[i], a, b) for i, a, b in places])):
+    scores = network.highest_scores((views(texts[i], a, b) for i, a, b in places), len(places))
+    for (i, a, b), score in zip(places, scores):
         if score >= network.threshold:
             spans[i].append((a, b, "other"))
     return [sorted(s, key=lambda x: (x[0], KINDS.index(x[2]))) for s in spans]
