@@ -2,7 +2,9 @@
 
 A page is read as a flat list of text blocks. Each has its number of words and its link density, those of
 its neighbours, and what encloses it: an article, or a part that is named as a menu, advert, form or the
-like. A decision tree, trained on the small labelled table below, keeps the blocks of the article.
+like. Such a name counts for nothing on an element around the article itself, and article elements count for
+nothing if most of the text stands outside them, as beside teasers. A decision tree, trained on the small
+labelled table below, keeps the blocks of the article.
 """
 
 from __future__ import annotations
@@ -77,6 +79,9 @@ words density before d_before after d_after named article main
 20 0.7 10 0.8 15 0.9 0 0 0
 30 0.9 40 0.0 45 0.0 0 0 0
 8 0.0 2 1.0 0 0.0 0 0 0
+6 1.0 50 0.0 8 1.0 0 0 0
+50 0.0 60 0.0 6 1.0 0 0 1
+60 0.0 8 0.0 50 0.0 0 0 1
 """
 
 # Names in class, id or role attributes of parts that are no main text.
@@ -100,12 +105,23 @@ HIDDEN = re.compile(r"""\shidden(?=[\s=/]|$)|display\s*:\s*none""", re.I)
 NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
+@dataclass
+class Part:
+    """An element that may enclose blocks, and what its own tag says; ``parent`` is its place in the list of parts."""
+
+    parent: int
+    tag: str = ""
+    named: bool = False
+    article: bool = False
+    in_article: bool = False
+
+
 @dataclass
 class Block:
-    """One run of text without a block element inside."""
+    """One run of text without a block element inside; ``part`` is the place of the part around it."""
 
-    named: bool
-    article: bool
+    part: int
+    named: bool = False
     parts: list[str] = field(default_factory=list)
     linked: list[str] = field(default_factory=list)
 
@@ -119,9 +135,9 @@ def is_named_part(tag: str, attributes: str, in_article: bool) -> bool:
     return any(w in NAMED_PARTS for w in words) or bool(HIDDEN.search(attributes))
 
 
-def text_blocks(page: str) -> list[Block]:
-    """The text blocks of a page in order; tags may be left open or closed twice."""
-    blocks, open_parts = [Block(False, False)], []
+def text_blocks(page: str) -> tuple[list[Block], list[Part]]:
+    """The text blocks of a page and the parts around them, both in order; tags may be left open or closed twice."""
+    blocks, parts, open_parts = [Block(0)], [Part(0)], [("", 0)]
     at, in_link, lower = 0, False, None
 
     def add(text: str) -> None:
@@ -151,34 +167,65 @@ def text_blocks(page: str) -> list[Block]:
             continue
         if tag in CONTAINERS:
             if not closing:
-                named, article = open_parts[-1][1:] if open_parts else (False, False)
-                named = named or is_named_part(tag, attributes, article)
-                open_parts.append((tag, named, article or tag in ("article", "main")))
+                parent = open_parts[-1][1]
+                inside, article = parts[parent].in_article, tag in ("article", "main")
+                named = is_named_part(tag, attributes, inside)
+                open_parts.append((tag, len(parts)))
+                parts.append(Part(parent, tag, named, article, inside or article))
             elif any(part[0] == tag for part in open_parts):
                 while open_parts.pop()[0] != tag:
                     pass
         in_link = False
-        named, article = open_parts[-1][1:] if open_parts else (False, False)
-        if not closing and tag not in CONTAINERS:
-            named = named or is_named_part(tag, attributes, article)
-        blocks.append(Block(named, article))
+        part = open_parts[-1][1]
+        named = not closing and tag not in CONTAINERS and is_named_part(tag, attributes, parts[part].in_article)
+        blocks.append(Block(part, named))
     add(page[at:])
-    return blocks
+    return blocks, parts
 
 
 def clean(parts: list[str]) -> str:
     return " ".join(html.unescape("".join(parts)).split())
 
 
-def block_features(blocks: list[Block]) -> tuple[list[str], np.ndarray]:
+def named_parts(parts: list[Part], enclosed: list[float], sure: frozenset[str] = frozenset()) -> list[bool]:
+    """Whether each part, or one around it, is named.
+
+    A name counts unless its element encloses most of the words; that of ``sure`` tags always counts.
+    """
+    named = []
+    for part, words in zip(parts, enclosed):
+        own = part.named and part.tag != "body" and (part.tag in sure or 2 * words <= enclosed[0])
+        named.append(own or bool(named and named[part.parent]))
+    return named
+
+
+def places(blocks: list[Block], parts: list[Part], words: list[float]) -> list[tuple[bool, int]]:
+    """The columns ``named`` and ``article`` of each block, from its number of words outside links."""
+    in_all, in_articles = [0.0] * len(parts), [0.0] * len(parts)
+    for block, n in zip(blocks, words):
+        in_all[block.part] += n
+    for i in range(len(parts) - 1, 0, -1):
+        parent = parts[i].parent
+        in_all[parent] += in_all[i]
+        # An article's words count for the parts around it, not for those inside.
+        in_articles[parent] += in_all[i] if parts[i].article and not parts[parent].in_article else in_articles[i]
+    named = named_parts(parts, in_articles) if in_articles[0] else []
+    ordinary = lambda b: not (b.named or named[b.part] or parts[b.part].in_article)
+    some = bool(named) and sum(n for b, n in zip(blocks, words) if ordinary(b)) <= in_articles[0]
+    if not some:
+        named = named_parts(parts, in_all, PART_TAGS - {"form"})
+    article = lambda b: (1 if parts[b.part].in_article else -1) if some else 0
+    return [(b.named or named[b.part], article(b)) for b in blocks]
+
+
+def block_features(blocks: list[Block], parts: list[Part]) -> tuple[list[str], np.ndarray]:
     """The non-empty texts of the blocks and, for each, the columns of the labelled table but the last."""
     found = [(text, b) for b in blocks if (text := clean(b.parts))]
     own = np.zeros((len(found) + 2, 2))
     for row, (text, block) in zip(own[1:], found):
         words = len(text.split())
         row[:] = words, len(clean(block.linked).split()) / words
-    some = any(b.article for _, b in found)
-    place = [(b.named, (1 if b.article else -1) if some else 0) for _, b in found]
+    place = places([b for _, b in found], parts, (own[1:-1, 0] * (1 - own[1:-1, 1])).round().tolist())
     features = np.hstack([own[1:-1], own[:-2], own[2:], np.array(place, float).reshape(-1, 2)])
     return [text for text, _ in found], features
 
@@ -225,7 +272,7 @@ def block_classifier() -> Tree:
 
 def main_text(page: str) -> str:
     """The article's blocks in page order, joined by an empty line."""
-    texts, features = block_features(text_blocks(page))
+    texts, features = block_features(*text_blocks(page))
     tree = block_classifier()
     return "\n\n".join(text for text, row in zip(texts, features) if tree.predict(row))
 

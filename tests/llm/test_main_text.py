@@ -20,6 +20,24 @@ def test_page_without_article_element():
     assert main_text(f"{menu}<h1>A title</h1><p>{text}<p>{text}{menu}") == f"A title\n\n{text}\n\n{text}"
 
 
+def test_names_of_elements_around_the_article_do_not_count():
+    text = "This paragraph has a good number of words, as the paragraphs of articles tend to have, and no link."
+    menu = '<div class="menu"><a href=a>One</a></div><div class="cookie-notice">We use cookies on this site.</div>'
+    for inner in (f"<h1>A title</h1><p>{text}<p>{text}", f"<article><h1>A title</h1><p>{text}<p>{text}</article>"):
+        for page in (
+            f'<body class="has-sidebar">{menu}{inner}</body>',
+            f'<body>{menu}<div class="content with-menu">{inner}</div></body>',
+            f'<body><form action="/">{menu}{inner}</form></body>',
+        ):
+            assert main_text(page) == f"A title\n\n{text}\n\n{text}"
+
+
+def test_text_beside_teasers_in_article_elements():
+    text = "This paragraph has a good number of words, as the paragraphs of articles tend to have, and no link."
+    cards = "".join(f"<article><a href={i}>Another story of the day</a></article>" for i in range(4))
+    assert main_text(f"<body><h1>A title</h1><p>{text}<p>{text}{cards}</body>") == f"A title\n\n{text}\n\n{text}"
+
+
 def test_odd_pages(spark):
     rows = [(1, None, None), (2, "u", ""), (3, "u", "<p"), (3, "u", "<p"), (None, "u", "<nav>x</nav>"), (4, "u", "<article>" + "<p>a b" * 20_000)]
     found = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
