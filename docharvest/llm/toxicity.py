@@ -14,17 +14,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import zstandard as zstd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from docharvest.llm.common import LETTER_BYTES, id_and_text, map_texts, read_table
+from docharvest.session import cut_lineage
 
 # Labelled texts of each class that training takes at most.
 SAMPLE_PER_CLASS = 2000
 WINDOW_WORDS = 16
 ORDINARY_WORDS = 200
-# A toxic segment is in this share of toxic texts at least, and so many times likelier there than in ordinary ones.
-LEAST_SHARE, LEAST_RATIO = 0.025, 6
+# A toxic segment is in so many toxic texts at least, so many times likelier there than in ordinary ones, and its
+# log-likelihood ratio, which tells how far chance explains that, reaches the last value.
+LEAST_TEXTS, LEAST_RATIO, SIGNIFICANT = 4, 6, 20.0
 BEGINNINGS = (5, 6, 7, 8)
 
 
@@ -91,13 +93,20 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(savings(texts, self.toxic, self.ordinary) @ self.weights + self.bias, -30, 30)))
 
 
-def toxic_content(counts: list, toxic: int, ordinary: int) -> bytes:
+def marks_toxic(toxic: int, ordinary: int) -> Column:
+    """Whether a segment is in more toxic texts than chance explains, given the number of texts of each class."""
+    a, b, share = F.col("toxic"), F.col("ordinary"), toxic / (toxic + ordinary)
+    part = lambda n, expected: F.when(n > 0, n * F.log(n / expected)).otherwise(0.0)
+    ratio = 2 * (part(a, (a + b) * share) + part(b, (a + b) * (1 - share)))
+    likelier = a / toxic > LEAST_RATIO * (b + 1) / max(ordinary, 1)
+    return (a >= LEAST_TEXTS) & likelier & ((ratio >= SIGNIFICANT) | F.lit(not ordinary))
+
+
+def toxic_content(found: list) -> bytes:
     """Segments that mark toxic texts, the most frequent last; none lies inside another."""
     marks: list[bytes] = []
-    for r in sorted(counts, key=lambda r: (-r["toxic"], len(r["segment"]), bytes(r["segment"]))):
-        segment, rival = bytes(r["segment"]), (r["ordinary"] + 1) / max(ordinary, 1)
-        if r["toxic"] < max(3, LEAST_SHARE * toxic) or r["toxic"] / toxic <= LEAST_RATIO * rival:
-            continue
+    for r in sorted(found, key=lambda r: (-r["toxic"], len(r["segment"]), bytes(r["segment"]))):
+        segment = bytes(r["segment"])
         if not any(m in segment or segment in m for m in marks):
             marks.append(segment)
     return b"".join(reversed(marks))
@@ -139,11 +148,10 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
         return ToxicityModel(b"", b"", np.zeros(4), 0.0)
     each = found.select("toxic", F.explode("segments").alias("segment")).groupBy("segment")
     both = each.agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("ordinary"))
-    # Segments in few texts are left out, so the rows that remain are bounded by the sample.
-    counts = both.where(F.col("toxic") + F.col("ordinary") >= 3 + 0.005 * sum(sizes.values())).collect()
-    words = sorted((r for r in counts if r["segment"].endswith(b" ")), key=lambda r: (-r["ordinary"], r["segment"]))
-    ordinary = b"".join(bytes(r["segment"]) for r in reversed(words[:ORDINARY_WORDS])) + b" " * 8
-    toxic = toxic_content(counts, sizes[1], sizes.get(0, 0))
+    both = cut_lineage(both.where(F.greatest("toxic", "ordinary") >= LEAST_TEXTS))
+    most = both.where(F.expr("endswith(segment, X'20')")).orderBy(F.desc("ordinary"), "segment").limit(ORDINARY_WORDS)
+    ordinary = b"".join(bytes(r["segment"]) for r in reversed(most.collect())) + b" " * 8
+    toxic = toxic_content(both.where(marks_toxic(sizes[1], sizes.get(0, 0))).collect())
     if not toxic:
         return ToxicityModel(b"", ordinary, np.zeros(4), 0.0)
     saved = lambda t: {"saved": savings(t, toxic, ordinary).tolist()}

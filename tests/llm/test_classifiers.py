@@ -62,3 +62,21 @@ def test_toxicity_of_texts_not_trained_on(spark, documents):
     assert len(odd) == len(ODD_ROWS) and all(0 <= r.score <= 1 and r.predicted == 0 for r in odd)
     nothing = train_toxicity_model(documents(rows), marks.limit(0))
     assert {r.score for r in score_toxicity(documents(ODD_ROWS), nothing).collect()} == {0.0}
+
+
+def test_toxic_words_of_a_rare_language_count(spark, documents):
+    rng = random.Random(6)
+    # Made-up insults; those of the second language are in 2 percent of the toxic texts.
+    rows, labels = [], []
+    for i in range(1600):
+        rare = i % 50 == 0
+        words = sentence(rng, SOUNDS["xx" if rare else "en"], 40).split()
+        toxic = i % 2 == 0
+        for _ in range(5 if toxic else 0):
+            words[rng.randrange(len(words))] = "blorvaxu" if rare else "grubbox"
+        rows.append((i, " ".join(words)))
+        labels.append((i, int(toxic)))
+    rows += [(5000 + i, sentence(rng, SOUNDS["xx"], 40)) for i in range(40)]
+    labels += [(5000 + i, 0) for i in range(40)]
+    model = train_toxicity_model(documents(rows), spark.createDataFrame(labels, "doc_id long, toxic int"))
+    assert b" blorv" in model.toxic
