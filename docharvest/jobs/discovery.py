@@ -2,37 +2,37 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from docharvest.functions.urls import url_key
 from docharvest.jobs import DEFAULT_YEARS
 from docharvest.operators import extract
 from docharvest.operators import navigate as nav
-from docharvest.operators.parse import page_anchors, page_blocks, parse_pages
+from docharvest.operators.parse import page_anchors
 from docharvest.plans.candidates import candidates_of, discover, extraction_rejects
 from docharvest.session import cut_lineage, new_work_dir
-from docharvest.sources.captures import PageStore, latest_pages, well_formed, with_bodies
+from docharvest.sources.captures import PageStore
 from docharvest.tables import Tables
 
 YEARS = [str(y) for y in range(DEFAULT_YEARS[0], DEFAULT_YEARS[1] + 1)]
+# The years that a listing can name: those written as '20' and two digits.
+ALL_YEARS = [str(y) for y in range(2000, 2100)]
 CANDIDATE_COLUMNS = extract.CANDIDATE_COLUMNS
 
 
-def _pages(spark: SparkSession, folder: str) -> DataFrame:
-    return latest_pages(Tables(spark, folder).page_captures)
+def _store(spark: SparkSession, folder: str) -> PageStore:
+    return PageStore.read(Tables(spark, folder).page_captures)
 
 
-def _parsed(spark: SparkSession, folder: str, only_well_formed: bool = False) -> DataFrame:
-    pages = _pages(spark, folder)
-    if only_well_formed:
-        pages = pages.where(well_formed(F.col("html")))
-    return parse_pages(pages.select("url", "base_url", "html"))
+def _blocks(spark: SparkSession, folder: str) -> DataFrame:
+    """Blocks of the latest page of every url, unless it is cut short."""
+    return extract.extract_blocks(_store(spark, folder).latest().where("complete"))
 
 
 def extract_links(spark: SparkSession, folder: str) -> DataFrame:
     """Edge table of every latest page: one row per anchor with its role, section, text and target."""
-    anchors = page_anchors(_parsed(spark, folder))
+    anchors = page_anchors(_store(spark, folder).latest())
     kind = (
         F.when(F.col("group_kind") == "lone", F.lit("tile"))
         .when(F.col("group_kind") == "group", F.lit("subsection"))
@@ -52,11 +52,10 @@ def extract_links(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _home_sections(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    t = Tables(spark, folder)
-    store = PageStore(t.page_captures)
-    home = parse_pages(nav.home_pages(store, t.site_seeds).select("url", "base_url", "site_id", "html"))
-    return store, cut_lineage(nav.route_sections(page_anchors(home)))
+def _home_sections(spark: SparkSession, folder: str) -> tuple[PageStore, DataFrame]:
+    store = _store(spark, folder)
+    homes = nav.home_targets(store, Tables(spark, folder).site_seeds)
+    return store, cut_lineage(nav.route_sections(nav.anchors_at(store, homes)))
 
 
 def route_sections(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,21 +68,15 @@ def route_current_or_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Followed current/archive links of the home opinions group and of each decision option page."""
     store, sections = _home_sections(spark, folder)
     opinions = nav.follow_current_or_archive(nav.opinion_pairs(sections), YEARS)
-    option_targets = sections.where(F.col("role") == "option_page").select(
-        F.col("target_url").alias("page_url"), "category_local"
-    )
-    option_pages = store.pages(option_targets.select(F.col("page_url").alias("url")))
-    pairs = nav.option_pairs(page_anchors(parse_pages(option_pages.select("url", "base_url", "html"))))
-    options = nav.follow_current_or_archive(
-        pairs.join(option_targets, "page_url").withColumn("site_id", F.lit(None).cast("bigint")), YEARS
-    )
+    option_pages = sections.where(F.col("role") == "option_page").select(*nav.PATH)
+    options = nav.follow_current_or_archive(nav.option_pairs(nav.anchors_at(store, option_pages)), YEARS)
     cols = ["page_url", "category_local", "role", "target_url"]
     return opinions.select(*cols).unionByName(options.select(*cols))
 
 
 def select_year_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Cards to follow on every page with year cards."""
-    anchors = page_anchors(_parsed(spark, folder))
+    anchors = page_anchors(_store(spark, folder).latest().drop("site_id"))
     return nav.select_year_pages(anchors, YEARS).select(
         "page_url", F.col("card_pos").cast("int"), "card_text", "card_year", "target_url"
     )
@@ -92,7 +85,7 @@ def select_year_pages(spark: SparkSession, folder: str) -> DataFrame:
 def resolve_listings(spark: SparkSession, folder: str) -> DataFrame:
     """Listing pages of the target years with their local category; the listing table is written."""
     t = Tables(spark, folder)
-    listings = nav.resolve_listings(PageStore(t.page_captures), t.site_seeds, YEARS)
+    listings = nav.resolve_listings(_store(spark, folder), t.site_seeds, YEARS)
     out = new_work_dir(spark, "listings")
     listings.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out).select("site_id", "listing_url", "category_local")
@@ -100,21 +93,16 @@ def resolve_listings(spark: SparkSession, folder: str) -> DataFrame:
 
 def extract_blocks(spark: SparkSession, folder: str) -> DataFrame:
     """Ordered content blocks of every well-formed latest page, with page title and year."""
-    parsed = _parsed(spark, folder, only_well_formed=True)
-    blocks = page_blocks(parsed).withColumn("page_year", F.regexp_substr(F.col("page_title"), F.lit("20[0-9][0-9]")))
+    blocks = _blocks(spark, folder)
     return blocks.select(
         "page_url", "page_title", "page_year", "family", "parent_pos", "block_pos", "tag", "kind", "texts",
         "heading_text", "strong_text", "last_text", "links",
     )
 
 
-def _all_blocks(spark: SparkSession, folder: str) -> DataFrame:
-    return extract.extract_blocks(_pages(spark, folder).where(well_formed(F.col("html"))))
-
-
 def carry_headings(spark: SparkSession, folder: str) -> DataFrame:
     """Session date and decision status carried to every box of well-formed pages."""
-    carried = extract.carry_headings(_all_blocks(spark, folder))
+    carried = extract.carry_headings(_blocks(spark, folder))
     return carried.where(F.col("kind") == "box").select(
         "page_url", F.col("block_pos").cast("int"), "session_date", "status"
     )
@@ -122,7 +110,7 @@ def carry_headings(spark: SparkSession, folder: str) -> DataFrame:
 
 def attach_preceding_paragraph(spark: SparkSession, folder: str) -> DataFrame:
     """Every referral download box with its nearest earlier sibling paragraph (or NULLs)."""
-    boxes = extract.attach_preceding_paragraph(_all_blocks(spark, folder))
+    boxes = extract.attach_preceding_paragraph(_blocks(spark, folder))
     return boxes.select(
         "page_url",
         F.col("box_pos").cast("int"),
@@ -132,14 +120,14 @@ def attach_preceding_paragraph(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _discovery(spark: SparkSession, folder: str, years=None):
+def _discovery(spark: SparkSession, folder: str, years: list[str] = YEARS):
     t = Tables(spark, folder)
-    return t, discover(t.page_captures, t.site_seeds, years or YEARS)
+    return t, discover(_store(spark, folder), t.site_seeds, years)
 
 
 def _kind(spark: SparkSession, folder: str, *kinds: str) -> DataFrame:
     _, d = _discovery(spark, folder)
-    return d.raw.where(F.col("kind").isin(*kinds))
+    return d.raw.where(F.col("kind").isin(*kinds) & F.col("source_file_url").isNotNull())
 
 
 def extract_opinions(spark: SparkSession, folder: str) -> DataFrame:
@@ -160,19 +148,12 @@ def extract_decision_forms(spark: SparkSession, folder: str) -> DataFrame:
 def extract_referrals(spark: SparkSession, folder: str) -> DataFrame:
     """Referral candidates of the target years.
 
-    Download boxes with no earlier paragraph ('no_paragraph') and rows whose
-    paragraph gives no year ('no_year') are written as rejects.
+    Download boxes without a link address ('no_link'), an earlier paragraph ('no_paragraph') or a year in that
+    paragraph ('no_year') are written as rejects.
     """
-    t, d = _discovery(spark, folder)
-    listings = d.listings.where(F.col("category_local") == "Saisines").select(F.col("listing_url").alias("page_url"))
-    boxes = extract.attach_preceding_paragraph(d.blocks).join(listings, "page_url", "left_semi")
-    lone = boxes.where(F.col("para").isNull()).select(
-        F.col("page_url").alias("source_page_url"), "box_pos", F.lit("no_paragraph").alias("reject_reason")
-    )
-    no_year = extract.referral_rejects(d.raw).select("item_url", "source_page_url", "reject_reason")
-    out = new_work_dir(spark, "referral-rejects")
-    lone.write.mode("overwrite").parquet(f"{out}/no_paragraph")
-    no_year.write.mode("overwrite").parquet(f"{out}/no_year")
+    _, d = _discovery(spark, folder)
+    rejects = extract.unusable_links(d.raw.where(F.col("kind") == extract.REFERRAL))
+    rejects.select("item_url", "source_page_url", "reject_reason").write.parquet(new_work_dir(spark, "referral-rejects"))
     rows = d.filtered.where(F.col("kind") == extract.REFERRAL)
     return rows.select(*CANDIDATE_COLUMNS)
 
@@ -186,7 +167,7 @@ def filter_target_years(spark: SparkSession, folder: str) -> DataFrame:
 def union_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """One candidate per canonical file URL: the first by page, block, link rank and position."""
     _, d = _discovery(spark, folder)
-    return extract.union_candidates(d.filtered).select("url_key", *CANDIDATE_COLUMNS)
+    return extract.union_candidates(d.filtered.drop("since", "until")).select("url_key", *CANDIDATE_COLUMNS)
 
 
 def extract_candidates(spark: SparkSession, folder: str) -> DataFrame:
@@ -228,24 +209,16 @@ def ledger_orphans(spark: SparkSession, folder: str) -> DataFrame:
 
 def listing_page_changes(spark: SparkSession, folder: str) -> DataFrame:
     """File links added or removed between the two latest well-formed captures of each listing page."""
-    from pyspark.sql import Window
-
-    t = Tables(spark, folder)
-    listings = nav.resolve_listings(PageStore(t.page_captures), t.site_seeds, YEARS)
+    store = _store(spark, folder)
+    listings = nav.resolve_listings(store, Tables(spark, folder).site_seeds, YEARS)
     urls = listings.select(F.col("listing_url").alias("url")).distinct()
-    # Choose on metadata: the body is only tested at the scan, never carried through the shuffle.
-    caps = (
-        t.page_captures.where(F.col("status").between(200, 299) & F.col("html").isNotNull() & well_formed(F.col("html")))
-        .select("capture_id", "url", "final_url", "fetched_at")
-        .join(urls, "url", "left_semi")
-    )
+    captures = store.pages.where("complete").select("capture_id", "url", "fetched_at").join(urls, "url", "left_semi")
     # The two latest captures per url: ranking with a limit, so Spark keeps two rows per url and task.
     w = Window.partitionBy("url").orderBy(F.desc("fetched_at"), F.desc("capture_id"))
-    two = caps.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= 2)
+    two = captures.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= 2)
     both = two.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("url"))).where(F.col("n") == 2)
-    chosen = cut_lineage(both.select("url", "rank", F.coalesce("final_url", "url").alias("base_url"), "capture_id"))
-    parsed = parse_pages(with_bodies(chosen, t.page_captures))
-    blocks = page_blocks(parsed).where(F.col("family") == "content")
+    chosen = cut_lineage(both.select("capture_id", "rank"))
+    blocks = extract.extract_blocks(store.content(chosen)).where(F.col("family") == "content").join(chosen, "capture_id")
     links = blocks.select("page_url", "rank", F.explode("links").alias("l")).select(
         F.col("page_url").alias("listing_url"), "rank", url_key(F.col("l.url")).alias("url_key")
     ).where(F.col("url_key").isNotNull()).distinct()
@@ -260,30 +233,21 @@ def listing_page_changes(spark: SparkSession, folder: str) -> DataFrame:
 def listing_inventory(spark: SparkSession, folder: str) -> DataFrame:
     """What each site lists: per site, local category and listing year, the listing pages, links and files.
 
-    All years 2016-2026 are walked. ``n_links`` counts candidate links after
-    the year rule and ``n_files`` distinct canonical file URLs among them.
-    ``n_quarantined`` counts the site's listing pages of that category whose
-    latest capture is cut short; such pages are not read, so it is not split
-    by year and repeats on each year row of the category.
+    Listings of every year are walked. ``n_links`` counts candidate links after the year rule and ``n_files``
+    distinct canonical file URLs among them. ``n_quarantined`` counts the site's listing pages of that category
+    whose latest capture is cut short or cannot be read; such pages give no links, so it is not split by year and
+    repeats on each year row of the category. A category with no other pages has one row, without a year.
     """
-    t, d = _discovery(spark, folder, [str(y) for y in range(2016, 2027)])
+    _, d = _discovery(spark, folder, ALL_YEARS)
     links = d.filtered.withColumn("url_key", url_key(F.col("source_file_url")))
     per_listing = links.groupBy("site_id", "category_local", "year").agg(
         F.count_distinct("source_page_url").alias("n_pages"),
         F.count(F.lit(1)).alias("n_links"),
         F.count_distinct("url_key").alias("n_files"),
     )
-    truncated = (
-        d.quarantined.join(d.listings.select(F.col("listing_url").alias("item_url"), "category_local"), "item_url")
-        .groupBy("site_id", "category_local")
-        .agg(F.count(F.lit(1)).alias("n_quarantined"))
-    )
-    return per_listing.join(truncated, ["site_id", "category_local"], "left").select(
-        "site_id",
-        "category_local",
-        "year",
-        "n_pages",
-        "n_links",
-        "n_files",
-        F.coalesce("n_quarantined", F.lit(0)).cast("bigint").alias("n_quarantined"),
+    unusable = extract.unusable_pages(d.listings).groupBy("site_id", "category_local")
+    found = per_listing.join(unusable.agg(F.count("*").alias("n_quarantined")), ["site_id", "category_local"], "full")
+    counts = ("n_pages", "n_links", "n_files", "n_quarantined")
+    return found.select(
+        "site_id", "category_local", "year", *(F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts)
     )

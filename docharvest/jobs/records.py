@@ -224,7 +224,7 @@ def site_run_summary(spark: SparkSession, folder: str) -> DataFrame:
     cands = plan.candidates.groupBy("site_id").agg(F.count(F.lit(1)).alias("n_candidates"))
     new = plan.new.groupBy("site_id").agg(F.count(F.lit(1)).alias("n_unseen"))
     rejected = (
-        plan.rejects.where(F.col("url_key").isNotNull() & (F.col("reject_reason") != "no_year"))
+        plan.rejects.where(F.col("url_key").isNotNull() & ~F.col("reject_reason").isin("no_year", "no_paragraph"))
         .groupBy("site_id")
         .agg(F.count_distinct("url_key").alias("n_rejected"))
     )

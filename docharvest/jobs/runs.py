@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docharvest.jobs import default_params
-from docharvest.plans.candidates import candidates_of, discover
-from docharvest.plans.harvest import Inputs, harvest, materialize_run, published, write_outputs
+from docharvest.plans.harvest import Inputs, check_once, harvest, materialize_run, published, write_outputs
 from docharvest.session import new_work_dir
 from docharvest.tables import Tables
 
@@ -75,19 +74,16 @@ def missing_header_backfill(spark: SparkSession, folder: str) -> DataFrame:
 def capped_run_sequence(spark: SparkSession, folder: str, limit: int = 500) -> DataFrame:
     """Capped runs repeated until one publishes nothing; each record with the number of its run.
 
-    The candidates are discovered once and written; every run reuses them and
-    differs only by the ledger folders of the runs before it.
+    Pages and probes are read once; every run starts from the checked candidates and differs only by the
+    ledger folders of the runs before it.
     """
     out = new_work_dir(spark, "capped")
     inputs = Inputs.from_folder(spark, folder)
     params = default_params(limit=limit)
-    d = discover(inputs.captures, inputs.seeds, params.years)
-    candidates_of(d, inputs.seeds).write.mode("overwrite").parquet(f"{out}/candidates")
-    candidates = spark.read.parquet(f"{out}/candidates")
-    bound = candidates.count() // limit + 2
-    for run_no in range(1, bound + 1):
-        result = harvest(inputs, params.with_(run_id=f"r{run_no}"), out, candidates=candidates)
-        if result.records.limit(1).count() == 0:
+    checked = check_once(inputs, params)
+    for run_no in range(1, checked.accepted.count() // limit + 3):
+        result = harvest(inputs, params.with_(run_id=f"r{run_no}"), out, checked=checked)
+        if result.records.isEmpty():
             break
     records = spark.read.option("basePath", f"{out}/runs/records").parquet(f"{out}/runs/records")
     return records.select("url_key", F.regexp_extract("run_id", "^r([0-9]+)$", 1).cast("int").alias("run_no"))

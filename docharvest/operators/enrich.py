@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from docharvest.functions import geo
 from docharvest.functions.dates import parse_http_date, publication_fields
 from docharvest.functions.text import normalize_project_name
-from docharvest.functions.urls import file_extension, filename_from_url, url_key
+from docharvest.functions.urls import file_extension, filename_from_url
 from docharvest.profile import DEFAULT_PROFILE
 from docharvest.session import cut_lineage
 from docharvest.sources.probes import latest_probes
@@ -58,16 +58,12 @@ def skip_seen(candidates: DataFrame, ledger: DataFrame) -> DataFrame:
 def attach_headers(candidates: DataFrame, probes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Join each candidate to the latest successful probe of its file.
 
-    Probes are first restricted to the candidates' keys (a semi join, so the
-    large probe table is reduced before its per-key aggregation), then reduced
-    to one row per url_key, so the join never multiplies candidates. The
-    joined table is written once to the checkpoint folder. Returns
+    Probes are reduced to one row per url_key, in every task before they are
+    shuffled, and joined where that reduction leaves them. Returns
     ``(with_headers, missing)``; ``missing`` holds the candidates without a
     successful probe or without a Last-Modified header.
     """
-    keys = candidates.select("url_key")
-    wanted = probes.withColumn("url_key", url_key(F.col("url"))).join(keys, "url_key", "left_semi").drop("url_key")
-    latest = latest_probes(wanted).select(
+    latest = latest_probes(probes).select(
         "url_key", "headers", F.col("last_modified_raw").alias("publication_lastmodified")
     )
     # Written once: records and rejects both read it, and the probe table is the largest input.

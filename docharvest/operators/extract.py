@@ -23,9 +23,8 @@ from pyspark.sql import functions as F
 
 from docharvest.functions.text import first_year, ustrip
 from docharvest.functions.urls import url_key
-from docharvest.operators.parse import page_blocks, parse_pages
+from docharvest.operators.parse import page_blocks
 from docharvest.profile import DEFAULT_PROFILE
-from docharvest.sources.captures import PageStore, well_formed
 
 OPINION, DECISION, FORM, REFERRAL = "opinion", "decision", "form", "referral"
 
@@ -47,32 +46,10 @@ DOSSIER_LINE = "(?d)Nom et formulaire du dossier\u00a0: (.*)\n"
 # ---------------------------------------------------------------- pages and blocks
 
 
-def listing_pages(store: PageStore, listings: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Latest captures of listing urls, split into well-formed pages and quarantined ones.
-
-    Returns ``(good, quarantined)``; quarantined pages (no closing html tag)
-    carry ``reject_reason = 'truncated_page'``.
-    """
-    captured = store.pages(listings.select(F.col("listing_url").alias("url")))
-    good = captured.where(well_formed(F.col("html")))
-    bad = captured.where(~well_formed(F.col("html"))).select(
-        F.col("url").alias("item_url"),
-        F.col("url").alias("source_page_url"),
-        "site_id",
-        F.lit("truncated_page").alias("reject_reason"),
-    )
-    return good, bad
-
-
-def extract_blocks(pages: DataFrame, profile: dict | None = None) -> DataFrame:
-    """Listing pages (url, base_url, html, ...) -> one row per block with page title and year.
-
-    The capture id is kept when present, so blocks can be stored and reused
-    for as long as that capture stays the latest one of its page.
-    """
-    cols = ["url", "base_url", "html"] + (["capture_id"] if "capture_id" in pages.columns else [])
-    parsed = parse_pages(pages.select(*cols), profile or DEFAULT_PROFILE)
-    return page_blocks(parsed).withColumn("page_year", first_year(F.col("page_title")))
+def extract_blocks(pages: DataFrame) -> DataFrame:
+    """Stored pages -> one row per block with page title and year, keyed by ``capture_id``."""
+    blocks = page_blocks(pages.select("capture_id", "url", "title", "blocks"))
+    return blocks.withColumn("page_year", first_year(F.col("page_title")))
 
 
 def carry_headings(blocks: DataFrame) -> DataFrame:
@@ -82,7 +59,7 @@ def carry_headings(blocks: DataFrame) -> DataFrame:
     bounded by the size of one page.
     """
     content = blocks.where(F.col("family") == "content")
-    w = Window.partitionBy("page_url").orderBy("block_pos").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    w = Window.partitionBy("capture_id").orderBy("block_pos").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     heading = F.col("kind") == "heading"
     text = F.col("heading_text")
     date = F.when(heading, F.coalesce(F.regexp_replace(text, "Séance du ", ""), F.lit("")))
@@ -104,7 +81,7 @@ def attach_preceding_paragraph(blocks: DataFrame) -> DataFrame:
     """
     referral = blocks.where(F.col("family") == "referral")
     w = (
-        Window.partitionBy("page_url", "parent_pos")
+        Window.partitionBy("capture_id", "parent_pos")
         .orderBy("block_pos")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
@@ -194,44 +171,40 @@ def _decision_candidates(labels: dict) -> Column:
 
 def _referral_candidates(labels: dict) -> Column:
     downloads = _links_of("download")
-    first = F.try_element_at(downloads, F.lit(1))
-    stripped = F.filter(F.transform(first["own_texts"], lambda t: ustrip(t)), lambda t: t != F.lit(""))
-    title = F.concat(F.lit("Accusé de reception - "), F.array_join(stripped, ""))
-    project = F.col("para.strong_text")
+    own = F.transform(F.flatten(F.transform(downloads, lambda link: link["own_texts"])), lambda t: ustrip(t))
+    title = F.concat(F.lit("Accusé de reception - "), F.array_join(F.filter(own, lambda t: t != F.lit("")), ""))
     year = first_year(F.col("para.last_text"))
     is_referral = (
         (F.col("category_local") == F.lit(labels["referrals"]))
         & (F.col("family") == "referral")
         & (F.col("kind") == "download")
         & (F.size(downloads) > 0)
-        & F.col("para").isNotNull()
     )
-    cand = _cand(REFERRAL, first["url"], title, project, F.lit(None).cast("string"), year, 0, F.lit(0))
+    first = F.try_element_at(downloads, F.lit(1))
+    cand = _cand(REFERRAL, first["url"], title, F.col("para.strong_text"), F.lit(None).cast("string"), year, 0, F.lit(0))
     return F.when(is_referral, F.array(cand)).otherwise(F.array())
 
 
 def raw_candidates(blocks: DataFrame, listings: DataFrame, profile: dict | None = None) -> DataFrame:
     """All candidates of the four kinds, before the year filter, in one pass over the blocks.
 
-    ``blocks`` come from :func:`extract_blocks`; ``listings`` (site_id,
-    listing_url, category_local) decide which extractor applies to a page.
-    Referral boxes first get their preceding paragraph (as-of join on position).
+    ``blocks`` come from :func:`extract_blocks`; ``listings`` (site_id, listing_url, category_local, capture_id,
+    since, until) decide which extractor applies to a page. Referral boxes first get their preceding paragraph.
+    ``reject_reason`` says why a row names no document: a link without an address, a referral box without a
+    paragraph, or one whose paragraph gives no year.
     """
     labels = (profile or DEFAULT_PROFILE)["labels"]
     content = blocks.where(F.col("family") == "content").withColumn("para", F.lit(None))
     referral = attach_preceding_paragraph(blocks).drop("box_pos")
     cols = content.columns
     both = content.select(*cols).unionByName(referral.select(*cols))
-    both = both.join(
-        listings.select(F.col("listing_url").alias("page_url"), "category_local", F.col("site_id").alias("listing_site_id")),
-        "page_url",
-    )
+    both = both.join(listings.select("capture_id", "category_local", "site_id", "since", "until"), "capture_id")
+    kept = ["site_id", "category_local", "page_title", "since", "until"]
     cands = both.select(
         F.col("page_url").alias("source_page_url"),
-        "listing_site_id",
-        "category_local",
-        "page_title",
+        *kept,
         "block_pos",
+        F.col("para").isNull().alias("alone"),
         F.explode(
             F.concat(
                 _opinion_candidates(labels),
@@ -240,34 +213,39 @@ def raw_candidates(blocks: DataFrame, listings: DataFrame, profile: dict | None
             )
         ).alias("c"),
     )
+    referral_row = F.col("c.kind") == REFERRAL
+    reason = (
+        F.when(F.col("c.source_file_url").isNull(), F.lit("no_link"))
+        .when(referral_row & F.col("alone"), F.lit("no_paragraph"))
+        .when(referral_row & F.col("c.year").isNull(), F.lit("no_year"))
+    )
     return cands.select(
-        F.col("listing_site_id").alias("site_id"),
-        "c.kind",
-        "c.source_file_url",
+        *kept,
         "source_page_url",
-        "c.title",
-        "c.project",
-        "category_local",
-        "c.full_info",
-        "c.year",
-        "page_title",
+        *(f"c.{name}" for name in ("kind", "source_file_url", "title", "project", "full_info", "year")),
         F.struct(
             "source_page_url", "block_pos", F.col("c.link_rank").alias("link_rank"), F.col("c.link_pos").alias("link_pos")
         ).alias("ord"),
+        reason.alias("reject_reason"),
     )
 
 
-def referral_rejects(raw: DataFrame) -> DataFrame:
-    """Referral rows whose paragraph gives no year."""
-    return raw.where((F.col("kind") == REFERRAL) & F.col("year").isNull()).select(
-        F.col("source_file_url").alias("item_url"), "source_page_url", "site_id", F.lit("no_year").alias("reject_reason")
+def unusable_links(raw: DataFrame) -> DataFrame:
+    """Rows that name no document, each with its reason; a link without an address is known by its page."""
+    item = F.coalesce("source_file_url", "source_page_url").alias("item_url")
+    return raw.where(F.col("reject_reason").isNotNull()).select(
+        item, "source_page_url", "site_id", "reject_reason", "since", "until"
     )
 
 
-def untargeted_rejects(raw: DataFrame) -> DataFrame:
-    """Links without an address: they name no file, so each is a reject of its own."""
-    return raw.where(F.col("source_file_url").isNull()).select(
-        F.col("source_file_url").alias("item_url"), "source_page_url", "site_id", F.lit("no_address").alias("reject_reason")
+def unusable_pages(listings: DataFrame) -> DataFrame:
+    """Listing pages cut short, and those that could not be read, with the full error."""
+    reason = F.when(~F.col("complete"), F.lit("truncated_page")).when(
+        F.col("parse_error").isNotNull(), F.lit("unreadable_page")
+    )
+    return listings.withColumn("reject_reason", reason).where(F.col("reject_reason").isNotNull()).select(
+        F.col("listing_url").alias("item_url"), F.col("listing_url").alias("source_page_url"), "site_id",
+        "category_local", "reject_reason", F.col("parse_error").alias("detail"), "since", "until",
     )
 
 
@@ -276,7 +254,7 @@ def filter_target_years(raw: DataFrame, years: list[str]) -> DataFrame:
 
     Opinions are kept when a target year occurs in the page title, and take
     the largest such year; referrals when their own year is a target year;
-    decisions and forms are all kept with the page year. Links without an address are left out.
+    decisions and forms are all kept with the page year. Rows with a reject_reason are left out.
     """
     ys = F.array(*[F.lit(y) for y in years])
     opinion_year = F.array_max(F.filter(ys, lambda y: F.coalesce(F.col("page_title").contains(y), F.lit(False))))
@@ -287,7 +265,7 @@ def filter_target_years(raw: DataFrame, years: list[str]) -> DataFrame:
         .when(kind == REFERRAL, F.coalesce(F.col("year").isin(*years), F.lit(False)))
         .otherwise(F.lit(True))
     )
-    return raw.where(keep & F.col("source_file_url").isNotNull()).withColumn("year", new_year)
+    return raw.where(keep & F.col("reject_reason").isNull()).drop("reject_reason").withColumn("year", new_year)
 
 
 def union_candidates(filtered: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Per-page HTML reading: a small tolerant DOM and the few CSS selectors the profile uses.
+"""Per-page HTML reading: a small tolerant tree, searched by class and element name.
 
 This is the only Python that touches page content. It turns one page into plain
 lists of anchors and content blocks holding *raw* text nodes and resolved links;
@@ -10,6 +10,8 @@ installed.
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
+from functools import lru_cache
 from html.parser import HTMLParser
 from urllib.parse import urljoin
 
@@ -28,36 +30,24 @@ SCOPE_TAGS = frozenset("applet button caption html marquee object table td templ
 
 
 class Node:
-    """An element: tag, attributes and an ordered list of children (Nodes or str)."""
+    """An element: its place in document order, that of its last descendant, and its children (Nodes or str)."""
 
-    __slots__ = ("tag", "attrs", "children", "parent", "index")
+    __slots__ = ("tag", "attrs", "classes", "children", "parent", "index", "last")
 
     def __init__(self, tag, attrs, parent, index):
         self.tag = tag
         self.attrs = attrs
+        self.classes = (attrs.get("class") or "").split()
         self.children = []
         self.parent = parent
-        self.index = index
-
-    @property
-    def classes(self):
-        return (self.attrs.get("class") or "").split()
+        self.index = self.last = index
 
     def elements(self):
         return [c for c in self.children if isinstance(c, Node)]
 
-    def iter(self):
-        """Descendant-or-self elements in document order."""
-        stack = [self]
-        while stack:
-            node = stack.pop()
-            yield node
-            stack.extend(reversed([c for c in node.children if isinstance(c, Node)]))
-
     def texts(self):
         """All descendant text nodes in document order."""
-        out = []
-        stack = [self]
+        out, stack = [], [self]
         while stack:
             node = stack.pop()
             if isinstance(node, str):
@@ -70,31 +60,40 @@ class Node:
         return [c for c in self.children if isinstance(c, str)]
 
 
-class _TreeBuilder(HTMLParser):
-    def __init__(self):
+class Page(HTMLParser):
+    """The tree of one page, with its elements listed by name and by class."""
+
+    def __init__(self, html):
         super().__init__(convert_charrefs=True)
         self.root = Node("#document", {}, None, -1)
         self.stack = [self.root]
-        self.count = 0
-
-    def _close_p(self):
+        self.nodes = []
+        self.named = {}
+        self.feed(html)
+        self.close()
+        for node in reversed(self.nodes):
+            node.parent.last = max(node.parent.last, node.last)
+
+    def _close(self, tag, boundaries):
+        """Close the innermost open ``tag`` unless one of ``boundaries`` is open inside it."""
         for i in range(len(self.stack) - 1, 0, -1):
-            tag = self.stack[i].tag
-            if tag == "p":
+            if self.stack[i].tag == tag:
                 del self.stack[i:]
                 return
-            if tag in SCOPE_TAGS:
+            if self.stack[i].tag in boundaries:
                 return
 
     def handle_starttag(self, tag, attrs):
         if tag in P_CLOSERS:
-            self._close_p()
+            self._close("p", SCOPE_TAGS)
         elif tag == "li":
-            self._close_same("li", ("ul", "ol"))
+            self._close("li", ("ul", "ol"))
         parent = self.stack[-1]
-        node = Node(tag, {k: (v if v is not None else "") for k, v in attrs}, parent, self.count)
-        self.count += 1
+        node = Node(tag, {k: (v if v is not None else "") for k, v in attrs}, parent, len(self.nodes))
+        self.nodes.append(node)
         parent.children.append(node)
+        for name in {tag, *("." + c for c in node.classes)}:
+            self.named.setdefault(name, []).append(node)
         if tag not in VOID_TAGS:
             self.stack.append(node)
 
@@ -102,21 +101,8 @@ class _TreeBuilder(HTMLParser):
         # HTML ignores the self-closing slash on non-void elements.
         self.handle_starttag(tag, attrs)
 
-    def _close_same(self, tag, boundaries):
-        for i in range(len(self.stack) - 1, 0, -1):
-            t = self.stack[i].tag
-            if t == tag:
-                del self.stack[i:]
-                return
-            if t in boundaries:
-                return
-
     def handle_endtag(self, tag):
-        for i in range(len(self.stack) - 1, 0, -1):
-            if self.stack[i].tag == tag:
-                del self.stack[i:]
-                return
-        # An end tag with no open element is ignored.
+        self._close(tag, ())
 
     def handle_data(self, data):
         children = self.stack[-1].children
@@ -125,86 +111,45 @@ class _TreeBuilder(HTMLParser):
         else:
             children.append(data)
 
-
-def build_tree(html: str) -> Node:
-    builder = _TreeBuilder()
-    builder.feed(html)
-    builder.close()
-    return builder.root
-
-
-# ---------------------------------------------------------------- selectors
-
-
-def _compound(text):
-    tag, ident, classes = None, None, []
-    token, kind = "", "tag"
-    for ch in text + "\0":
-        if ch in ".#\0":
-            if token:
-                if kind == "tag":
-                    tag = None if token == "*" else token.lower()
-                elif kind == "id":
-                    ident = token
-                else:
-                    classes.append(token)
-            token, kind = "", ("class" if ch == "." else "id")
-        else:
-            token += ch
-    return tag, ident, tuple(classes)
-
-
-def parse_selector(selector: str):
-    """'#a .b > c.d' -> [(None, compound), (' ', compound), ('>', compound)]."""
-    parts, combinator = [], None
-    for token in selector.replace(">", " > ").split():
-        if token == ">":
-            combinator = ">"
+    def find(self, selector, scope=None):
+        """Elements that match a selector, in document order; with a scope, that element and those inside it."""
+        steps = selector_steps(selector)
+        _, tag, _, classes = steps[-1]
+        nodes = self.named.get("." + classes[0] if classes else tag, [])
+        if scope is not None:
+            start = bisect_left(nodes, scope.index, key=lambda n: n.index)
+            nodes = nodes[start : bisect_right(nodes, scope.last, key=lambda n: n.index)]
+        return [n for n in nodes if matches(n, steps)]
+
+
+@lru_cache(maxsize=None)
+def selector_steps(selector):
+    """'#a .b > c.d' as (whether a direct child, tag, id, classes) of each element on the way."""
+    steps, child = [], False
+    for word in selector.split():
+        if word == ">":
+            child = True
             continue
-        parts.append((combinator if parts else None, _compound(token)))
-        combinator = " "
-    return parts
+        name, *classes = word.split(".")
+        tag, _, ident = name.partition("#")
+        steps.append((child, tag or None, ident or None, tuple(classes)))
+        child = False
+    return tuple(steps)
 
 
-def _matches_compound(node, compound):
-    tag, ident, classes = compound
-    if tag is not None and node.tag != tag:
+def matches(node, steps):
+    """Whether a node is the last step's element, below elements of the earlier steps."""
+    child, tag, ident, classes = steps[-1]
+    if (tag and node.tag != tag) or (ident and node.attrs.get("id") != ident):
         return False
-    if ident is not None and node.attrs.get("id") != ident:
+    if not all(c in node.classes for c in classes):
         return False
-    if classes:
-        have = node.classes
-        return all(c in have for c in classes)
-    return True
-
-
-def _matches(node, parts, i):
-    if not _matches_compound(node, parts[i][1]):
-        return False
-    if i == 0:
-        return True
-    combinator = parts[i][0]
-    parent = node.parent
-    if combinator == ">":
-        return parent is not None and parent.tag != "#document" and _matches(parent, parts, i - 1)
-    while parent is not None and parent.tag != "#document":
-        if _matches(parent, parts, i - 1):
+    above = node.parent
+    while len(steps) > 1 and above is not None:
+        if matches(above, steps[:-1]):
             return True
-        parent = parent.parent
-    return False
-
-
-def select(scope: Node, selector: str, include_self: bool = False):
-    """Elements under scope (descendants, or descendant-or-self) matching selector, in document order."""
-    parts = parse_selector(selector)
-    last = len(parts) - 1
-    out = []
-    for node in scope.iter():
-        if node is scope and not include_self:
-            continue
-        if node.tag != "#document" and _matches(node, parts, last):
-            out.append(node)
-    return out
+        above = None if child else above.parent
+    return len(steps) == 1
 
 
 # ---------------------------------------------------------------- page reading
@@ -215,13 +160,10 @@ def _first(values):
 
 
 def _first_own_text(nodes):
-    for n in nodes:
-        own = n.own_texts()
-        if own:
-            return own[0]
-    return None
+    return next((n.own_texts()[0] for n in nodes if n.own_texts()), None)
 
 
+@lru_cache(maxsize=4096)
 def _resolve(base, href):
     if href is None:
         return None
@@ -243,145 +185,94 @@ def _link(node, kind, pos, base):
     }
 
 
-def read_page(html: str, base_url: str, profile: dict) -> dict:
-    """Turn one page into title, anchors and blocks (all raw text, links resolved against base_url)."""
-    root = build_tree(html or "")
-    sel = profile["selectors"]
+ANCHOR_PLACES = ("group_pos", "group_kind", "group_title", "tile_pos", "sub_pos", "option_pos", "card_pos")
 
-    title_nodes = [n for n in root.iter() if n.tag == "title"]
-    title = _first_own_text(title_nodes)
 
-    # Home-page sections: lone tiles and groups of sub-links.
+def page_anchors(page, base_url, sel):
+    """Every link of a page, with its place among home sections, option tiles and year cards."""
     anchors = {}
 
     def anchor(node):
-        row = anchors.get(node.index)
-        if row is None:
+        if node.index not in anchors:
             href = node.attrs.get("href")
-            row = {
+            anchors[node.index] = {
                 "pos": node.index,
                 "href": href,
                 "target_url": _resolve(base_url, href),
                 "text": _first(node.texts()),
-                "group_pos": None,
-                "group_kind": None,
-                "group_title": None,
-                "tile_pos": None,
-                "sub_pos": None,
-                "option_pos": None,
-                "card_pos": None,
+                **dict.fromkeys(ANCHOR_PLACES),
             }
-            anchors[node.index] = row
-        return row
-
-    for g, section in enumerate(select(root, sel["home_section"])):
-        if select(section, sel["lone_tile"], include_self=True):
-            links = select(section, sel["lone_tile_link"], include_self=True)
-            if links:
-                row = anchor(links[0])
-                row.update(group_pos=g, group_kind="lone", group_title=row["text"], tile_pos=0)
-        elif select(section, sel["group"], include_self=True):
-            title_text = _first_own_text(select(section, sel["group_title"], include_self=True))
-            for i, link in enumerate(select(section, sel["group_link"], include_self=True)):
-                row = anchor(link)
-                row.update(group_pos=g, group_kind="group", group_title=title_text, sub_pos=i)
+        return anchors[node.index]
 
-    for i, node in enumerate(select(root, sel["option"])):
+    for g, section in enumerate(page.find(sel["home_section"])):
+        if page.find(sel["lone_tile"], section):
+            for link in page.find(sel["lone_tile_link"], section)[:1]:
+                row = anchor(link)
+                row.update(group_pos=g, group_kind="lone", group_title=row["text"], tile_pos=0)
+        elif page.find(sel["group"], section):
+            title = _first_own_text(page.find(sel["group_title"], section))
+            for i, link in enumerate(page.find(sel["group_link"], section)):
+                anchor(link).update(group_pos=g, group_kind="group", group_title=title, sub_pos=i)
+    for i, node in enumerate(page.find(sel["option"])):
         anchor(node)["option_pos"] = i
-    for i, node in enumerate(select(root, sel["card"])):
+    for i, node in enumerate(page.find(sel["card"])):
         anchor(node)["card_pos"] = i
-    for node in root.iter():
-        if node.tag == "a" and "href" in node.attrs:
+    for node in page.named.get("a", []):
+        if "href" in node.attrs:
             anchor(node)
+    return sorted(anchors.values(), key=lambda r: r["pos"])
+
 
+def _block(family, parent, pos, elem, kind, links=(), heading=None, strong=None, last=None):
+    return {
+        "family": family,
+        "parent_pos": parent.index,
+        "block_pos": pos,
+        "tag": elem.tag,
+        "kind": kind,
+        "texts": elem.texts(),
+        "heading_text": heading,
+        "strong_text": strong,
+        "last_text": last,
+        "links": list(links),
+    }
+
+
+def page_blocks(page, base_url, sel):
+    """The elements of a listing's content, then its referral boxes and the paragraphs beside them."""
     blocks = []
-    heading_tag = sel["heading_tag"]
-    box_class = sel["box_class"]
-    download_sel = sel["download_link"]
-    plain_sel = sel["plain_link"]
-    for container in select(root, sel["content_container"]):
+    for container in page.find(sel["content_container"]):
         for b, elem in enumerate(container.elements()):
-            headings = [n for n in elem.iter() if n.tag == heading_tag]
-            if headings:
-                kind = "heading"
-            elif box_class in elem.classes:
-                kind = "box"
-            else:
-                kind = "other"
-            links = []
-            downloads = {n.index for n in select(elem, download_sel, include_self=True)}
-            plains = {n.index for n in select(elem, plain_sel, include_self=True)}
-            for n in elem.iter():
-                if n.index in downloads:
-                    links.append(_link(n, "download", len(links), base_url))
-                elif n.index in plains:
-                    links.append(_link(n, "plain", len(links), base_url))
-            blocks.append(
-                {
-                    "family": "content",
-                    "parent_pos": container.index,
-                    "block_pos": b,
-                    "tag": elem.tag,
-                    "kind": kind,
-                    "texts": elem.texts(),
-                    "heading_text": _first_own_text(headings),
-                    "strong_text": None,
-                    "last_text": None,
-                    "links": links,
-                }
-            )
-
-    # Referral download boxes and the paragraphs beside them.
+            headings = page.find(sel["heading_tag"], elem)
+            kind = "heading" if headings else "box" if sel["box_class"] in elem.classes else "other"
+            # A link that is both counts as a download.
+            found = {n.index: (n, "plain") for n in page.find(sel["plain_link"], elem)}
+            found |= {n.index: (n, "download") for n in page.find(sel["download_link"], elem)}
+            links = [_link(*found[at], i, base_url) for i, at in enumerate(sorted(found))]
+            blocks.append(_block("content", container, b, elem, kind, links, heading=_first_own_text(headings)))
+
     parents = {}
-    for box in select(root, sel["referral_box"]):
-        parent = box.parent
-        siblings = parent.elements()
-        parents[parent.index] = parent
-        links = [
-            _link(n, "download", i, base_url)
-            for i, n in enumerate(select(box, download_sel, include_self=True))
-        ]
-        blocks.append(
-            {
-                "family": "referral",
-                "parent_pos": parent.index,
-                "block_pos": siblings.index(box),
-                "tag": box.tag,
-                "kind": "download",
-                "texts": box.texts(),
-                "heading_text": None,
-                "strong_text": None,
-                "last_text": None,
-                "links": links,
-            }
-        )
-    para_tag = sel["paragraph_tag"]
-    strong_tag = sel["strong_tag"]
-    for parent in parents.values():
-        for s, elem in enumerate(parent.elements()):
-            if elem.tag != para_tag:
-                continue
-            texts = elem.texts()
-            strongs = [n for n in elem.iter() if n.tag == strong_tag and n is not elem]
-            blocks.append(
-                {
-                    "family": "referral",
-                    "parent_pos": parent.index,
-                    "block_pos": s,
-                    "tag": elem.tag,
-                    "kind": "paragraph",
-                    "texts": texts,
-                    "heading_text": None,
-                    "strong_text": _first(strongs[0].texts()) if strongs else None,
-                    "last_text": texts[-1] if texts else None,
-                    "links": [],
-                }
-            )
+    for box in page.find(sel["referral_box"]):
+        places = parents.setdefault(box.parent.index, {n.index: i for i, n in enumerate(box.parent.elements())})
+        links = [_link(n, "download", i, base_url) for i, n in enumerate(page.find(sel["download_link"], box))]
+        blocks.append(_block("referral", box.parent, places[box.index], box, "download", links))
+    for parent in parents:
+        for s, elem in enumerate(page.nodes[parent].elements()):
+            if elem.tag == sel["paragraph_tag"]:
+                texts = elem.texts()
+                strong = [_first(n.texts()) for n in page.find(sel["strong_tag"], elem)[:1]]
+                last = texts[-1] if texts else None
+                blocks.append(_block("referral", elem.parent, s, elem, "paragraph", strong=_first(strong), last=last))
+    return blocks
+
 
+def read_page(html: str, base_url: str, profile: dict) -> dict:
+    """Turn one page into title, anchors and blocks (all raw text, links resolved against base_url)."""
+    page, sel = Page(html or ""), profile["selectors"]
     return {
-        "title": title,
-        "anchors": sorted(anchors.values(), key=lambda r: r["pos"]),
-        "blocks": blocks,
+        "title": _first_own_text(page.named.get("title", [])),
+        "anchors": page_anchors(page, base_url, sel),
+        "blocks": page_blocks(page, base_url, sel),
     }
 
 
@@ -389,35 +280,25 @@ def arrow_page_reader(profile: dict, keep: list, arrow_types: dict):
     """A ``mapInArrow`` function: pages (keep columns, base_url, html) -> keep columns + parsed content.
 
     Pages are read one by one and each output batch is yielded as soon as its
-    input batch is done, so memory holds one batch of pages at a time.
+    input batch is done, so memory holds one batch of pages at a time. A page
+    that cannot be read has no content and says why in ``parse_error``.
     """
+    empty = {"title": None, "anchors": [], "blocks": []}
+
+    def read(html, base):
+        try:
+            return {**read_page(html, base, profile), "parse_error": None}
+        except Exception as exc:  # reported with the run's rejects, not fatal
+            return {**empty, "parse_error": f"{type(exc).__name__}: {exc}"}
 
     def read_batches(batches):
         import pyarrow as pa
 
-        names = list(keep) + ["title", "anchors", "blocks", "parse_error"]
         for batch in batches:
-            htmls = batch.column("html").to_pylist()
-            bases = batch.column("base_url").to_pylist()
-            titles, anchors, blocks, errors = [], [], [], []
-            for html, base in zip(htmls, bases):
-                try:
-                    page = read_page(html, base, profile)
-                    titles.append(page["title"])
-                    anchors.append(page["anchors"])
-                    blocks.append(page["blocks"])
-                    errors.append(None)
-                except Exception as exc:  # a page that cannot be read is reported, not fatal
-                    titles.append(None)
-                    anchors.append([])
-                    blocks.append([])
-                    errors.append(f"{type(exc).__name__}: {exc}"[:500])
-            arrays = [batch.column(k) for k in keep] + [
-                pa.array(titles, type=pa.string()),
-                pa.array(anchors, type=arrow_types["anchors"]),
-                pa.array(blocks, type=arrow_types["blocks"]),
-                pa.array(errors, type=pa.string()),
-            ]
-            yield pa.RecordBatch.from_arrays(arrays, names=names)
+            bodies = zip(batch.column("html").to_pylist(), batch.column("base_url").to_pylist())
+            pages = [read(html, base) for html, base in bodies]
+            arrays = [batch.column(k) for k in keep]
+            arrays += [pa.array([p[name] for p in pages], type=t) for name, t in arrow_types.items()]
+            yield pa.RecordBatch.from_arrays(arrays, names=[*keep, *arrow_types])
 
     return read_batches

@@ -1,18 +1,23 @@
 """Link-graph selection: from each site's home page to its listing pages.
 
-Every step is a filter over the anchors of already-parsed pages, and every hop
-is an equi-join of a link target with the url of the latest successful capture.
-Only the pages on the path are parsed: home pages first, then the option and
-year pages their links reach.
+Every step is a filter over the anchors of stored pages, and every hop is an
+equi-join of a link target with the url of the latest successful capture.
+
+A path carries the runs for which it holds (``since``, ``until``), so one walk
+serves a single run and a replay of many runs alike. Targets that no capture
+answers are kept as requests that a crawl still has to make.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docharvest.functions.text import first_year, ustrip
-from docharvest.operators.parse import page_anchors, parse_pages
+from docharvest.operators.parse import page_anchors
 from docharvest.profile import DEFAULT_PROFILE
 from docharvest.session import cut_lineage
 from docharvest.sources.captures import PageStore
@@ -22,11 +27,25 @@ def _years_array(years: list[str]) -> Column:
     return F.array(*[F.lit(y) for y in years])
 
 
-def home_pages(store: PageStore, seeds: DataFrame) -> DataFrame:
-    """Latest captures (with bodies) whose url is a site's home url, tagged with the site."""
-    homes = seeds.select(F.col("home_url").alias("url"), F.col("site_id").alias("home_site_id"))
-    pages = store.pages(homes)
-    return pages.join(homes, "url").drop("site_id").withColumnRenamed("home_site_id", "site_id")
+# What identifies a page on a path, and the runs for which the path holds.
+PAGE = ["page_url", "capture_id", "site_id", "since", "until"]
+PATH = ["site_id", "category_local", "target_url", "since", "until"]
+
+
+def anchors_at(store: PageStore, targets: DataFrame) -> DataFrame:
+    """The anchors of the pages that answer ``targets``, with the targets' columns."""
+    reached = store.reached(targets).drop("complete", "parse_error")
+    anchors = page_anchors(store.content(reached).select("capture_id", "url", "anchors"))
+    path = reached.withColumnRenamed("target_url", "page_url")
+    return anchors.join(path, ["capture_id", "page_url"])
+
+
+def home_targets(store: PageStore, seeds: DataFrame) -> DataFrame:
+    """The home page of every site, wanted in all runs."""
+    return seeds.select(
+        "site_id", F.lit(None).cast("string").alias("category_local"), F.col("home_url").alias("target_url"),
+        F.lit(0).alias("since"), F.lit(store.end).alias("until"),
+    )
 
 
 def route_sections(anchors: DataFrame, profile: dict | None = None) -> DataFrame:
@@ -42,13 +61,13 @@ def route_sections(anchors: DataFrame, profile: dict | None = None) -> DataFrame
     lone = anchors.where(
         (F.col("group_kind") == "lone") & (F.col("tile_pos") == 0) & (F.col("text") == F.lit(labels["referrals_tile"]))
     ).select(
-        "page_url", "site_id", F.lit("year_page").alias("role"), F.lit(labels["referrals"]).alias("category_local"),
+        *PAGE, F.lit("year_page").alias("role"), F.lit(labels["referrals"]).alias("category_local"),
         F.col("text").alias("link_text"), "target_url", F.col("tile_pos").alias("link_pos"),
     )
     opinions = anchors.where(
         (F.col("group_kind") == "group") & (title == F.lit(labels["opinions_group"])) & F.col("sub_pos").isin(0, 1)
     ).select(
-        "page_url", "site_id",
+        *PAGE,
         F.when(F.col("sub_pos") == 0, F.lit("current")).otherwise(F.lit("archive")).alias("role"),
         F.lit(labels["opinions"]).alias("category_local"),
         F.col("text").alias("link_text"), "target_url", F.col("sub_pos").alias("link_pos"),
@@ -56,7 +75,7 @@ def route_sections(anchors: DataFrame, profile: dict | None = None) -> DataFrame
     decisions = anchors.where(
         (F.col("group_kind") == "group") & (title == F.lit(labels["decisions_group"])) & F.col("sub_pos").isNotNull()
     ).select(
-        "page_url", "site_id", F.lit("option_page").alias("role"), F.col("text").alias("category_local"),
+        *PAGE, F.lit("option_page").alias("role"), F.col("text").alias("category_local"),
         F.col("text").alias("link_text"), "target_url", F.col("sub_pos").alias("link_pos"),
     )
     return lone.unionByName(opinions).unionByName(decisions)
@@ -65,16 +84,16 @@ def route_sections(anchors: DataFrame, profile: dict | None = None) -> DataFrame
 def follow_current_or_archive(pairs: DataFrame, years: list[str]) -> DataFrame:
     """Decide which of a (current, archive) pair to follow.
 
-    ``pairs``: page_url, site_id, category_local, current_text, current_url,
-    archive_url. The current link is followed if any target year occurs in
+    ``pairs``: current_text, current_url, archive_url, and columns to keep. The current link is followed if any target year occurs in
     its text, the archive unless all of them do. Text is compared as stored.
     """
     ys = _years_array(years)
     text = F.col("current_text")
     any_in = F.coalesce(F.exists(ys, lambda y: F.contains(text, y)), F.lit(False))
     all_in = F.coalesce(F.forall(ys, lambda y: F.contains(text, y)), F.lit(False))
+    kept = [c for c in pairs.columns if c not in ("current_text", "current_url", "archive_url")]
     followed = pairs.select(
-        "page_url", "site_id", "category_local",
+        *kept,
         F.explode(
             F.array(
                 F.when(any_in, F.struct(F.lit("current").alias("role"), F.col("current_url").alias("target_url"))),
@@ -83,17 +102,17 @@ def follow_current_or_archive(pairs: DataFrame, years: list[str]) -> DataFrame:
             )
         ).alias("f"),
     )
-    return followed.where(F.col("f").isNotNull()).select("page_url", "site_id", "category_local", "f.role", "f.target_url")
+    return followed.where(F.col("f").isNotNull()).select(*kept, "f.role", "f.target_url")
 
 
 def opinion_pairs(sections: DataFrame) -> DataFrame:
     """The opinions group's (current, archive) pair of each home page."""
     s = sections.where(F.col("role").isin("current", "archive"))
-    return s.groupBy("page_url", "site_id", "category_local").agg(
+    return s.groupBy(*PAGE, "category_local").agg(
         F.max(F.when(F.col("role") == "current", F.struct(F.col("link_text").alias("t"), F.col("target_url").alias("u")))).alias("cur"),
         F.max(F.when(F.col("role") == "archive", F.col("target_url"))).alias("archive_url"),
     ).select(
-        "page_url", "site_id", "category_local",
+        *PAGE, "category_local",
         F.col("cur.t").alias("current_text"), F.col("cur.u").alias("current_url"), "archive_url",
     ).where(F.col("current_url").isNotNull())
 
@@ -101,10 +120,12 @@ def opinion_pairs(sections: DataFrame) -> DataFrame:
 def option_pairs(anchors: DataFrame) -> DataFrame:
     """On option pages: current = first option tile, archive = last one."""
     opts = anchors.where(F.col("option_pos").isNotNull())
-    return opts.groupBy("page_url").agg(
+    return opts.groupBy(*PAGE, "category_local").agg(
         F.min_by(F.struct(F.col("text").alias("t"), F.col("target_url").alias("u")), F.col("option_pos")).alias("cur"),
         F.max_by(F.col("target_url"), F.col("option_pos")).alias("archive_url"),
-    ).select("page_url", F.col("cur.t").alias("current_text"), F.col("cur.u").alias("current_url"), "archive_url")
+    ).select(
+        *PAGE, "category_local", F.col("cur.t").alias("current_text"), F.col("cur.u").alias("current_url"), "archive_url"
+    )
 
 
 def select_year_pages(anchors: DataFrame, years: list[str]) -> DataFrame:
@@ -114,7 +135,8 @@ def select_year_pages(anchors: DataFrame, years: list[str]) -> DataFrame:
     is kept when the first '20dd' of its text is a target year.
     """
     cards = anchors.where(F.col("card_pos").isNotNull())
-    n_cards = F.count(F.lit(1)).over(Window.partitionBy("page_url"))
+    path = [c for c in ("site_id", "category_local", "since", "until") if c in anchors.columns]
+    n_cards = F.count(F.lit(1)).over(Window.partitionBy("capture_id", *path))
     year = first_year(F.col("text"))
     return (
         cards.withColumn("n_cards", n_cards)
@@ -122,6 +144,7 @@ def select_year_pages(anchors: DataFrame, years: list[str]) -> DataFrame:
         .where((F.col("n_cards") == 1) | F.col("card_year").isin(*years))
         .select(
             "page_url",
+            *path,
             F.col("card_pos"),
             F.col("text").alias("card_text"),
             "card_year",
@@ -130,47 +153,41 @@ def select_year_pages(anchors: DataFrame, years: list[str]) -> DataFrame:
     )
 
 
-def resolve_listings(store: PageStore, seeds: DataFrame, years: list[str], profile: dict | None = None) -> DataFrame:
+@dataclass
+class Walk:
+    """The way from home pages to listing pages."""
+
+    requests: DataFrame  # kind (home, option, year, listing) and PATH: every page asked for, captured or not
+    listings: DataFrame  # site_id, listing_url, category_local, capture_id, complete, parse_error, since, until
+
+
+def walk_sites(store: PageStore, seeds: DataFrame, years: list[str], profile: dict | None = None) -> Walk:
     """Walk each site from its home page to the listing pages of the target years.
 
-    ``store`` holds the latest successful capture per url. A link is followed only
-    into a page captured under exactly its target url; a missing page ends the
-    path. Returns one row per distinct (listing_url, category_local) with the
-    home page's site_id.
+    A link is followed only into a page captured under exactly its target url; a missing page ends the path, and
+    stays among the requests.
     """
     profile = profile or DEFAULT_PROFILE
-    home = parse_pages(home_pages(store, seeds).select("url", "base_url", "site_id", "html"), profile)
-    sections = cut_lineage(route_sections(page_anchors(home), profile))
+    homes = home_targets(store, seeds)
+    sections = cut_lineage(route_sections(anchors_at(store, homes), profile))
 
-    opinion_follow = follow_current_or_archive(opinion_pairs(sections), years)
-    year_targets = sections.where(F.col("role") == "year_page").select("site_id", "category_local", "target_url").unionByName(
-        opinion_follow.select("site_id", "category_local", "target_url")
-    )
-    option_targets = sections.where(F.col("role") == "option_page").select("site_id", "category_local", "target_url")
+    opinions = follow_current_or_archive(opinion_pairs(sections), years)
+    options = sections.where(F.col("role") == "option_page").select(*PATH)
+    chosen = cut_lineage(follow_current_or_archive(option_pairs(anchors_at(store, options)), years))
 
-    def pages_at(targets: DataFrame) -> DataFrame:
-        urls = targets.select(F.col("target_url").alias("url"))
-        return store.pages(urls).select("url", "base_url", "html")
+    year_pages = sections.where(F.col("role") == "year_page").select(*PATH).unionByName(opinions.select(*PATH))
+    year_pages = cut_lineage(year_pages.unionByName(chosen.where(F.col("role") == "archive").select(*PATH)))
+    cards = select_year_pages(anchors_at(store, year_pages), years)
+    listings = cut_lineage(chosen.where(F.col("role") == "current").select(*PATH).unionByName(cards.select(*PATH)))
 
-    option_anchors = cut_lineage(page_anchors(parse_pages(pages_at(option_targets), profile)))
-    options = option_pairs(option_anchors).join(
-        option_targets.withColumnRenamed("target_url", "page_url"), "page_url"
-    )
-    option_follow = follow_current_or_archive(options, years)
-    listings_direct = option_follow.where(F.col("role") == "current").select("site_id", "category_local", "target_url")
-    year_targets = year_targets.unionByName(
-        option_follow.where(F.col("role") == "archive").select("site_id", "category_local", "target_url")
-    )
+    asked = {"home": homes, "option": options, "year": year_pages, "listing": listings}
+    requests = [targets.select(F.lit(kind).alias("kind"), *PATH) for kind, targets in asked.items()]
+    found = store.reached(listings).withColumnRenamed("target_url", "listing_url")
+    found = found.groupBy("listing_url", "category_local", "capture_id", "complete", "parse_error", "since", "until")
+    return Walk(reduce(DataFrame.unionByName, requests), cut_lineage(found.agg(F.min("site_id").alias("site_id"))))
 
-    year_anchors = cut_lineage(page_anchors(parse_pages(pages_at(year_targets), profile)))
-    cards = select_year_pages(year_anchors, years)
-    listings_from_cards = cards.join(
-        year_targets.withColumnRenamed("target_url", "page_url"), "page_url"
-    ).select("site_id", "category_local", "target_url")
 
-    listings = listings_direct.unionByName(listings_from_cards).withColumnRenamed("target_url", "listing_url")
-    captured = store.index.select(F.col("url").alias("listing_url"))
-    resolved = listings.join(captured, "listing_url", "left_semi").groupBy("listing_url", "category_local").agg(
-        F.min("site_id").alias("site_id")
-    )
-    return cut_lineage(resolved.select("site_id", "listing_url", "category_local"))
+def resolve_listings(store: PageStore, seeds: DataFrame, years: list[str], profile: dict | None = None) -> DataFrame:
+    """One row per distinct (listing_url, category_local) of the walk, with the home page's site_id."""
+    listings = walk_sites(store, seeds, years, profile).listings
+    return listings.groupBy("listing_url", "category_local").agg(F.min("site_id").alias("site_id"))

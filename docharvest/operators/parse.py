@@ -1,8 +1,7 @@
 """Read captured pages once, in Arrow batches, into anchors and content blocks.
 
-This is the job's only Python stage. Callers select the pages they need
-*before* it (Catalyst cannot push filters or column pruning through
-``mapInArrow``) and never carry ``html`` past it.
+This is the job's only Python stage. Callers write its result, so that later
+steps read only the columns they need of it.
 """
 
 from __future__ import annotations
@@ -22,19 +21,15 @@ cloudpickle.register_pickle_by_value(htmlpage)
 
 
 def parse_pages(pages: DataFrame, profile: dict | None = None) -> DataFrame:
-    """Pages with ``base_url`` and ``html`` -> the same rows without ``html``, plus title, anchors and blocks."""
-    profile = profile or DEFAULT_PROFILE
+    """Pages with ``base_url`` and ``html`` -> the same rows without ``html``, plus title, anchors, blocks and parse_error.
+
+    Pages are read where their rows lie; bodies are never moved to another task.
+    """
     keep = [c for c in pages.columns if c != "html"]
     out_schema = T.StructType([pages.schema[c] for c in keep] + schemas.PARSED_PAGE_FIELDS)
-    arrow_types = {
-        "anchors": to_arrow_type(T.ArrayType(schemas.ANCHOR)),
-        "blocks": to_arrow_type(T.ArrayType(schemas.BLOCK)),
-    }
-    reader = htmlpage.arrow_page_reader(profile, keep, arrow_types)
-    # Spread the pages over a fixed number of url-hashed partitions: a page set
-    # holds few rows but much work, so it must not be packed into one task.
-    n = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return pages.repartition(n, F.xxhash64("url")).mapInArrow(reader, out_schema)
+    arrow_types = {f.name: to_arrow_type(f.dataType) for f in schemas.PARSED_PAGE_FIELDS}
+    reader = htmlpage.arrow_page_reader(profile or DEFAULT_PROFILE, keep, arrow_types)
+    return pages.mapInArrow(reader, out_schema)
 
 
 def page_anchors(parsed: DataFrame) -> DataFrame:

@@ -9,55 +9,33 @@ from pyspark.sql import functions as F
 
 from docharvest.functions.urls import url_key
 from docharvest.operators import extract
-from docharvest.operators.navigate import resolve_listings
-from docharvest.profile import DEFAULT_PROFILE
+from docharvest.operators.navigate import Walk, walk_sites
 from docharvest.session import cut_lineage
 from docharvest.sources.captures import PageStore
 
-REJECT_COLUMNS = ["item_url", "source_page_url", "site_id", "url_key", "reject_reason"]
+REJECT_COLUMNS = ["item_url", "source_page_url", "site_id", "url_key", "reject_reason", "detail"]
 
 
 @dataclass
 class Discovery:
     """The intermediate tables of one discovery pass, kept so that reports can reuse them."""
 
-    pages: PageStore  # latest successful capture per url
-    listings: DataFrame  # site_id, listing_url, category_local
-    blocks: DataFrame  # blocks of the well-formed listing pages read by this pass
-    quarantined: DataFrame  # truncated listing pages
+    pages: PageStore  # every capture as anchors and blocks
+    walk: Walk  # the pages asked for, and the listings they led to
     raw: DataFrame  # candidates of the four kinds, before the year filter
     filtered: DataFrame  # after the year filter, before de-duplication
 
+    @property
+    def listings(self) -> DataFrame:
+        return self.walk.listings
 
-def discover(
-    captures: DataFrame,
-    seeds: DataFrame,
-    years: list[str],
-    profile: dict | None = None,
-    known_blocks: DataFrame | None = None,
-) -> Discovery:
-    """Walk the sites to their listing pages and read every candidate link of the target years.
-
-    ``known_blocks`` may hold blocks read earlier, keyed by ``capture_id``
-    (a stream keeps them); listing pages whose latest capture is among them
-    are not read again, and ``Discovery.blocks`` then holds only the newly
-    read ones (written once, as the caller stores them).
-    """
-    profile = profile or DEFAULT_PROFILE
-    pages = PageStore(captures)
-    listings = resolve_listings(pages, seeds, years, profile)
-    good, quarantined = extract.listing_pages(pages, listings)
-    if known_blocks is None:
-        blocks = extract.extract_blocks(good, profile)
-        current = blocks
-    else:
-        known_ids = known_blocks.select("capture_id").distinct()
-        blocks = cut_lineage(extract.extract_blocks(good.join(known_ids, "capture_id", "left_anti"), profile))
-        reused = known_blocks.join(good.select("capture_id"), "capture_id", "left_semi")
-        current = reused.unionByName(blocks.select(*reused.columns))
-    raw = cut_lineage(extract.raw_candidates(current, listings, profile))
-    filtered = extract.filter_target_years(raw, years)
-    return Discovery(pages, listings, blocks, quarantined, raw, filtered)
+
+def discover(pages: PageStore, seeds: DataFrame, years: list[str], profile: dict | None = None) -> Discovery:
+    """Walk the sites to their listing pages and list every candidate link of the target years."""
+    walk = walk_sites(pages, seeds, years, profile)
+    whole = walk.listings.where("complete")
+    raw = cut_lineage(extract.raw_candidates(extract.extract_blocks(pages.content(whole)), whole, profile))
+    return Discovery(pages, walk, raw, extract.filter_target_years(raw, years))
 
 
 def with_authority(candidates: DataFrame, seeds: DataFrame) -> DataFrame:
@@ -67,12 +45,19 @@ def with_authority(candidates: DataFrame, seeds: DataFrame) -> DataFrame:
 
 def candidates_of(d: Discovery, seeds: DataFrame) -> DataFrame:
     """One candidate per url_key, with the authority of its site."""
-    return cut_lineage(with_authority(extract.union_candidates(d.filtered), seeds))
+    return cut_lineage(with_authority(extract.union_candidates(d.filtered.drop("since", "until")), seeds))
+
+
+def discovery_rejects(d: Discovery) -> DataFrame:
+    """Pages and links that discovery had to leave out, each with its reason and the runs in which it was so."""
+    links = extract.unusable_links(d.raw)
+    named = F.when(F.col("item_url") != F.col("source_page_url"), url_key(F.col("item_url")))
+    links = links.withColumn("url_key", named).withColumn("detail", F.lit(None).cast("string"))
+    pages = extract.unusable_pages(d.listings).withColumn("url_key", F.lit(None).cast("string"))
+    columns = [*REJECT_COLUMNS, "since", "until"]
+    return pages.select(*columns).unionByName(links.select(*columns))
 
 
 def extraction_rejects(d: Discovery) -> DataFrame:
-    """Quarantined listing pages, referral rows without a year and links without an address."""
-    pages = d.quarantined.withColumn("url_key", F.lit(None).cast("string"))
-    rows = extract.referral_rejects(d.raw.where(F.col("source_file_url").isNotNull()))
-    rows = rows.unionByName(extract.untargeted_rejects(d.raw)).withColumn("url_key", url_key(F.col("item_url")))
-    return pages.select(*REJECT_COLUMNS).unionByName(rows.select(*REJECT_COLUMNS))
+    """The rejects of :func:`discovery_rejects` for a single run."""
+    return discovery_rejects(d).select(*REJECT_COLUMNS)

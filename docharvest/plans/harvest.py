@@ -1,7 +1,7 @@
 """One incremental harvest run: captured sites to published records, manifest, ledger and report.
 
-The plan is built lazily by :func:`plan_run`; :func:`harvest` executes it with
-the run's sinks in a crash-safe order:
+A :class:`RunPlan` builds each table of a run when it is first asked for;
+:func:`harvest` executes it with the run's sinks in a crash-safe order:
 
 1. the run's records are written once to ``records/run_id=<id>`` and read back,
    so every sink reads the same rows and the lineage (HTML reading included)
@@ -18,18 +18,20 @@ its manifest. A dry run writes only its report.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from docharvest.operators import enrich
 from docharvest.operators.report import run_report
 from docharvest.params import RunParams
 from docharvest.plans.candidates import REJECT_COLUMNS, Discovery, candidates_of, discover, extraction_rejects
-from docharvest.profile import DEFAULT_PROFILE
-from docharvest.session import new_work_dir
+from docharvest.session import cut_lineage, new_work_dir
 from docharvest.sinks.csv import export_csv
 from docharvest.sinks.ledger import export_ledger_json, ledger_additions, write_ledger_folder, write_snapshot
 from docharvest.sinks.manifest import publish_manifest, write_manifest
+from docharvest.sources.captures import PageStore
 from docharvest.sources.ledger import LEDGER_COLUMNS, ledger_rows, path_exists, read_ledger_folders
 from docharvest.tables import Tables
 
@@ -45,6 +47,7 @@ class Inputs:
     ledger: DataFrame  # ledger rows with url_key recomputed from the file URL
     corrections: DataFrame
     gazetteer: enrich.Gazetteer
+    pages: PageStore | None = None  # the captures once they are read
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "Inputs":
@@ -61,20 +64,72 @@ class Inputs:
 
     def with_(self, **changes) -> "Inputs":
         values = {k: getattr(self, k) for k in self.__dataclass_fields__}
+        if "captures" in changes:
+            values["pages"] = None
         values.update(changes)
         return Inputs(**values)
 
+    def read_pages(self, profile: dict | None = None) -> PageStore:
+        """The captures as anchors and blocks; later runs over the same inputs use them again."""
+        if self.pages is None:
+            self.pages = PageStore.read(self.captures, profile)
+        return self.pages
+
 
 @dataclass
-class RunPlan:
-    """The lazily built tables of one run."""
+class Checked:
+    """Candidates after all checks, which further runs over unchanged inputs can start from."""
+
+    accepted: DataFrame
+    rejects: DataFrame
+
 
-    discovery: Discovery | None  # None when the run reused written candidates
-    candidates: DataFrame  # one per url_key, with authority
-    new: DataFrame  # candidates the ledger does not hold
-    accepted: DataFrame  # new candidates that passed header, date, category and project checks
-    records: DataFrame  # published records, after the cap
-    rejects: DataFrame  # item_url, source_page_url, site_id, url_key, reject_reason
+class RunPlan:
+    """The tables of one run. Each is built when first used, so a report reads only the inputs it needs."""
+
+    def __init__(
+        self, inputs: Inputs, params: RunParams, ledger: DataFrame, profile: dict | None = None, checked: Checked | None = None
+    ):
+        self.inputs, self.params, self.ledger, self.profile = inputs, params, ledger, profile
+        if checked:
+            self.checked = checked
+
+    @cached_property
+    def discovery(self) -> Discovery:
+        return discover(self.inputs.read_pages(self.profile), self.inputs.seeds, self.params.years, self.profile)
+
+    @cached_property
+    def candidates(self) -> DataFrame:
+        """One candidate per url_key, with authority."""
+        return enrich.filter_filetypes(candidates_of(self.discovery, self.inputs.seeds), self.params.extensions)
+
+    @cached_property
+    def new(self) -> DataFrame:
+        """Candidates that the ledger does not hold."""
+        return enrich.skip_seen(self.candidates, self.ledger)
+
+    @cached_property
+    def checked(self) -> Checked:
+        """New candidates that pass the header, date, category and project checks, and everything left out."""
+        accepted, rejects = enrich.prepare_records(self.new, self.inputs.probes, self.profile)
+        rejects = rejects.withColumn("detail", F.lit(None).cast("string")).select(*REJECT_COLUMNS)
+        return Checked(accepted, extraction_rejects(self.discovery).unionByName(rejects))
+
+    @property
+    def accepted(self) -> DataFrame:
+        return self.checked.accepted
+
+    @property
+    def rejects(self) -> DataFrame:
+        """item_url, source_page_url, site_id, url_key, reject_reason and perhaps a detail."""
+        return self.checked.rejects
+
+    @cached_property
+    def records(self) -> DataFrame:
+        """Published records, after the cap."""
+        fresh = enrich.skip_seen(self.accepted, self.ledger)
+        records = enrich.finish_records(fresh, self.inputs.corrections, self.inputs.gazetteer, self.params.limit)
+        return records.select(*enrich.RECORD_COLUMNS, "ord", "site_id")
 
 
 def plan_run(
@@ -82,30 +137,16 @@ def plan_run(
     params: RunParams,
     ledger: DataFrame | None = None,
     profile: dict | None = None,
-    candidates: DataFrame | None = None,
+    checked: Checked | None = None,
 ) -> RunPlan:
-    """Build the whole run as DataFrames. Discovery reads the pages and writes its tables on the way.
+    """The plan of one run. ``checked`` may hold what an earlier plan over the same inputs and years checked."""
+    return RunPlan(inputs, params.validate(), inputs.ledger if ledger is None else ledger, profile, checked)
 
-    ``candidates`` may hold the result of an earlier discovery of the same
-    pages and years (a written candidates table), which the run then reuses
-    instead of reading the pages again.
-    """
-    params.validate()
-    profile = profile or DEFAULT_PROFILE
-    ledger = inputs.ledger if ledger is None else ledger
-    reused = candidates is not None
-    d = None
-    if not reused:
-        d = discover(inputs.captures, inputs.seeds, params.years, profile)
-        candidates = candidates_of(d, inputs.seeds)
-    candidates = enrich.filter_filetypes(candidates, params.extensions)
-    new = enrich.skip_seen(candidates, ledger)
-    accepted, record_rejects = enrich.prepare_records(new, inputs.probes, profile)
-    records = enrich.finish_records(accepted, inputs.corrections, inputs.gazetteer, params.limit)
-    rejects = record_rejects.select(*REJECT_COLUMNS)
-    if not reused:
-        rejects = extraction_rejects(d).select(*REJECT_COLUMNS).unionByName(rejects)
-    return RunPlan(d, candidates, new, accepted, records.select(*enrich.RECORD_COLUMNS, "ord", "site_id"), rejects)
+
+def check_once(inputs: Inputs, params: RunParams, profile: dict | None = None) -> Checked:
+    """The checked candidates as written tables, for several runs that differ only in their ledger."""
+    checked = plan_run(inputs, params, profile=profile).checked
+    return Checked(cut_lineage(checked.accepted), cut_lineage(checked.rejects))
 
 
 def run_ledger(inputs: Inputs, out_root: str, run_id: str) -> DataFrame:
@@ -124,14 +165,18 @@ class HarvestOutput:
 
 
 def materialize_run(
-    inputs: Inputs, params: RunParams, out_root: str, profile: dict | None = None, candidates: DataFrame | None = None
+    inputs: Inputs, params: RunParams, out_root: str, profile: dict | None = None, checked: Checked | None = None
 ) -> HarvestOutput:
     """Step 1: write the run's records and rejects once and read them back."""
-    params.validate()
-    spark = inputs.spark
+    ledger = run_ledger(inputs, out_root, params.validate().run_id)
+    plan = plan_run(inputs, params, ledger, profile, checked)
+    return write_run(plan.records, plan.rejects, ledger, params, out_root)
+
+
+def write_run(records: DataFrame, rejects: DataFrame, ledger: DataFrame, params: RunParams, out_root: str) -> HarvestOutput:
+    """Write records and rejects under the run id, replacing an earlier attempt, and continue from the written rows."""
+    spark = records.sparkSession
     run = params.run_id
-    ledger = run_ledger(inputs, out_root, run)
-    plan = plan_run(inputs, params, ledger, profile, candidates)
     # A dry run leaves only its report in the output folder; its working copies go to the work folder.
     work = f"{out_root}/dry-runs" if params.dry_run else f"{out_root}/runs"
     copies = new_work_dir(spark, "preview") if params.dry_run else work
@@ -140,8 +185,8 @@ def materialize_run(
         "rejects": f"{copies}/rejects/run_id={run}",
         "report": f"{work}/reports/run_id={run}",
     }
-    plan.records.write.mode("overwrite").parquet(paths["records"])
-    plan.rejects.write.mode("overwrite").parquet(paths["rejects"])
+    records.write.mode("overwrite").parquet(paths["records"])
+    rejects.write.mode("overwrite").parquet(paths["rejects"])
     records = spark.read.parquet(paths["records"])
     rejects = spark.read.parquet(paths["rejects"])
     return HarvestOutput(records, rejects, None, paths, ledger)
@@ -172,11 +217,11 @@ def commit_ledger(inputs: Inputs, run: HarvestOutput, params: RunParams, out_roo
 
 
 def harvest(
-    inputs: Inputs, params: RunParams, out_root: str, profile: dict | None = None, candidates: DataFrame | None = None
+    inputs: Inputs, params: RunParams, out_root: str, profile: dict | None = None, checked: Checked | None = None
 ) -> HarvestOutput:
     """Execute one run and write its outputs under ``out_root``; see the module docstring for the order."""
     params.validate()
-    run = materialize_run(inputs, params, out_root, profile, candidates)
+    run = materialize_run(inputs, params, out_root, profile, checked)
     run = write_outputs(run, params, out_root)
     return commit_ledger(inputs, run, params, out_root)
 

@@ -121,3 +121,23 @@ ORD = T.StructType(
         T.StructField("link_pos", I),
     ]
 )
+
+# A finished record, with its place among the links and the site that lists it.
+RECORD_FIELDS = [
+    *(T.StructField(name, S) for name in (
+        "url_key", "source_file_url", "source_page_url", "title", "project", "authority", "category", "category_local",
+        "source_filename", "publication_date", "publication_time", "publication_datetime",
+        "publication_datetime_dcformat",
+    )),
+    T.StructField("publication_timestamp", TS),
+    T.StructField("publication_lastmodified", S),
+    T.StructField("full_info", S),
+    T.StructField("headers", STR_MAP),
+    T.StructField("year", S),
+    T.StructField("departments", STR_ARRAY),
+    T.StructField("departments_sources", STR_ARRAY),
+    T.StructField("error", B),
+    T.StructField("project_id", S),
+    T.StructField("ord", ORD),
+    T.StructField("site_id", L),
+]

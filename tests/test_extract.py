@@ -5,10 +5,10 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from docharvest.operators import extract
+from docharvest.operators import extract, htmlpage
 from docharvest.operators import navigate as nav
-from docharvest.operators.parse import page_anchors, parse_pages
-from docharvest.sources.captures import latest_pages
+from docharvest.operators.parse import page_anchors
+from docharvest.sources.captures import read_pages
 
 SHELL = (
     '<html><head><title>{title}</title></head><body><main id="main"><div id="contenu">'
@@ -33,7 +33,11 @@ REFERRALS = """<p><strong>Parc éolien</strong> reçu le 2 mai 2024</p>
 <p><strong>Barrage</strong> reçu le 9 juin 2023</p>
 <div class="fr-download"><a class="fr-download__link" href="/f/old.pdf">Courrier</a></div>
 <p>Sans date</p>
-<div class="fr-download"><a class="fr-download__link" href="/f/nodate.pdf">Courrier</a></div>"""
+<div class="fr-download"><a class="fr-download__link" href="/f/nodate.pdf">Courrier</a></div>
+<p><strong>Tunnel</strong> reçu le 3 mai 2024</p>
+<div class="fr-download"><a class="fr-download__link" href="/f/i.pdf">Lettre <b>1</b> A </a><a class="fr-download__link" href="/f/j.pdf"> B</a></div>
+<div class="fr-download"><a class="fr-download__link">Sans adresse</a></div>
+<div class="fr-grid"><div class="fr-download"><a class="fr-download__link" href="/f/alone.pdf">Courrier</a></div></div>"""
 
 BASE = "https://docs.example.org"
 
@@ -55,14 +59,13 @@ def listing_result(spark):
     ]
     listings = spark.createDataFrame(
         [
-            (1, f"{BASE}/list/opinions.html", "Avis rendus"),
-            (1, f"{BASE}/list/decisions.html", "Décisions de cas par cas sur des projets"),
-            (1, f"{BASE}/list/referrals.html", "Saisines"),
+            (1, 1, "Avis rendus", 0, 1),
+            (1, 2, "Décisions de cas par cas sur des projets", 0, 1),
+            (1, 3, "Saisines", 0, 1),
         ],
-        "site_id long, listing_url string, category_local string",
+        "site_id long, capture_id long, category_local string, since int, until int",
     )
-    latest = latest_pages(pages_df(spark, pages))
-    blocks = extract.extract_blocks(latest)
+    blocks = extract.extract_blocks(read_pages(pages_df(spark, pages)))
     raw = extract.raw_candidates(blocks, listings)
     return raw, extract.filter_target_years(raw, ["2024"])
 
@@ -82,6 +85,7 @@ def test_golden_listing_candidates(listing_result):
             ("decision", "/f/f.pdf", "Décision (NON)", "Canal (60)", "2024"),
             ("decision", "/f/g.pdf", "Lettre", "ERROR", "2024"),
             ("referral", "/f/h.pdf", "Accusé de reception - Courrier", "Parc éolien", "2024"),
+            ("referral", "/f/i.pdf", "Accusé de reception - LettreAB", "Tunnel", "2024"),
         ]
     )
     assert got == expected
@@ -89,16 +93,20 @@ def test_golden_listing_candidates(listing_result):
 
 def test_full_info_rules(listing_result):
     raw, _ = listing_result
-    rows = {r["source_file_url"].replace(BASE, ""): r for r in raw.collect()}
+    rows = {r["source_file_url"].replace(BASE, ""): r for r in raw.where("source_file_url is not null").collect()}
     assert rows["/f/a.pdf"]["full_info"] == "Liaison ferroviaire (35)Annexe"
     assert rows["/f/f.pdf"]["full_info"].startswith("Nom et formulaire du dossier")
     assert rows["/f/h.pdf"]["full_info"] is None
 
 
-def test_referral_without_year_is_rejected(listing_result):
+def test_unusable_referral_boxes_are_rejected_with_the_first_reason(listing_result):
     raw, _ = listing_result
-    rejects = [r["item_url"].replace(BASE, "") for r in extract.referral_rejects(raw).collect()]
-    assert rejects == ["/f/nodate.pdf"]
+    rejects = {(r["item_url"].replace(BASE, ""), r["reject_reason"]) for r in extract.unusable_links(raw).collect()}
+    assert rejects == {
+        ("/f/nodate.pdf", "no_year"),
+        ("/list/referrals.html", "no_link"),
+        ("/f/alone.pdf", "no_paragraph"),
+    }
 
 
 def test_union_keeps_first_link(spark, listing_result):
@@ -118,7 +126,7 @@ def test_headings_carry_forward(spark):
         "<div><h2>Dossiers en cours</h2></div><div class='texteencadre-spip'>b</div>"
         "<h2>Autre</h2><div class='texteencadre-spip'>c</div>"
     )
-    latest = latest_pages(pages_df(spark, [(f"{BASE}/x.html", SHELL.format(title="T 2024", body=body))]))
+    latest = read_pages(pages_df(spark, [(f"{BASE}/x.html", SHELL.format(title="T 2024", body=body))]))
     rows = extract.carry_headings(extract.extract_blocks(latest)).where(F.col("kind") == "box").orderBy("block_pos").collect()
     assert [(r["session_date"], r["status"]) for r in rows] == [
         ("1 mars 2024", "?"),
@@ -132,7 +140,7 @@ def test_preceding_paragraph_is_one_struct(spark):
         "<p><strong>Ancien</strong> reçu le 1 mai 2024</p><div class='fr-download'><a class='fr-download__link' href='/a.pdf'>A</a></div>"
         "<p>Sans gras reçu le 3 mai 2024</p><div class='fr-download'><a class='fr-download__link' href='/b.pdf'>B</a></div>"
     )
-    latest = latest_pages(pages_df(spark, [(f"{BASE}/r.html", SHELL.format(title="S 2024", body=body))]))
+    latest = read_pages(pages_df(spark, [(f"{BASE}/r.html", SHELL.format(title="S 2024", body=body))]))
     rows = extract.attach_preceding_paragraph(extract.extract_blocks(latest)).orderBy("box_pos").collect()
     assert rows[0]["para"]["strong_text"] == "Ancien"
     assert rows[1]["para"]["strong_text"] is None
@@ -140,8 +148,7 @@ def test_preceding_paragraph_is_one_struct(spark):
 
 
 def anchors_of(spark, html, url=f"{BASE}/p.html"):
-    latest = latest_pages(pages_df(spark, [(url, html)]))
-    return page_anchors(parse_pages(latest.select("url", "base_url", "html")))
+    return page_anchors(read_pages(pages_df(spark, [(url, html)])).drop("site_id"))
 
 
 @pytest.mark.parametrize(
@@ -171,9 +178,22 @@ def test_year_cards(spark):
 
 def test_truncated_page_reader_does_not_fail(spark):
     html = SHELL.format(title="T 2024", body=OPINIONS)[:200]
-    latest = latest_pages(pages_df(spark, [(f"{BASE}/cut.html", html)]))
-    parsed = parse_pages(latest.select("url", "base_url", "html")).first()
-    assert parsed["parse_error"] is None
+    parsed = read_pages(pages_df(spark, [(f"{BASE}/cut.html", html)])).first()
+    assert parsed["parse_error"] is None and not parsed["complete"]
+
+
+def test_an_unreadable_page_is_a_reject_with_its_full_error(spark, monkeypatch):
+    def fail(html, base_url, profile):
+        raise ValueError("x" * 5000)
+
+    monkeypatch.setattr(htmlpage, "read_page", fail)
+    page = read_pages(pages_df(spark, [(f"{BASE}/bad.html", SHELL)])).selectExpr(
+        "url as listing_url", "site_id", "'Saisines' as category_local", "complete", "parse_error", "0 as since", "1 as until"
+    )
+    rejects = extract.unusable_pages(page).collect()
+    assert [(r.item_url, r.reject_reason, r.detail) for r in rejects] == [
+        (f"{BASE}/bad.html", "unreadable_page", "ValueError: " + "x" * 5000)
+    ]
 
 
 def _links(spark, links):
@@ -185,10 +205,3 @@ def test_decision_project_reads_only_the_first_plain_link(spark):
     links = [("plain", "a", None, []), ("plain", "b", "Second", ["Second"])]
     df = _links(spark, links).select(extract.decision_project(F.col("links"), F.col("info")).alias("p"))
     assert df.first()["p"] == "ERROR"
-
-
-def test_links_without_an_address_are_rejects_not_candidates(spark):
-    rows = [(extract.DECISION, None, "page", 1, "2025", "t"), (extract.DECISION, "u", "page", 1, "2025", "t")]
-    raw = spark.createDataFrame(rows, "kind string, source_file_url string, source_page_url string, site_id long, year string, page_title string")
-    assert [r.source_file_url for r in extract.filter_target_years(raw, ["2025"]).collect()] == ["u"]
-    assert [(r.source_page_url, r.reject_reason) for r in extract.untargeted_rejects(raw).collect()] == [("page", "no_address")]

@@ -124,6 +124,8 @@ def test_csv_round_trip_with_quotes_and_newlines(spark):
 
 def test_no_python_after_parse_and_windows_are_partitioned(inputs):
     plan = plan_run(inputs, default_params())
+    pages = plan.discovery.pages.versions
+    assert "html" not in pages.columns
     text = plan.records._jdf.queryExecution().executedPlan().toString()
     assert "MapInArrow" not in text and "BatchEvalPython" not in text and "ArrowEvalPython" not in text
     for line in text.splitlines():
@@ -135,11 +137,12 @@ def test_listing_inventory_adds_up(spark, data_dir):
     from docharvest.jobs.discovery import listing_inventory
     from docharvest.functions.urls import url_key
     from docharvest.plans.candidates import discover
+    from docharvest.sources.captures import PageStore
     from docharvest.tables import Tables
 
     inv = listing_inventory(spark, data_dir).collect()
     t = Tables(spark, data_dir)
-    d = discover(t.page_captures, t.site_seeds, [str(y) for y in range(2016, 2027)])
+    d = discover(PageStore.read(t.page_captures), t.site_seeds, [str(y) for y in range(2000, 2100)])
     rows = d.filtered.withColumn("k", url_key(F.col("source_file_url"))).collect()
     assert sum(r["n_links"] for r in inv) == len(rows)
     by_group = {}
@@ -155,7 +158,7 @@ def test_each_new_candidate_is_published_deferred_or_rejected(inputs):
     new = set(keys(plan.new))
     published = set(keys(plan.records))
     accepted = set(keys(plan.accepted))
-    rejected = set(keys(plan.rejects.where(F.col("url_key").isNotNull() & (F.col("reject_reason") != "no_year"))))
+    rejected = set(keys(plan.rejects.where(F.col("url_key").isNotNull() & ~F.col("reject_reason").isin("no_year", "no_paragraph"))))
     deferred = accepted - published
     assert len(published) == min(10, len(accepted))
     assert published <= accepted and not (accepted & rejected)
@@ -173,3 +176,16 @@ def test_outputs_do_not_depend_on_the_session_time_zone(spark, inputs):
         assert sorted(again) == sorted(dates)
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_reports_on_candidates_do_not_read_probes(spark, inputs):
+    unread = inputs.with_(probes=spark.createDataFrame([], "nothing string"))
+    plan = plan_run(unread, default_params())
+    assert plan.new.count() > 0
+
+
+def test_page_bodies_go_through_no_exchange(inputs):
+    from docharvest.sources.captures import read_pages
+
+    plan = read_pages(inputs.captures)._jdf.queryExecution().executedPlan().toString()
+    assert "MapInArrow" in plan and "Exchange" not in plan
