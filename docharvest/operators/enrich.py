@@ -76,13 +76,14 @@ def attach_headers(candidates: DataFrame, probes: DataFrame) -> tuple[DataFrame,
 # ---------------------------------------------------------------- projections
 
 
+def format_publication_dates(records: DataFrame) -> DataFrame:
+    """The four publication strings of ``publication_timestamp``."""
+    return records.withColumns(publication_fields(F.col("publication_timestamp")))
+
+
 def parse_publication_dates(records: DataFrame, raw: str = "publication_lastmodified") -> DataFrame:
     """The parsed instant and the four publication strings; all NULL when the date is invalid."""
-    ts = parse_http_date(F.col(raw))
-    out = records.withColumn("publication_timestamp", ts)
-    for name, col in publication_fields(F.col("publication_timestamp")).items():
-        out = out.withColumn(name, col)
-    return out
+    return format_publication_dates(records.withColumn("publication_timestamp", parse_http_date(F.col(raw))))
 
 
 def category_of(category_local: Column, project: Column, profile: dict | None = None) -> Column:
