@@ -82,6 +82,22 @@ words density before d_before after d_after named article main
 6 1.0 50 0.0 8 1.0 0 0 0
 50 0.0 60 0.0 6 1.0 0 0 1
 60 0.0 8 0.0 50 0.0 0 0 1
+45 0.0 5 1.0 0 0.0 0 0 1
+70 0.0 3 1.0 0 0.0 0 0 1
+28 0.0 12 0.9 0 0.0 0 0 1
+30 0.0 6 1.0 4 1.0 0 0 1
+90 0.0 2 1.0 7 1.0 0 0 1
+40 0.1 10 0.8 12 0.9 0 0 1
+65 0.0 4 1.0 3 0.0 0 0 1
+8 0.0 2 1.0 0 0.0 0 1 1
+8 0.0 75 0.0 12 0.0 0 1 1
+4 0.0 2 1.0 3 1.0 0 1 1
+7 0.0 5 1.0 6 1.0 0 1 1
+8 0.0 60 0.0 40 0.0 0 0 1
+7 0.0 6 1.0 0 0.0 0 0 0
+5 0.0 3 1.0 4 1.0 0 0 0
+9 0.0 4 1.0 2 1.0 0 0 0
+6 0.0 12 0.9 0 0.0 0 0 0
 """
 
 # Names in class, id or role attributes of parts that are no main text.
@@ -91,6 +107,16 @@ NAMED_PARTS = frozenset(
     pager pagination popup promo promoted related replies respond search share sharing sidebar social sponsor sponsored
     subscribe subscription toolbar widget""".split()
 )
+# Those of them that also begin or end other names, such as share-price or related-work: beside another word they
+# count only if that says no more than what kind of element it is.
+COMMON_WORDS = frozenset(
+    "ad alert banner comment copyright dialog form menu navigation notice promo related respond search share social".split()
+)
+KINDS_OF_PART = NAMED_PARTS | frozenset(
+    """area articles bar block body bottom box button buttons col column container content field group head header icons
+    inner item items js left link links list main module outer panel posts results right row section site slot stories
+    tools top unit wrap wrapper""".split()
+)
 PART_TAGS = frozenset("nav footer aside form header dialog menu".split())
 SILENT_TAGS = frozenset("script style noscript template iframe title textarea select button svg object".split())
 # Elements that may enclose blocks; only these are tracked, as others are often left open.
@@ -126,19 +152,28 @@ class Block:
     linked: list[str] = field(default_factory=list)
 
 
+def names_a_part(name: str) -> bool:
+    """Whether a class, id or role names a part that is no main text."""
+    words = {w.lower() for w in NAME_PART.findall(name)}
+    found = words & NAMED_PARTS
+    return bool(found - COMMON_WORDS) or bool(found) and words <= KINDS_OF_PART
+
+
 def is_named_part(tag: str, attributes: str, in_article: bool) -> bool:
     if tag in PART_TAGS and not (tag == "header" and in_article):
         return True
     if not attributes:
         return False
-    words = (w.lower() for names in NAMES.findall(attributes) for w in NAME_PART.findall(names))
-    return any(w in NAMED_PARTS for w in words) or bool(HIDDEN.search(attributes))
+    names = (name for value in NAMES.findall(attributes) for name in value.strip("\"'").split())
+    return any(map(names_a_part, names)) or bool(HIDDEN.search(attributes))
 
 
 def text_blocks(page: str) -> tuple[list[Block], list[Part]]:
     """The text blocks of a page and the parts around them, both in order; tags may be left open or closed twice."""
     blocks, parts, open_parts = [Block(0)], [Part(0)], [("", 0)]
     at, in_link, lower = 0, False, None
+    # What follows the last ">" holds no tag, however many it begins.
+    last = page.rfind(">") + 1
 
     def add(text: str) -> None:
         if text:
@@ -146,7 +181,7 @@ def text_blocks(page: str) -> tuple[list[Block], list[Part]]:
             if in_link:
                 blocks[-1].linked.append(text)
 
-    while match := TAG.search(page, at):
+    while match := TAG.search(page, at, last):
         add(page[at : match.start()])
         at = match.end()
         closing, tag, attributes = match[1], (match[2] or "").lower(), match[3]
@@ -241,7 +276,7 @@ class Tree:
     above: Tree | None = None
 
     @classmethod
-    def train(cls, x: np.ndarray, y: np.ndarray, depth: int = 6) -> Tree:
+    def train(cls, x: np.ndarray, y: np.ndarray, depth: int = 8) -> Tree:
         """Split where the Gini impurity falls most, the first such column and limit on a tie."""
         best, tree = 1e-9, cls(float(y.mean()))
         impurity = lambda part: len(part) * part.mean() * (1 - part.mean())

@@ -1,4 +1,6 @@
-from docharvest.llm.main_text import extract_main_text, main_text
+import time
+
+from docharvest.llm.main_text import block_classifier, extract_main_text, main_text
 
 PAGE = """<!DOCTYPE html><html><head><title>Site title</title><style>p > a {}</style></head><body>
 <header><h1>The site</h1></header><nav><ul><li><a href="/">Home</a><li><a href=/b>Other</a></ul></nav>
@@ -38,6 +40,48 @@ def test_text_beside_teasers_in_article_elements():
     assert main_text(f"<body><h1>A title</h1><p>{text}<p>{text}{cards}</body>") == f"A title\n\n{text}\n\n{text}"
 
 
+TEXT = "This paragraph has a good number of words, as the paragraphs of articles tend to have, and no link."
+
+
+def test_paragraphs_beside_lines_of_links_stay():
+    links = "<p><a href=a>One story</a> <a href=b>Another story</a></p>"
+    start = f"<h1>A title</h1><p>{TEXT}<p>{TEXT}"
+    for words in (1, 3, 30):
+        long = " ".join([TEXT] * words)
+        assert main_text(f"{start}{links}<p>{long}") == f"A title\n\n{TEXT}\n\n{TEXT}\n\n{long}"
+        assert main_text(f"{start}{links}<p>{long}</p>{links}") == f"A title\n\n{TEXT}\n\n{TEXT}\n\n{long}"
+
+
+def test_short_paragraphs_between_links_stay_in_an_article():
+    links = "<p><a href=a>One story</a></p>"
+    assert main_text(f"<article><p>{TEXT}{links}<p>A short note.</p>{links}</article>").split("\n\n") == [
+        TEXT, "One story", "A short note.", "One story"
+    ]
+
+
+def test_names_that_only_hold_a_word_for_a_part_do_not_count():
+    for name in ("share-price", "related-work", "form-factor", "searchParty", "ad-hoc"):
+        for element in ("p", "section"):
+            inner = f'<{element} class="{name}">{TEXT}</{element}>'
+            assert main_text(f"<article><h1>A title</h1>{inner}<p>{TEXT}</article>") == f"A title\n\n{TEXT}\n\n{TEXT}"
+    for name in ("share-buttons", "related articles", "relatedPosts", "comment-list", "ad-slot", "cookie-notice", "x-sidebar"):
+        assert main_text(f'<article><p>{TEXT}<section class="{name}">{TEXT}</section></article>') == TEXT
+
+
+def test_the_tree_asks_for_the_words_of_a_block():
+    def columns(tree):
+        return {tree.column} | columns(tree.below) | columns(tree.above) if tree.below else set()
+
+    assert 0 in columns(block_classifier())
+
+
+def test_unclosed_tags_take_no_longer_than_others():
+    started = time.monotonic()
+    for tag in ("<a ", '<a href="x" ', "<!-- ", "<p"):
+        main_text(f"<p>{TEXT}</p>" + tag * (1_000_000 // len(tag)))
+    assert time.monotonic() - started < 4
+
+
 def test_odd_pages(spark):
     rows = [(1, None, None), (2, "u", ""), (3, "u", "<p"), (3, "u", "<p"), (None, "u", "<nav>x</nav>"), (4, "u", "<article>" + "<p>a b" * 20_000)]
     found = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
