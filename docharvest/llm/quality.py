@@ -220,13 +220,15 @@ def close_to_any(references: list[Reference]) -> Column:
     """Whether the document lies close to its own language, or to another one.
 
     A wrong label should not cost a document its place, but a text too short for its words to show a language
-    is only held against its own. Without a reference of the document's language there is nothing to test.
+    is only held against its own, and not at all without a label. Where the corpus has no reference for the
+    language that a label names, there is nothing to test.
     """
     if not references:
         return F.lit(True)
-    fits = lambda r: ((r["lang"] == F.col("lang")) | (F.col("n_words") >= WORD_GUARD)) & close_to(r)
-    known = F.coalesce(F.col("lang").isin([r.lang for r in references]), F.lit(False))
-    return ~known | F.exists(F.array(*map(as_column, references)), fits)
+    long = F.col("n_words") >= WORD_GUARD
+    fits = lambda r: (long | (r["lang"] == F.col("lang"))) & close_to(r)
+    tested = F.coalesce(F.col("lang").isin([r.lang for r in references]), long)
+    return ~tested | F.exists(F.array(*map(as_column, references)), fits)
 
 
 def quality_verdicts(docs: DataFrame) -> DataFrame:
@@ -234,8 +236,8 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
 
     A document is kept if it passes the base rules and one language lies close to it in both histograms.
     Noise among the texts blurs the references, so they are learned again from all texts, each weighted by how
-    close it lies to its language's last reference. Where the corpus has no reference for a document's language,
-    only the base rules decide.
+    close it lies to its language's last reference. A document without a language is held against all of them if
+    it is long enough. Where the corpus has no reference for the language named, only the base rules decide.
     """
     words = common_words(docs)
     common = sorted({w for found in words.values() for w in found})

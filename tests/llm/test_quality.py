@@ -72,6 +72,19 @@ def test_every_language_of_the_corpus_has_a_reference(documents):
     assert not kept & {r[0] for r in shouted}
 
 
+def test_noise_without_a_language_goes(documents):
+    rng = random.Random(10)
+    text = lambda lang, n=12: " ".join(prose(rng, lang, 12) for _ in range(n))
+    clean = [(i, text(lang), lang) for i, lang in enumerate(["en", "de"] * 60)]
+    unnamed = [(300 + i, text(lang), None) for i, lang in enumerate(["en", "de"] * 10)]
+    shouted = [(400 + i, text("en").upper(), None) for i in range(20)]
+    # A language that the corpus does not know otherwise, and a text too short to show one.
+    others = [(500, text("fr"), "xx"), (501, text("en", 1).upper(), None)]
+    kept = {r.doc_id for r in quality_verdicts(documents([*clean, *unnamed, *shouted, *others])).collect() if r.kept}
+    assert kept >= {r[0] for r in [*clean, *unnamed]} | {501}
+    assert not kept & {r[0] for r in shouted}
+
+
 def test_small_language_beside_many_copies_keeps_its_reference(documents):
     rng = random.Random(9)
     text = lambda lang, n: " ".join(prose(rng, lang, 12) for _ in range(n))
