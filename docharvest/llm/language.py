@@ -114,12 +114,20 @@ class LanguageModel:
 def train_language_model(labelled: DataFrame) -> LanguageModel:
     """Train on ``doc_id, text, lang``: at most SAMPLE_PER_LANGUAGE texts of each language.
 
-    The sample is the texts with the lowest hashes of their ids; each task keeps its own lowest before the
-    shuffle. Profiles are computed in the tasks, so the driver gets a few kilobytes a text.
+    The sample is the texts with the lowest hashes of their ids. How low these are follows from the number of
+    texts, so hardly more than the sample leaves the tasks that read it. Profiles are computed in the tasks, so
+    the driver gets a few kilobytes a text.
     """
     usable = labelled.where("lang is not null and text is not null").where(F.col("text").rlike(r"\p{L}"))
-    lowest = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = usable.withColumn("place", F.row_number().over(lowest)).where(F.col("place") <= SAMPLE_PER_LANGUAGE)
+    sizes = {r["lang"]: r["count"] for r in usable.groupBy("lang").count().collect()}
+    if not sizes:
+        return LanguageModel.train(np.zeros((0, BUCKETS), np.float32), [])
+    # Twice the sample, so that chance leaves none short; the window then takes the lowest.
+    highest = {lang: int(min(1, 2 * SAMPLE_PER_LANGUAGE / n) * (2**64 - 1)) - 2**63 for lang, n in sizes.items()}
+    limit = F.create_map(*(F.lit(x) for pair in highest.items() for x in pair))
+    low = usable.withColumn("place", F.xxhash64("doc_id")).where(F.col("place") <= limit[F.col("lang")])
+    lowest = Window.partitionBy("lang").orderBy("place", "doc_id")
+    chosen = low.withColumn("place", F.row_number().over(lowest)).where(F.col("place") <= SAMPLE_PER_LANGUAGE)
     rows = chosen.select("lang", F.col("text").cast("binary").alias("text"))
     profile = lambda texts: {"profile": [trigram_profile(t).astype(np.float16).tobytes() for t in texts]}
     table = map_texts(rows, lambda: profile, "profile binary").toArrow()
