@@ -1,6 +1,5 @@
 """Upkeep jobs on small made-up sites, ledgers and probes."""
 
-import datetime as dt
 import tempfile
 
 from pyspark.sql import functions as F
@@ -10,12 +9,7 @@ from docharvest.jobs import default_params, upkeep
 from docharvest.operators.enrich import Gazetteer
 from docharvest.plans.harvest import Inputs, harvest
 from docharvest.plans.history import harvest_history
-
-BASE = "https://docs.example.org"
-
-
-def day(n, hour=0):
-    return dt.datetime(2025, 1, 1, hour, tzinfo=dt.timezone.utc) + dt.timedelta(days=n)
+from tests.made_up_site import BASE, CARDS, GOOD, HOME, OPTIONS, day, listing
 
 
 def made_up_inputs(spark, captures=(), probes=(), ledger=(), corrections=()):
@@ -36,28 +30,6 @@ def enumerate_probes(probes):
         yield i, BASE + path, status, {"last-modified": modified} if modified else {}, at
 
 
-def page(body, title="Page"):
-    return f'<html><head><title>{title}</title></head><body><main id="main"><div id="contenu">{body}</div></main></body></html>'
-
-
-def listing(*files, title="Avis 2025"):
-    boxes = "".join(f'<div class="texteencadre-spip"><a class="fr-download__link" href="{f}">Port de {f}</a></div>' for f in files)
-    return page(f'<div class="contenu-article"><div class="texte-article">{boxes}</div></div>', title)
-
-
-HOME = page(
-    '<div class="liste-rubriques">'
-    '<div class="item-liste-rubriques-seule"><a class="fr-tile__link" href="/saisines/">Les saisines</a></div>'
-    '<div class="rubrique_avec_sous-rubriques"><h3 class="fr-tile__title">Avis rendus</h3>'
-    '<a class="lien-sous-rubrique" href="/avis/">Avis 2025</a></div>'
-    '<div class="rubrique_avec_sous-rubriques"><h3 class="fr-tile__title">Examen au cas par cas et autres décisions</h3>'
-    '<a class="lien-sous-rubrique" href="/cas/">Décisions de cas par cas sur des projets</a></div></div>'
-)
-CARDS = page('<a class="fr-card__link" href="/avis/2025">2025</a><a class="fr-card__link" href="/avis/2024">2024</a>')
-OPTIONS = page('<a class="fr-tile__link" href="/cas/now">Dossiers 2025</a><a class="fr-tile__link" href="/cas/old">Archives</a>')
-GOOD = "Wed, 01 Jan 2025 10:00:00 GMT"
-
-
 def test_worklist_names_what_each_hop_still_needs(spark):
     cut = listing("/x.pdf")[:-10]
     captures = [
