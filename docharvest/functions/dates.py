@@ -41,3 +41,9 @@ def publication_fields(ts: Column) -> dict[str, Column]:
         "publication_datetime": F.concat(date, F.lit(" "), time),
         "publication_datetime_dcformat": F.concat(utc_text(ts, "yyyy-MM-dd'T'HH:mm:ss"), F.lit(".000000Z")),
     }
+
+
+def days_between(start: Column, end: Column) -> Column:
+    """Days from the UTC date of ``start`` to that of ``end``, whatever the session time zone."""
+    day = lambda ts: F.floor(F.unix_seconds(ts) / 86400)
+    return (day(end) - day(start)).cast("int")

@@ -22,6 +22,12 @@ def words_of(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(r"(?U)[\p{L}\p{N}]+|[^\p{L}\p{N}]"), 0)
 
 
+def name_words(text: Column) -> Column:
+    """The distinct words (runs of letters and digits) of a name, without case, accents or order."""
+    plain = folded(F.regexp_replace(text, r"\p{M}+", ""))
+    return F.array_sort(F.array_distinct(F.regexp_extract_all(plain, F.lit(r"[\p{L}\p{N}]+"), 0)))
+
+
 def longest_finds(tokens: Column, names: Column, longest: int) -> Column:
     """Keys of the map ``names`` found as whole tokens, without finds that lie inside a longer one.
 

@@ -144,6 +144,12 @@ def decision_project(links: Column, full_info: Column) -> Column:
     return F.coalesce(from_link, from_line, F.lit("ERROR"))
 
 
+def decision_title(link: Column) -> Column:
+    """Title of a decision document: the text of its link, with the two outcomes spelt out."""
+    text = ustrip(link["first_text"])
+    return F.when(text.isin("OUI", "NON"), F.concat(F.lit("Décision ("), text, F.lit(")"))).otherwise(text)
+
+
 def _decision_candidates(labels: dict) -> Column:
     full_info = F.array_join(F.col("texts"), "")
     project = decision_project(F.col("links"), full_info)
@@ -154,9 +160,7 @@ def _decision_candidates(labels: dict) -> Column:
     )
 
     def decision(link, i):
-        text = ustrip(link["first_text"])
-        title = F.when(text.isin("OUI", "NON"), F.concat(F.lit("Décision ("), text, F.lit(")"))).otherwise(text)
-        return _cand(DECISION, link["url"], title, project, full_info, F.col("page_year"), 0, i)
+        return _cand(DECISION, link["url"], decision_title(link), project, full_info, F.col("page_year"), 0, i)
 
     def form(link, i):
         title = F.when(i == 0, F.lit("Formulaire")).otherwise(ustrip(link["first_text"]))
@@ -185,11 +189,13 @@ def _referral_candidates(labels: dict) -> Column:
     return F.when(is_referral, F.array(cand)).otherwise(F.array())
 
 
-def raw_candidates(blocks: DataFrame, listings: DataFrame, profile: dict | None = None) -> DataFrame:
+def raw_candidates(
+    blocks: DataFrame, listings: DataFrame, profile: dict | None = None, keep: tuple[str, ...] = ()
+) -> DataFrame:
     """All candidates of the four kinds, before the year filter, in one pass over the blocks.
 
     ``blocks`` come from :func:`extract_blocks`; ``listings`` (site_id, listing_url, category_local, capture_id,
-    since, until) decide which extractor applies to a page. Referral boxes first get their preceding paragraph.
+    since, until) decide which extractor applies to a page; ``keep`` names further columns of theirs to keep. Referral boxes first get their preceding paragraph.
     ``reject_reason`` says why a row names no document: a link without an address, a referral box without a
     paragraph, or one whose paragraph gives no year.
     """
@@ -198,8 +204,9 @@ def raw_candidates(blocks: DataFrame, listings: DataFrame, profile: dict | None
     referral = attach_preceding_paragraph(blocks).drop("box_pos")
     cols = content.columns
     both = content.select(*cols).unionByName(referral.select(*cols))
-    both = both.join(listings.select("capture_id", "category_local", "site_id", "since", "until"), "capture_id")
-    kept = ["site_id", "category_local", "page_title", "since", "until"]
+    facts = dict.fromkeys(["capture_id", "category_local", "site_id", "since", "until", *keep])
+    both = both.join(listings.select(*facts), "capture_id")
+    kept = ["site_id", "category_local", "page_title", "since", "until", *keep]
     cands = both.select(
         F.col("page_url").alias("source_page_url"),
         *kept,

@@ -46,6 +46,17 @@ FIELD_CORRECTIONS = T.StructType([T.StructField("source_file_url", S), T.StructF
 DEPARTMENT_NAMES = T.StructType([T.StructField("name", S), T.StructField("code", S)])
 AUTHORITY_KEYWORDS = T.StructType([T.StructField("pos", I), T.StructField("keyword", S), T.StructField("code", S)])
 REGION_NAMES = T.StructType([T.StructField("name", S), T.StructField("codes", STR_ARRAY)])
+CATALOGUE_DOCUMENTS = T.StructType(
+    [
+        T.StructField("document_id", L),
+        T.StructField("title", S),
+        T.StructField("access", S),
+        T.StructField("created_at", TS),
+        T.StructField("event_data_key", S),
+        T.StructField("publication_datetime", S),
+        T.StructField("source_scraper_year", S),
+    ]
+)
 
 TABLE_SCHEMAS = {
     "site_seeds": SITE_SEEDS,
@@ -57,6 +68,10 @@ TABLE_SCHEMAS = {
     "department_names": DEPARTMENT_NAMES,
     "authority_keywords": AUTHORITY_KEYWORDS,
     "region_names": REGION_NAMES,
+    "network_seeds": SITE_SEEDS,
+    "network_captures": PAGE_CAPTURES,
+    "network_probes": FILE_PROBES,
+    "catalogue_documents": CATALOGUE_DOCUMENTS,
 }
 
 # One JSON ledger snapshot: file URL -> its three fields as strings.
