@@ -17,6 +17,7 @@ import hashlib
 from collections.abc import Iterator
 from functools import reduce
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -40,12 +41,12 @@ class Powers:
     def moved(self, remainder: Column, i: int, places: Column, back: bool = False) -> Column:
         """A remainder times the i-th base to the power ``places`` (or minus that)."""
         prime = PRIMES[i]
-        power, factors = pow(self.bases[i], -1 if back else 1, prime), []
-        for bit in range(40):
-            factors.append(F.struct(F.lit(1 << bit).alias("bit"), F.lit(power).cast("long").alias("power")))
-            power = power * power % prime
-        step = lambda total, f: F.when(places.bitwiseAND(f["bit"]) != 0, total * f["power"] % prime).otherwise(total)
-        return F.aggregate(F.filter(F.array(*factors), lambda f: f["bit"] <= places), remainder % prime, step)
+        factors = [pow(self.bases[i], -1 if back else 1, prime)]
+        while len(factors) < 40:
+            factors.append(factors[-1] ** 2 % prime)
+        # One array literal, which Spark plans far faster than an expression for each factor.
+        needed = F.filter(F.lit(np.array(factors)), lambda _, bit: F.getbit(places, bit) == 1)
+        return F.aggregate(needed, remainder % prime, lambda total, factor: total * factor % prime)
 
 
 def remainders(name: str) -> list[str]:
