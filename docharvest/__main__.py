@@ -53,10 +53,11 @@ def main(argv=None) -> None:
     ).validate()
 
     from docharvest.plans.harvest import Inputs, harvest
-    from docharvest.session import build_session
+    from docharvest.session import build_session, temporary_copies
 
     spark = build_session(args.master)
-    result = harvest(Inputs.from_folder(spark, args.input), params, args.output)
+    with temporary_copies(spark):
+        result = harvest(Inputs.from_folder(spark, args.input), params, args.output)
     report = result.report.first()
     print(report["subject"])
     for name, path in sorted(result.paths.items()):

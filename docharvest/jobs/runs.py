@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docharvest.jobs import default_params
-from docharvest.plans.harvest import Inputs, check_once, harvest, materialize_run, published, write_outputs
+from docharvest.plans.harvest import Inputs, check_once, harvest, materialize_run, plan_run, published, write_outputs
 from docharvest.session import new_work_dir
+from docharvest.sources.keyed_ledger import KeyedLedger
+from docharvest.sources.ledger import ledger_rows, load_ledger_json
 from docharvest.tables import Tables
 
 BATCH_COLUMNS = [
@@ -103,3 +105,17 @@ def update_ledger(spark: SparkSession, folder: str) -> DataFrame:
     existing = Tables(spark, folder).ledger_entries.select(*cols, "run_id")
     added = spark.read.parquet(result.paths["ledger"]).select(*cols).withColumn("run_id", F.lit(params.run_id))
     return existing.unionByName(added)
+
+
+def never_published_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Candidates that neither the ledger nor any of its old snapshots holds.
+
+    Both are first merged into a ledger stored by key, as a service would keep it from run to run. A file that got
+    lost from the ledger but stands in a snapshot was published once, so it is left out here.
+    """
+    t = Tables(spark, folder)
+    known = KeyedLedger(spark, new_work_dir(spark, "keyed-ledger"))
+    known.add(ledger_rows(t.ledger_entries))
+    known.add(load_ledger_json(t.ledger_dumps)[0])
+    candidates = plan_run(Inputs.from_folder(spark, folder), default_params()).candidates
+    return known.unseen(candidates).select("url_key", "source_file_url", "source_page_url")

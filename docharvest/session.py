@@ -5,9 +5,15 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
+# Paths of the copies written since the innermost temporary_copies block began; None outside of one.
+_copies: ContextVar[list[str] | None] = ContextVar("copies", default=None)
+
 # Settings the jobs rely on. UTC makes timestamp text and parsing zone-free;
 # AQE coalesces small shuffles, splits skewed join partitions and turns joins
 # whose side proves small at run time into broadcast joins; small Arrow batches
@@ -91,5 +97,24 @@ def cut_lineage(df):
     """
     spark = df.sparkSession
     path = new_work_dir(spark, "cut")
+    if (copies := _copies.get()) is not None:
+        copies.append(path)
     df.write.mode("overwrite").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def temporary_copies(spark: SparkSession) -> Iterator[None]:
+    """Delete the copies that :func:`cut_lineage` wrote inside the block when it ends, also by an error.
+
+    Write what the block works out before it ends: tables that still read from a copy can't be used afterwards.
+    """
+    copies: list[str] = []
+    token = _copies.set(copies)
+    try:
+        yield
+    finally:
+        _copies.reset(token)
+        for copy in copies:
+            place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(copy)
+            place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(place, True)

@@ -63,7 +63,7 @@ def read_ledger_folders(spark: SparkSession, root: str, exclude_run: str | None
         return empty_ledger(spark)
     df = spark.read.schema(LEDGER).option("basePath", root).parquet(*complete)
     if exclude_run is not None:
-        df = df.where(F.col("run_id") != F.lit(exclude_run))
+        df = df.where(~F.col("run_id").eqNullSafe(exclude_run))
     return df.select(*LEDGER.fieldNames())
 
 
