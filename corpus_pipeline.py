@@ -18,7 +18,7 @@ from docharvest.llm.near_duplicates import near_duplicates
 from docharvest.llm.quality import quality_verdicts
 from docharvest.llm.secrets import mask_secrets
 from docharvest.llm.token_ids import encode_documents
-from docharvest.session import new_work_dir
+from docharvest.session import new_work_dir, temporary_copies
 
 
 # Training text needs one of two copies that differ in a passage, so copies are compared by longer shingles
@@ -79,6 +79,7 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     root = new_work_dir(spark, "corpus")
     for place, (name, stage) in enumerate(STAGES):
         path = os.path.join(root, f"{place}-{name.replace(' ', '-')}")
-        stage(spark, docs, folder).write.parquet(path)
+        with temporary_copies(spark):
+            stage(spark, docs, folder).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs
