@@ -12,20 +12,23 @@ are long enough for the shortest window enter the index. Documents are never shu
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import chain, repeat
 
 import numpy as np
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docharvest.llm.common import id_and_text, map_texts, read_table
+from docharvest.session import cut_lineage
 
 WINDOW = 10
 # Every so many text positions keep their place in the suffix array.
 SAMPLE = 8
-# Benchmark text that a task holds at a time; a larger benchmark is searched block by block.
-BLOCK_BYTES = 8 << 20
+# Bytes of benchmark windows that a task holds at a time; a larger benchmark is searched block by block.
+BLOCK_BYTES = 32 << 20
 
 # Letters and digits in lower case, bytes of other scripts as they are, everything else as a space.
 WORD_BYTES = bytes(
@@ -124,7 +127,7 @@ class FMIndex:
 
 @dataclass
 class Phrases:
-    """The distinct windows of a block of benchmark items, as symbols of the block's vocabulary."""
+    """Distinct windows of benchmark items as symbols of their own vocabulary, and the items they come from."""
 
     vocabulary: dict[bytes, int]
     patterns: np.ndarray
@@ -132,18 +135,14 @@ class Phrases:
     items: list[list[str]]
 
     @classmethod
-    def of(cls, block: list[tuple[str | None, bytes]], window: int) -> Phrases:
+    def of(cls, rows: list[tuple[bytes, list[str]]], window: int) -> Phrases:
         vocabulary: dict[bytes, int] = {}
-        owners: dict[tuple[int, ...], set[str]] = {}
-        for item, text in block:
-            symbols = [vocabulary.setdefault(w, len(vocabulary) + 1) for w in words_of(text)]
-            for at in range(max(1, len(symbols) - window + 1) if symbols else 0):
-                owners.setdefault(tuple(symbols[at : at + window]), set()).update([item] if item is not None else [])
-        patterns = np.zeros((len(owners), window), np.int64)
-        for row, symbols in zip(patterns, owners):
-            row[window - len(symbols) :] = symbols
-        lengths = np.fromiter(map(len, owners), np.int64, len(owners))
-        return cls(vocabulary, patterns, lengths, [sorted(s) for s in owners.values()])
+        patterns, lengths = np.zeros((len(rows), window), np.int64), np.zeros(len(rows), np.int64)
+        for at, (phrase, _) in enumerate(rows):
+            symbols = [vocabulary.setdefault(w, len(vocabulary) + 1) for w in phrase.split()]
+            patterns[at, window - len(symbols) :] = symbols
+            lengths[at] = len(symbols)
+        return cls(vocabulary, patterns, lengths, [items for _, items in rows])
 
 
 def mark_occurrences(words: list[list[bytes]], phrases: Phrases, hit: np.ndarray, items: list[set[str]]) -> None:
@@ -181,28 +180,77 @@ def mark_occurrences(words: list[list[bytes]], phrases: Phrases, hit: np.ndarray
         items[pair // len(counts)].update(phrases.items[pair % len(counts)])
 
 
-def benchmark_blocks(benchmark: DataFrame, window: int) -> list:
-    """The benchmark's phrases as broadcasts of bounded size, so that no task holds a large benchmark at once."""
-    sc = benchmark.sparkSession.sparkContext
-    rows = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("binary")).where("text is not null")
-    blocks, block, size = [], [], 0
-    for item, text in rows.toLocalIterator():
-        block.append((item, bytes(text)))
-        size += len(text)
-        if size >= BLOCK_BYTES:
-            blocks.append(sc.broadcast(Phrases.of(block, window)))
-            block, size = [], 0
-    return [*blocks, sc.broadcast(Phrases.of(block, window))]
+def benchmark_phrases(benchmark: DataFrame, window: int) -> DataFrame:
+    """``phrase, items``: each distinct window of all items, its words joined by a space, and the ids of its items."""
 
+    def apply(texts):
+        found = []
+        for words in map(words_of, texts):
+            starts = range(max(1, len(words) - window + 1) if words else 0)
+            found.append(list({b" ".join(words[at : at + window]) for at in starts}))
+        return {"phrases": found}
+
+    rows = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("binary").alias("text"))
+    each = map_texts(rows.where("text is not null"), lambda: apply, "phrases array<binary>")
+    each = each.select("item_id", F.explode("phrases").alias("phrase"))
+    return each.groupBy("phrase").agg(F.collect_set("item_id").alias("items"))
+
+
+def count_blocks(phrases: DataFrame) -> int:
+    """Blocks of about BLOCK_BYTES that the phrases make."""
+    size = phrases.agg(F.sum(F.length("phrase") + 16 * F.size("items"))).first()[0] or 0
+    return size // BLOCK_BYTES + 1
+
+
+def search_block(rows: DataFrame, phrases: Broadcast, finish: Callable, schema: str) -> DataFrame:
+    """Index the rows' texts by shards, mark the words inside the phrases and map the outcome by ``finish``.
+
+    It gets the rows as they were, and for each one its words, a flag for each word that is hit by these or earlier
+    phrases, and the ids of the items found.
+    """
+
+    def apply(rows):
+        words = [words_of(row["text"] or b"") for row in rows]
+        sizes = np.array([len(w) + 1 for w in words])
+        hit, items = np.zeros(int(sizes.sum()), bool), [set(row["items"]) for row in rows]
+        for begin, row in zip((np.cumsum(sizes) - sizes).tolist(), rows):
+            for start, end in zip(row["edges"][::2], row["edges"][1::2]):
+                hit[begin + start : begin + end] = True
+        mark_occurrences(words, phrases.value, hit, items)
+        return finish(rows, words, [h[:-1] for h in np.split(hit, np.cumsum(sizes)[:-1])], items)
 
-def search_shard(texts: list[bytes], blocks: list) -> tuple[list[list[bytes]], list[np.ndarray], list[set[str]]]:
-    """For each text of a shard: its words, a flag for each word in an occurrence, and the item ids found."""
-    words = [words_of(t) for t in texts]
-    sizes = np.array([len(w) + 1 for w in words])
-    hit, items = np.zeros(int(sizes.sum()), bool), [set() for _ in words]
-    for block in blocks:
-        mark_occurrences(words, block.value, hit, items)
-    return words, [h[:-1] for h in np.split(hit, np.cumsum(sizes)[:-1])], items
+    return map_texts(rows, lambda: apply, schema, len(rows.columns) - 1)
+
+
+def edges_of(hit: np.ndarray) -> np.ndarray:
+    """Start and end of every run of marked words, one after the other."""
+    return np.flatnonzero(np.diff(np.concatenate([[0], hit.astype(np.int8), [0]])))
+
+
+def search_benchmark(rows: DataFrame, benchmark: DataFrame, window: int, finish: Callable, schema: str) -> DataFrame:
+    """Search all phrases of a benchmark in ``rows``, whose last column is ``text``; see :func:`search_block`.
+
+    Phrases are built by tasks. The driver and the workers hold one block of them at a time: a benchmark of more
+    blocks takes one pass over the texts for each, and the marks of a pass are written with the texts for the next.
+    """
+    sc = rows.sparkSession.sparkContext
+    found = "struct<text: binary, edges: array<int>, items: array<string>>"
+    nothing = F.struct("text", F.array().cast("array<int>").alias("edges"), F.array().cast("array<string>").alias("items"))
+    rows = rows.select(*rows.columns[:-1], nothing.alias("marked"))
+
+    def keep(rows, words, hits, items):
+        marks = zip(rows, hits, items)
+        return {"marked": [{"text": r["text"], "edges": edges_of(h).tolist(), "items": list(i)} for r, h, i in marks]}
+
+    phrases = cut_lineage(benchmark_phrases(benchmark, window))
+    n = count_blocks(phrases)
+    for place in range(n):
+        block = phrases.where(F.pmod(F.xxhash64("phrase"), F.lit(n)) == place)
+        sent = sc.broadcast(Phrases.of([(bytes(r.phrase), r["items"]) for r in block.collect()], window))
+        if place == n - 1:
+            return search_block(rows, sent, finish, schema)
+        rows = cut_lineage(search_block(rows, sent, keep, f"marked {found}"))
+        sent.destroy()
 
 
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -211,22 +259,20 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int =
     A window is ``window`` consecutive words of an item, or the whole of a shorter item. An item without
     words or text matches nothing; an item without id counts as hit but is not listed.
     """
-    blocks = benchmark_blocks(benchmark, window)
 
-    def apply(texts):
-        words, hits, items = search_shard(texts, blocks)
+    def count(rows, words, hits, items):
         return {
             "n_words": [len(w) for w in words],
             "n_hit": [int(h.sum()) for h in hits],
             "item_ids": [sorted(i) for i in items],
         }
 
-    return map_texts(id_and_text(docs), lambda: apply, "n_words long, n_hit long, item_ids array<string>")
+    return search_benchmark(id_and_text(docs), benchmark, window, count, "n_words long, n_hit long, item_ids array<string>")
 
 
 def cut_words(text: bytes, hit: np.ndarray) -> bytes:
     """The text without its marked words and what stands between two of them."""
-    edges = np.flatnonzero(np.diff(np.concatenate([[0], hit.astype(np.int8), [0]])))
+    edges = edges_of(hit)
     if not len(edges):
         return text
     words = [m.span() for m in WORD.finditer(text)]
@@ -239,16 +285,16 @@ def cut_words(text: bytes, hit: np.ndarray) -> bytes:
 
 def remove_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """The documents with every benchmark passage cut from ``text``; all other columns and rows stay as they are."""
-    blocks = benchmark_blocks(benchmark, window)
 
-    def apply(texts):
-        given = [t or b"" for t in texts]
-        _, hits, _ = search_shard(given, blocks)
+    def cut(rows, words, hits, items):
+        texts = [row["text"] for row in rows]
         return {"clean": [t if t is None else cut_words(t, h).decode() for t, h in zip(texts, hits)]}
 
-    others = [F.col(f"`{c}`") for c in docs.columns if c != "text"]
-    cleaned = map_texts(docs.select(*others, F.col("text").cast("binary")), lambda: apply, "clean string", len(others))
-    return cleaned.withColumnRenamed("clean", "text").select(*docs.columns)
+    # Other columns travel under names of their own, whatever they are called.
+    others = {c: f"other{i}" for i, c in enumerate(docs.columns) if c != "text"}
+    rows = docs.select(*(F.col(f"`{c}`").alias(name) for c, name in others.items()), F.col("text").cast("binary").alias("text"))
+    cleaned = search_benchmark(rows, benchmark, window, cut, "clean string")
+    return cleaned.select(*(F.col(others.get(c, "clean")).alias(c) for c in docs.columns))
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:

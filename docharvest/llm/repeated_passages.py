@@ -24,6 +24,8 @@ from docharvest.session import cut_lineage
 
 WINDOW = 20
 ANCHOR_WORDS = 6
+# A key with more than one in FREQUENT of all rows is joined where its rows lie; there are fewer than FREQUENT such keys.
+FREQUENT = 1000
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -92,6 +94,19 @@ def extended_windows(seeded: DataFrame) -> DataFrame:
     return each.select("doc_id", F.col("w.windows").alias("window"), F.col("w.starts").alias("start"))
 
 
+def join_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The rows whose key is in ``keys``, a written table of one row a key with its number of rows ``n``.
+
+    The most frequent keys, a bounded number, are sent to the rows, so that a passage in a third of all documents
+    doesn't put a third of the rows into one task. The other rows are shuffled to their keys.
+    """
+    total = keys.agg(F.sum("n")).first()[0] or 0
+    often = F.col("n") * FREQUENT > total
+    frequent = F.broadcast(keys.where(often).drop("n"))
+    others = rows.join(frequent.select(key), key, "left_anti").join(keys.where(~often).drop("n"), key)
+    return rows.join(frequent, key).unionByName(others)
+
+
 def repeat_spans(text: bytes, starts: list[int]) -> tuple[list[bytes], np.ndarray]:
     """The words of a text, and the edges of its maximal repeats: given windows and those met earlier in the text."""
     words = text.split()
@@ -124,15 +139,16 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
 
     anchors = anchored.select("doc_id", F.explode(F.arrays_zip("anchors", "places")).alias("a"))
     anchors = anchors.select("doc_id", F.col("a.anchors").alias("anchor"), F.col("a.places").alias("place"))
-    common = anchors.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    seeds = anchors.join(common, "anchor").groupBy("doc_id").agg(F.collect_set("place").alias("places"))
+    common = cut_lineage(anchors.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1"))
+    seeds = join_keys(anchors, common, "anchor").groupBy("doc_id").agg(F.collect_set("place").alias("places"))
     seeds = cut_lineage(seeds.join(plain.where("copy").select("doc_id"), "doc_id", "left_anti"))
     copy.remove()
     seeded = cut_lineage(id_and_text(docs).join(seeds, "doc_id"))
 
     windows = cut_lineage(extended_windows(seeded))
-    first = windows.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    later = windows.join(first.where("first < last"), "window").where("doc_id > first")
+    ends = (F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    first = windows.groupBy("window").agg(*ends, F.count("*").alias("n")).where("first < last").drop("last")
+    later = join_keys(windows, cut_lineage(first), "window").where("doc_id > first")
     starts = later.groupBy("doc_id").agg(F.collect_set("start").alias("starts"))
 
     def cut(rows):

@@ -1,6 +1,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from docharvest.llm import decontaminate
 from docharvest.llm.decontaminate import find_benchmark_passages, remove_benchmark_passages, words_of
@@ -48,17 +49,20 @@ def test_hits_equal_a_search_of_every_position(tables):
 
 def test_a_large_benchmark_is_searched_in_blocks(tables, monkeypatch):
     docs, benchmark, rows, items = tables
-    monkeypatch.setattr(decontaminate, "BLOCK_BYTES", 100)
-    assert len(decontaminate.benchmark_blocks(benchmark, 10)) > 3
+    whole = {(r.doc_id, r.text) for r in remove_benchmark_passages(docs, benchmark).collect()}
+    monkeypatch.setattr(decontaminate, "BLOCK_BYTES", 1000)
+    assert decontaminate.count_blocks(decontaminate.benchmark_phrases(benchmark, 10)) > 3
     assert results(find_benchmark_passages(docs, benchmark)) == brute_force(rows, items)
+    assert {(r.doc_id, r.text) for r in remove_benchmark_passages(docs, benchmark).collect()} == whole
 
 
 def test_removal_cuts_passages_and_nothing_else(spark, documents):
     benchmark = spark.createDataFrame([("1", " ".join(f"q{i}" for i in range(12)))], "item_id string, text string")
     passage = ", ".join(f"Q{i}" for i in range(12))
     rows = [(1, f"Before ({passage})! After."), (2, "clean — text"), (3, None), (None, passage)]
-    cleaned = remove_benchmark_passages(documents(rows), benchmark)
-    assert cleaned.columns == documents(rows).columns
+    docs = documents(rows).withColumns({"clean": F.lit("c"), "marked": F.lit("m"), "a.b": F.lit(1)})
+    cleaned = remove_benchmark_passages(docs, benchmark)
+    assert cleaned.columns == docs.columns and {(r.clean, r.marked, r["a.b"]) for r in cleaned.collect()} == {("c", "m", 1)}
     assert {(r.doc_id, r.text) for r in cleaned.collect()} == {(1, "Before ()! After."), (2, "clean — text"), (3, None), (None, "")}
     empty = benchmark.limit(0)
     assert results(find_benchmark_passages(documents(rows), empty)) == brute_force(rows, [])
