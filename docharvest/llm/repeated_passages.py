@@ -132,9 +132,9 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     """
     copy = Copy(anchored_documents(docs))
     anchored = copy.table
-    copies = anchored.groupBy("text_key").agg(F.min("doc_id").alias("first"))
+    copies = cut_lineage(anchored.groupBy("text_key").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")))
     seen = F.col("doc_id") > F.col("first")
-    plain = anchored.select("doc_id", "n_words", "text_key").join(copies, "text_key")
+    plain = join_keys(anchored.select("doc_id", "n_words", "text_key"), copies, "text_key")
     plain = cut_lineage(plain.withColumn("copy", F.coalesce(seen, F.lit(False)) & (F.col("n_words") >= WINDOW)))
 
     anchors = anchored.select("doc_id", F.explode(F.arrays_zip("anchors", "places")).alias("a"))
