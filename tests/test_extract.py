@@ -1,6 +1,7 @@
 """Listing extraction and navigation on small pages written for the tests (all content is made up)."""
 
 import datetime as dt
+import gc
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from docharvest.operators import extract, htmlpage
 from docharvest.operators import navigate as nav
 from docharvest.operators.parse import page_anchors
+from docharvest.profile import DEFAULT_PROFILE
 from docharvest.sources.captures import read_pages
 
 SHELL = (
@@ -205,3 +207,26 @@ def test_decision_project_reads_only_the_first_plain_link(spark):
     links = [("plain", "a", None, []), ("plain", "b", "Second", ["Second"])]
     df = _links(spark, links).select(extract.decision_project(F.col("links"), F.col("info")).alias("p"))
     assert df.first()["p"] == "ERROR"
+
+
+def test_content_of_a_large_batch_is_handed_on_in_portions():
+    import pyarrow as pa
+
+    # Made-up pages of 400,000 characters each.
+    pages = [SHELL.format(title=f"Avis {n}", body="<p>text</p>" + " " * 400_000) for n in range(7)] + [None]
+    batch = pa.RecordBatch.from_pydict({"capture_id": list(range(8)), "base_url": [BASE] * 8, "html": pages})
+    read = htmlpage.arrow_page_reader(DEFAULT_PROFILE, ["capture_id"], {"title": pa.string(), "parse_error": pa.string()})
+    portions = list(read([batch]))
+    assert [p.num_rows for p in portions] == [3, 3, 2]
+    rows = [row for p in portions for row in p.to_pylist()]
+    assert rows == [{"capture_id": n, "title": f"Avis {n}" if n < 7 else None, "parse_error": None} for n in range(8)]
+
+
+def test_the_tree_of_a_page_is_freed_once_it_is_read():
+    gc.collect()
+    gc.disable()
+    try:
+        htmlpage.read_page(SHELL.format(title="Avis 2024", body="<p><a href='/x.pdf'>x</a></p>"), BASE, DEFAULT_PROFILE)
+        assert not [o for o in gc.get_objects() if isinstance(o, htmlpage.Node)]
+    finally:
+        gc.enable()
