@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from docharvest.jobs import default_params
 from docharvest.plans.harvest import Inputs, check_once, harvest, materialize_run, plan_run, published, write_outputs
+from docharvest.plans.series import harvest_series
 from docharvest.session import new_work_dir
 from docharvest.sources.keyed_ledger import KeyedLedger
 from docharvest.sources.ledger import ledger_rows, load_ledger_json
@@ -76,19 +77,13 @@ def missing_header_backfill(spark: SparkSession, folder: str) -> DataFrame:
 def capped_run_sequence(spark: SparkSession, folder: str, limit: int = 500) -> DataFrame:
     """Capped runs repeated until one publishes nothing; each record with the number of its run.
 
-    Pages and probes are read once; every run starts from the checked candidates and differs only by the
-    ledger folders of the runs before it.
+    Pages and probes are read once, and the outputs of all runs are written in one pass, however many these are.
     """
     out = new_work_dir(spark, "capped")
     inputs = Inputs.from_folder(spark, folder)
     params = default_params(limit=limit)
-    checked = check_once(inputs, params)
-    for run_no in range(1, checked.accepted.count() // limit + 3):
-        result = harvest(inputs, params.with_(run_id=f"r{run_no}"), out, checked=checked)
-        if result.records.isEmpty():
-            break
-    records = spark.read.option("basePath", f"{out}/runs/records").parquet(f"{out}/runs/records")
-    return records.select("url_key", F.regexp_extract("run_id", "^r([0-9]+)$", 1).cast("int").alias("run_no"))
+    result = harvest_series(inputs, params, out, check_once(inputs, params))
+    return result.records.select("url_key", F.regexp_extract("run_id", "^r([0-9]+)$", 1).cast("int").alias("run_no"))
 
 
 def update_ledger(spark: SparkSession, folder: str) -> DataFrame:

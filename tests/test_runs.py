@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from docharvest.jobs import default_params
-from docharvest.plans.harvest import Inputs, harvest, materialize_run, plan_run, published, write_outputs
+from docharvest.operators.enrich import RECORD_COLUMNS
+from docharvest.plans.harvest import Checked, Inputs, check_once, harvest, materialize_run, plan_run, published, write_outputs
+from docharvest.plans.series import harvest_series
 from docharvest.sinks.csv import CSV_OPTIONS, export_csv, read_csv
 from docharvest.sinks.ledger import export_ledger_json
 from docharvest.sources.ledger import load_ledger_json
@@ -52,6 +54,47 @@ def test_capped_runs_add_up_to_one_uncapped_run(inputs):
     assert all(s == 15 for s in sizes[:-2]) and sizes[-1] == 0
 
 
+def test_a_series_of_capped_runs_leaves_what_runs_one_by_one_leave(spark, inputs):
+    params, single, series = default_params(limit=25), fresh_dir(), fresh_dir()
+    checked = check_once(inputs, params)
+    for n in range(1, 50):
+        run = harvest(inputs, params.with_(run_id=f"r{n}"), single, checked=checked)
+        if run.records.isEmpty():
+            break
+    result = harvest_series(inputs, params, series, checked)
+    assert n > 3 and result.rejects.drop("last_run").count() == run.rejects.count()
+    assert {r[0] for r in result.rejects.select("last_run").collect()} == {f"r{n}"}
+
+    def rows(root, name):
+        found = spark.read.option("basePath", f"{root}/{name}").parquet(f"{root}/{name}")
+        return sorted(map(str, found.select(*sorted(found.columns)).collect()))
+
+    for name in ("runs/records", "runs/reports", "manifest", "ledger"):
+        assert rows(series, name) == rows(single, name), name
+    exported = read_csv(spark, f"{series}/csv/run_id=r2", RECORD_COLUMNS)
+    assert keys(exported) == keys(result.records.where("run_id = 'r2'"))
+    # The folders count as whole, so a run that follows finds nothing new.
+    assert harvest(inputs, params.with_(run_id="next"), series, checked=checked).records.isEmpty()
+
+
+def test_a_series_takes_as_many_jobs_for_many_runs_as_for_few(spark, inputs):
+    checked, counts = check_once(inputs, default_params()), []
+    for limit in (100, 5):
+        spark.sparkContext.setJobGroup(f"limit {limit}", "a series of runs")
+        harvest_series(inputs, default_params(limit=limit), fresh_dir(), checked)
+        counts.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"limit {limit}")))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < counts[1] <= counts[0] + 10
+
+
+def test_a_series_without_new_records_is_one_empty_run(inputs):
+    checked = check_once(inputs, default_params())
+    nothing = Checked(checked.accepted.limit(0), checked.rejects.limit(0))
+    result = harvest_series(inputs, default_params(limit=5), fresh_dir(), nothing)
+    assert result.records.isEmpty() and result.rejects.isEmpty()
+    assert [(r.run_id, r.n_new) for r in result.report.collect()] == [("r1", 0)]
+
+
 def test_dry_run_writes_no_ledger_or_manifest(inputs):
     out = fresh_dir()
     run = harvest(inputs, default_params(dry_run=True), out)
