@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from docharvest.functions.urls import url_key
 from docharvest.plans.candidates import discover
+from docharvest.session import small_batches
 from docharvest.sources.captures import PageStore, read_pages
 from docharvest.sources.ledger import child_names, path_exists
 from docharvest.sources.probes import last_modified_header
@@ -43,7 +44,8 @@ class FileRegistry:
         """Take in the captures and probes of one delivery, unless the registry has them."""
         for kind, read, rows in (("pages", read_pages, captures), ("probes", probed_files, probes)):
             if not self._whole(kind, delivery):
-                read(rows).write.parquet(f"{self.folder}/{kind}/{delivery}/{uuid.uuid4().hex}")
+                with small_batches(self.spark):
+                    read(rows).write.parquet(f"{self.folder}/{kind}/{delivery}/{uuid.uuid4().hex}")
 
     def _table(self, kind: str) -> DataFrame:
         deliveries = child_names(self.spark, f"{self.folder}/{kind}")

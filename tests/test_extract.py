@@ -10,7 +10,7 @@ from docharvest.operators import extract, htmlpage
 from docharvest.operators import navigate as nav
 from docharvest.operators.parse import page_anchors
 from docharvest.profile import DEFAULT_PROFILE
-from docharvest.sources.captures import read_pages
+from docharvest.sources.captures import PageStore, read_pages
 
 SHELL = (
     '<html><head><title>{title}</title></head><body><main id="main"><div id="contenu">'
@@ -230,3 +230,25 @@ def test_the_tree_of_a_page_is_freed_once_it_is_read():
         assert not [o for o in gc.get_objects() if isinstance(o, htmlpage.Node)]
     finally:
         gc.enable()
+
+
+def test_pages_reach_the_reader_in_small_batches(spark, monkeypatch):
+    def batch_sizes(profile, keep, arrow_types):
+        def read(batches):
+            import pyarrow as pa
+
+            for batch in batches:
+                found = {"title": [str(batch.num_rows)] * batch.num_rows}
+                content = [pa.array(found.get(name, [None] * batch.num_rows), type=t) for name, t in arrow_types.items()]
+                yield pa.RecordBatch.from_arrays([*map(batch.column, keep), *content], names=[*keep, *arrow_types])
+
+        return read
+
+    monkeypatch.setattr(htmlpage, "arrow_page_reader", batch_sizes)
+    setting = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+    # Made-up pages of a million characters each.
+    captures = pages_df(spark, [(f"{BASE}/{n}.html", "x") for n in range(40)]).coalesce(1)
+    store = PageStore.read(captures.withColumn("html", F.repeat("html", 1_000_000)))
+    sizes = [int(row["title"]) for row in store.pages.select("title").collect()]
+    assert len(sizes) == 40 and max(sizes) <= 5
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == setting
