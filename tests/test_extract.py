@@ -2,10 +2,13 @@
 
 import datetime as dt
 import gc
+import tracemalloc
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
+from docharvest import schemas
 from docharvest.operators import extract, htmlpage
 from docharvest.operators import navigate as nav
 from docharvest.operators.parse import page_anchors
@@ -232,6 +235,29 @@ def test_the_tree_of_a_page_is_freed_once_it_is_read():
         gc.enable()
 
 
+def test_a_long_page_is_read_in_a_few_times_its_own_memory():
+    import pyarrow as pa
+
+    # A made-up listing of 8,000 boxes.
+    boxes = "".join(
+        f'<div class="texteencadre-spip"><p><a class="spip_out" href="/f/{n}.pdf">Digue {n}</a></p><p>Texte {n}</p></div>' for n in range(8000)
+    )
+    html = SHELL.format(title="Décisions 2024", body=boxes)
+    batch = pa.RecordBatch.from_pydict({"capture_id": [1], "base_url": [BASE], "html": [html]})
+    types = {f.name: to_arrow_type(f.dataType) for f in schemas.PARSED_PAGE_FIELDS}
+    read = htmlpage.arrow_page_reader(DEFAULT_PROFILE, ["capture_id"], types)
+    tracemalloc.start()
+    try:
+        (page,) = read([batch])
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    blocks, anchors = page.column("blocks")[0].as_py(), page.column("anchors")[0].as_py()
+    assert [b["texts"] for b in blocks] == [[f"Digue {n}", f"Texte {n}"] for n in range(8000)]
+    assert [a["target_url"] for a in anchors] == [f"{BASE}/f/{n}.pdf" for n in range(8000)]
+    assert peak < 15 * len(html)
+
+
 def test_pages_reach_the_reader_in_small_batches(spark, monkeypatch):
     def batch_sizes(profile, keep, arrow_types):
         def read(batches):
